@@ -163,3 +163,54 @@ def traces_to_landmark_results(spark: SparkSession, folder: str) -> DataFrame:
     return zone_statistics(obs, read_table(spark, folder, "landmarks"), vehicle_cols=("run_id", "vehicle_id"))
 
 
+
+
+def window_stats_sql(source: str = "observations", size_s: int = 60, slide_s: int | None = None,
+                     radius_m: float = 200, count: bool = True, metrics=METRICS,
+                     vehicle: str = "vehicle_id", extra_where: str = "") -> str:
+    """Reference SQL (DuckDB) of the window statistics over a table or subquery of
+    observations and the ``landmarks`` table; written from the definition, not the plan."""
+    slide_s = slide_s or size_s
+    size_us, slide_us = size_s * 1_000_000, slide_s * 1_000_000
+    kmax = -(-size_s // slide_s)
+    cols = [f"count(DISTINCT {vehicle}) AS vehicle_count"] if count else []
+    cols += [f"avg({m}) AS avg_{m}" for m in metrics]
+    return f"""
+WITH obs AS (
+  SELECT *, CAST(round(timestamp * 1000000) AS BIGINT) AS t_us FROM {source}
+  WHERE timestamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+), matched AS (
+  SELECT o.*, l.location FROM obs o JOIN landmarks l
+    ON 2 * 6371000 * asin(sqrt(pow(sin((radians(l.latitude) - radians(o.latitude)) / 2), 2)
+       + cos(radians(o.latitude)) * cos(radians(l.latitude))
+       * pow(sin((radians(l.longitude) - radians(o.longitude)) / 2), 2))) <= {radius_m}
+), windowed AS (
+  SELECT m.*, (floor(t_us / {slide_us}) - k) * {slide_us} AS ws_us FROM matched m, range(0, {kmax}) r(k)
+  WHERE t_us < (floor(t_us / {slide_us}) - k) * {slide_us} + {size_us}
+)
+SELECT make_timestamp(CAST(ws_us AS BIGINT)) AS window_start,
+       make_timestamp(CAST(ws_us + {size_us} AS BIGINT)) AS window_end, location, {", ".join(cols)}
+FROM windowed {extra_where} GROUP BY ws_us, location
+"""
+
+
+LANDMARK_WINDOW_STATS_SQL = window_stats_sql()
+SLIDING_WINDOW_STATS_SQL = window_stats_sql(slide_s=30)
+GAPPED_WINDOW_STATS_SQL = window_stats_sql(size_s=30, slide_s=60)
+HOURLY_WINDOW_STATS_SQL = window_stats_sql(size_s=3600)
+ZONE_METRIC_AVERAGES_SQL = window_stats_sql(count=False)
+ZONE_VEHICLE_COUNTS_SQL = window_stats_sql(metrics=())
+NOISE_SPEED_WINDOW_STATS_SQL = window_stats_sql(metrics=("noise", "speed"))
+
+TEXT_STYLE_RESULTS_SQL = f"""
+SELECT 'spark' AS processor, strftime(window_start, '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(window_end, '%Y-%m-%d %H:%M:%S') AS window_end, location, vehicle_count,
+       {", ".join(f"avg_{m}" for m in METRICS)}
+FROM ({LANDMARK_WINDOW_STATS_SQL})
+"""
+
+EPOCH_STYLE_RESULTS_SQL = f"""
+SELECT 'flink' AS processor, epoch_ms(window_start) AS window_start, epoch_ms(window_end) AS window_end,
+       location, vehicle_count, {", ".join(f"avg_{m}" for m in METRICS)}
+FROM ({LANDMARK_WINDOW_STATS_SQL})
+"""

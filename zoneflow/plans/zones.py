@@ -63,3 +63,41 @@ def window_assignment(spark: SparkSession, folder: str, size_s: int = 60, slide_
     obs = obs.withColumn("event_time", to_event_time(F.col("timestamp"))).where(F.col("event_time").isNotNull())
     framed = windows.with_window(obs, "event_time", size_s, slide_s)
     return framed.select("seq", *windows.window_bounds(size_s, slide_s))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+HAVERSINE_SQL = (
+    "2 * 6371000 * asin(sqrt(pow(sin((radians(l.latitude) - radians(o.latitude)) / 2), 2)"
+    " + cos(radians(o.latitude)) * cos(radians(l.latitude))"
+    " * pow(sin((radians(l.longitude) - radians(o.longitude)) / 2), 2)))")
+
+DISTANCE_TO_LANDMARK_SQL = f"""
+SELECT o.seq, {HAVERSINE_SQL} AS distance_m
+FROM observations o, (SELECT * FROM landmarks WHERE landmark_id = 7001) l
+"""
+
+WITHIN_RADIUS_SQL = f"""
+SELECT o.seq, l.location, {HAVERSINE_SQL} AS distance_m
+FROM observations o, (SELECT * FROM landmarks WHERE landmark_id = 7001) l
+WHERE {HAVERSINE_SQL} <= 200
+"""
+
+LANDMARK_MATCHES_SQL = f"""
+SELECT o.seq, l.landmark_id, l.location, {HAVERSINE_SQL} AS distance_m
+FROM observations o JOIN landmarks l ON {HAVERSINE_SQL} <= 200
+"""
+
+OVERLAPPING_LANDMARK_MATCHES_SQL = LANDMARK_MATCHES_SQL.replace("<= 200", "<= 400")
+
+EVENT_TIME_SQL = """
+SELECT seq, make_timestamp(CAST(round(timestamp * 1000000) AS BIGINT)) AS event_time FROM observations
+"""
+
+SLIDING_WINDOW_ASSIGNMENT_SQL = """
+WITH t AS (SELECT seq, CAST(round(timestamp * 1000000) AS BIGINT) AS us FROM observations
+           WHERE timestamp IS NOT NULL),
+w AS (SELECT seq, us, (floor(us / 30000000) - k) * 30000000 AS ws FROM t, range(0, 2) r(k))
+SELECT seq, make_timestamp(CAST(ws AS BIGINT)) AS window_start,
+       make_timestamp(CAST(ws + 60000000 AS BIGINT)) AS window_end
+FROM w WHERE us < ws + 60000000
+"""
