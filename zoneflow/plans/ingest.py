@@ -80,3 +80,81 @@ def ingest_traces(spark: SparkSession, folder: str, target: str | None = None) -
     return landed
 
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+def _unnest_sql(table: str, attributes) -> str:
+    cols = ", ".join(f"v.{a} AS {a}" for a in attributes)
+    return f"""
+SELECT step_id, CAST(i - 1 AS INTEGER) AS pos, run_id, time, {cols}
+FROM (SELECT step_id, run_id, time, unnest(vehicles) AS v, generate_subscripts(vehicles, 1) AS i FROM {table})
+"""
+
+
+POSITION_ENTRIES_SQL = _unnest_sql("position_steps", POSITION_ATTRIBUTES)
+EMISSION_ENTRIES_SQL = _unnest_sql("emission_steps", EMISSION_ATTRIBUTES)
+
+
+def _dedupe_sql(entries_sql: str, attributes) -> str:
+    others = [a for a in attributes if a != "id"]
+    last = ", ".join(f"arg_max({a}, pos) AS {a}" for a in others)
+    return f"""
+SELECT step_id, id, any_value(run_id) AS run_id, any_value(time) AS time, CAST(min(pos) AS INTEGER) AS pos, {last}
+FROM ({entries_sql}) WHERE id IS NOT NULL GROUP BY step_id, id
+"""
+
+
+DEDUPED_POSITIONS_SQL = _dedupe_sql(POSITION_ENTRIES_SQL, POSITION_ATTRIBUTES)
+DEDUPED_EMISSIONS_SQL = _dedupe_sql(EMISSION_ENTRIES_SQL, EMISSION_ATTRIBUTES)
+
+PAIRED_ENTRIES_SQL = f"""
+SELECT p.run_id, p.time, p.id AS vehicle_id, p.pos, p.x, p.y, p.speed, p.lane,
+       e.co2, e.co, e.hc, e.nox, e.pmx, e.noise
+FROM ({DEDUPED_POSITIONS_SQL}) p JOIN ({DEDUPED_EMISSIONS_SQL}) e
+  ON p.run_id = e.run_id AND p.time = e.time AND p.id = e.id
+"""
+
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _num(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '{_DECIMAL}') THEN CAST(trim({c}) AS DOUBLE) END"
+
+
+def _typed_sql(extra: str = "") -> str:
+    return f"""
+SELECT run_id, {extra}time AS timestamp, vehicle_id, {_num('x')} AS longitude, {_num('y')} AS latitude,
+       {_num('speed')} AS speed, lane, {", ".join(f"{_num(m)} AS {m}" for m in ("co2", "co", "hc", "nox", "pmx", "noise"))}
+FROM (SELECT pe.*, p.step_id FROM ({PAIRED_ENTRIES_SQL}) pe
+      JOIN position_steps p ON p.run_id = pe.run_id AND p.time = pe.time)
+"""
+
+
+TRACE_OBSERVATIONS_SQL = _typed_sql()
+
+FIRST_OBSERVATIONS_SQL = f"""
+SELECT run_id, timestamp, vehicle_id, longitude, latitude, speed, lane, co2, co, hc, nox, pmx, noise
+FROM ({_typed_sql("step_id, pos, ")}) ORDER BY step_id, pos LIMIT 1000
+"""
+
+STEP_MISMATCHES_SQL = """
+SELECT coalesce(p.run_id, e.run_id) AS run_id, coalesce(p.time, e.time) AS time,
+       CASE WHEN e.run_id IS NULL THEN 'emission' ELSE 'position' END AS missing_from
+FROM (SELECT DISTINCT run_id, time FROM position_steps) p
+FULL OUTER JOIN (SELECT DISTINCT run_id, time FROM emission_steps) e ON p.run_id = e.run_id AND p.time = e.time
+WHERE p.run_id IS NULL OR e.run_id IS NULL
+"""
+
+STEP_VEHICLE_COUNTS_SQL = """
+WITH p AS (SELECT run_id, time, coalesce(len(vehicles), 0) AS n,
+                  coalesce(list_distinct(list_filter(list_transform(vehicles, lambda v: v.id), lambda i: i IS NOT NULL)), []) AS ids
+           FROM position_steps),
+     e AS (SELECT run_id, time, coalesce(len(vehicles), 0) AS n,
+                  coalesce(list_distinct(list_filter(list_transform(vehicles, lambda v: v.id), lambda i: i IS NOT NULL)), []) AS ids
+           FROM emission_steps)
+SELECT coalesce(p.run_id, e.run_id) AS run_id, coalesce(p.time, e.time) AS time,
+       p.n AS position_entries, e.n AS emission_entries,
+       CAST(len(p.ids) AS BIGINT) AS position_ids, CAST(len(e.ids) AS BIGINT) AS emission_ids,
+       CAST(coalesce(len(list_intersect(p.ids, e.ids)), 0) AS BIGINT) AS joined
+FROM p FULL OUTER JOIN e ON p.run_id = e.run_id AND p.time = e.time
+"""

@@ -52,3 +52,74 @@ def result_summaries(spark: SparkSession, folder: str) -> DataFrame:
 def processor_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and average speeds of both processors for the windows both report."""
     return results.processor_agreement(_decoded(spark, folder))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+def _bound(field: str) -> str:
+    path = f"'$.{field}'"
+    text = f"json_extract_string(doc, {path})"
+    return (f"CASE WHEN json_type(doc, {path}) IN ('BIGINT', 'UBIGINT') "
+            f"THEN make_timestamp(CAST({text} AS BIGINT) * 1000) "
+            f"WHEN json_type(doc, {path}) = 'VARCHAR' AND regexp_full_match({text}, '[+-]?[0-9]+') "
+            f"THEN make_timestamp(CAST({text} AS BIGINT) * 1000) "
+            f"WHEN json_type(doc, {path}) = 'VARCHAR' THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END")
+
+
+def _avg(m: str) -> str:
+    path = f"'$.avg_{m}'"
+    return (f"CASE WHEN json_type(doc, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+            f"THEN CAST(json_extract_string(doc, {path}) AS DOUBLE) END AS avg_{m}")
+
+
+_METRICS = ("speed", "co2", "co", "hc", "nox", "pmx", "noise")
+
+DECODED_RESULTS_SQL = f"""
+SELECT msg_id,
+  CASE WHEN json_type(doc, '$.processor') = 'VARCHAR' THEN json_extract_string(doc, '$.processor') END AS processor,
+  {_bound('window_start')} AS window_start, {_bound('window_end')} AS window_end,
+  CASE WHEN json_type(doc, '$.location') = 'VARCHAR' THEN json_extract_string(doc, '$.location') END AS location,
+  CASE WHEN json_type(doc, '$.vehicle_count') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract_string(doc, '$.vehicle_count') AS BIGINT) END AS vehicle_count,
+  {", ".join(_avg(m) for m in _METRICS)}
+FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS doc FROM result_messages)
+WHERE coalesce(json_type(doc) = 'OBJECT', false)
+"""
+
+MERGED_RESULT_FEEDS_SQL = DECODED_RESULTS_SQL.replace(
+    "SELECT msg_id,", "SELECT msg_id, topic_partition,", 1)
+
+_LATEST_COLS = ("processor, location, msg_id, window_start, window_end, vehicle_count, "
+                + ", ".join(f"avg_{m}" for m in _METRICS))
+
+LATEST_WINDOW_RESULTS_SQL = f"""
+SELECT {_LATEST_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY processor, location ORDER BY window_end DESC, msg_id DESC) AS rn
+  FROM ({DECODED_RESULTS_SQL}) WHERE processor IS NOT NULL AND location IS NOT NULL AND window_end IS NOT NULL)
+WHERE rn = 1
+"""
+
+LAST_ARRIVED_RESULTS_SQL = f"""
+SELECT {_LATEST_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY processor, location ORDER BY msg_id DESC) AS rn
+  FROM ({DECODED_RESULTS_SQL}) WHERE processor IS NOT NULL AND location IS NOT NULL)
+WHERE rn = 1
+"""
+
+_LABELS = (("speed", "Avg speed"), ("co2", "CO2"), ("co", "CO"), ("hc", "HC"), ("nox", "NOx"),
+           ("pmx", "PMx"), ("noise", "Noise"))
+_SUMMARY = ("upper(processor) || ' ' || location || ' vehicles=' || coalesce(CAST(vehicle_count AS VARCHAR), 'None') || "
+            + " || ".join(f"coalesce(' | {label}: ' || printf('%.2f', avg_{m}), '')" for m, label in _LABELS))
+
+RESULT_SUMMARIES_SQL = f"SELECT processor, location, {_SUMMARY} AS summary FROM ({LATEST_WINDOW_RESULTS_SQL})"
+
+PROCESSOR_AGREEMENT_SQL = f"""
+WITH d AS (SELECT * FROM ({DECODED_RESULTS_SQL}) WHERE processor IN ('spark', 'flink')),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (
+           PARTITION BY processor, window_start, window_end, location ORDER BY msg_id DESC) AS rn FROM d) WHERE rn = 1)
+SELECT s.window_start, s.window_end, s.location, s.vehicle_count AS spark_count, f.vehicle_count AS flink_count,
+       s.vehicle_count - f.vehicle_count AS count_diff, s.avg_speed - f.avg_speed AS speed_diff
+FROM (SELECT * FROM last WHERE processor = 'spark') s
+JOIN (SELECT * FROM last WHERE processor = 'flink') f
+  ON s.window_start IS NOT DISTINCT FROM f.window_start AND s.window_end IS NOT DISTINCT FROM f.window_end
+ AND s.location IS NOT DISTINCT FROM f.location
+"""
