@@ -107,10 +107,10 @@ WHERE rn = 1
 
 _LABELS = (("speed", "Avg speed"), ("co2", "CO2"), ("co", "CO"), ("hc", "HC"), ("nox", "NOx"),
            ("pmx", "PMx"), ("noise", "Noise"))
-_SUMMARY = ("upper(processor) || ' ' || location || ' vehicles=' || coalesce(CAST(vehicle_count AS VARCHAR), 'None') || "
+RESULT_SUMMARY_SQL_EXPR = ("upper(processor) || ' ' || location || ' vehicles=' || coalesce(CAST(vehicle_count AS VARCHAR), 'None') || "
             + " || ".join(f"coalesce(' | {label}: ' || printf('%.2f', avg_{m}), '')" for m, label in _LABELS))
 
-RESULT_SUMMARIES_SQL = f"SELECT processor, location, {_SUMMARY} AS summary FROM ({LATEST_WINDOW_RESULTS_SQL})"
+RESULT_SUMMARIES_SQL = f"SELECT processor, location, {RESULT_SUMMARY_SQL_EXPR} AS summary FROM ({LATEST_WINDOW_RESULTS_SQL})"
 
 PROCESSOR_AGREEMENT_SQL = f"""
 WITH d AS (SELECT * FROM ({DECODED_RESULTS_SQL}) WHERE processor IN ('spark', 'flink')),

@@ -74,3 +74,26 @@ def stream_match_landmarks(spark: SparkSession, folder: str, radius_m: float = D
     out = matched.select("msg_id", "landmark_id", "location", "distance_m", "event_time", "vehicle_id")
     run_available(out.writeStream.format("parquet").option("path", f"{base}/table"), f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+def _decoded_sql():
+    from zoneflow.plans.feeds import DECODED_OBSERVATIONS_SQL
+    return DECODED_OBSERVATIONS_SQL
+
+
+LANDED_FEED_SQL = f"""
+SELECT *, make_timestamp(CAST(round(timestamp * 1000000) AS BIGINT)) AS event_time FROM ({_decoded_sql()})
+"""
+
+FEED_LANDMARK_MATCHES_SQL = f"""
+SELECT o.msg_id, l.landmark_id, l.location,
+  2 * 6371000 * asin(sqrt(pow(sin((radians(l.latitude) - radians(o.latitude)) / 2), 2)
+       + cos(radians(o.latitude)) * cos(radians(l.latitude))
+       * pow(sin((radians(l.longitude) - radians(o.longitude)) / 2), 2))) AS distance_m,
+  o.event_time, o.vehicle_id
+FROM ({LANDED_FEED_SQL}) o JOIN landmarks l
+  ON 2 * 6371000 * asin(sqrt(pow(sin((radians(l.latitude) - radians(o.latitude)) / 2), 2)
+       + cos(radians(o.latitude)) * cos(radians(l.latitude))
+       * pow(sin((radians(l.longitude) - radians(o.longitude)) / 2), 2))) <= 200
+"""

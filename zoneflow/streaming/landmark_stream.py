@@ -96,3 +96,30 @@ def landmark_stream_three_metrics(spark: SparkSession, folder: str) -> DataFrame
 def landmark_stream_sliding(spark: SparkSession, folder: str) -> DataFrame:
     """60 s windows sliding by 30 s, exact counts, written as a typed table."""
     return _run(spark, folder, "landmark-stream-sliding", None, slide_s=30)
+
+
+# Reference SQL (DuckDB): the windows a one-batch run emits are the batch statistics over
+# the decoded feed whose end is at most the greatest decoded event time minus 10 s.
+def closed_windows_sql(style: str | None, metrics=None, slide_s: int | None = None) -> str:
+    from zoneflow.plans.analytics import window_stats_sql
+    from zoneflow.plans.feeds import DECODED_OBSERVATIONS_SQL
+    from zoneflow.schemas import METRICS
+    metrics = metrics or METRICS
+    stats = window_stats_sql(f"({DECODED_OBSERVATIONS_SQL})", slide_s=slide_s, metrics=metrics)
+    cut = (f"epoch_us(window_end) <= (SELECT max(CAST(round(timestamp * 1000000) AS BIGINT)) "
+           f"FROM ({DECODED_OBSERVATIONS_SQL})) - 10000000")
+    avgs = ", ".join(f"avg_{m}" for m in metrics)
+    if style == "epoch":
+        head = "'flink' AS processor, epoch_ms(window_start) AS window_start, epoch_ms(window_end) AS window_end"
+    elif style == "text":
+        head = ("'spark' AS processor, strftime(window_start, '%Y-%m-%d %H:%M:%S') AS window_start, "
+                "strftime(window_end, '%Y-%m-%d %H:%M:%S') AS window_end")
+    else:
+        head = "window_start, window_end"
+    return f"SELECT {head}, location, vehicle_count, {avgs} FROM ({stats}) WHERE {cut}"
+
+
+CLOSED_EPOCH_WINDOWS_SQL = closed_windows_sql("epoch")
+CLOSED_TEXT_WINDOWS_SQL = closed_windows_sql("text")
+CLOSED_THREE_METRIC_WINDOWS_SQL = closed_windows_sql("epoch", ("speed", "co2", "noise"))
+CLOSED_SLIDING_WINDOWS_SQL = closed_windows_sql(None, slide_s=30)

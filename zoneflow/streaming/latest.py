@@ -51,3 +51,16 @@ def latest_results_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     maintain_latest(stream_messages(spark, folder, "result_messages", starting="earliest"),
                     f"{base}/table", f"{base}/checkpoint")
     return results.landmark_report(read_latest(spark, f"{base}/table"), read_table(spark, folder, "landmarks"))
+
+
+# Reference SQL (DuckDB): last-arrived result per key, for known landmarks, with summary.
+def _dashboard_sql():
+    from zoneflow.plans.serving import LAST_ARRIVED_RESULTS_SQL, RESULT_SUMMARY_SQL_EXPR
+    return f"""
+SELECT r.processor, r.location, l.latitude, l.longitude, r.window_start, r.window_end, r.vehicle_count,
+       {RESULT_SUMMARY_SQL_EXPR.replace("processor", "r.processor").replace("location", "r.location")} AS summary
+FROM ({LAST_ARRIVED_RESULTS_SQL}) r JOIN landmarks l ON l.location = r.location
+"""
+
+
+LANDMARK_DASHBOARD_SQL = _dashboard_sql()
