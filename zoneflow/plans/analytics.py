@@ -214,3 +214,17 @@ SELECT 'flink' AS processor, epoch_ms(window_start) AS window_start, epoch_ms(wi
        location, vehicle_count, {", ".join(f"avg_{m}" for m in METRICS)}
 FROM ({LANDMARK_WINDOW_STATS_SQL})
 """
+
+
+def _feed_stats_sql() -> str:
+    from zoneflow.plans.feeds import DECODED_OBSERVATIONS_SQL
+    return window_stats_sql(f"({DECODED_OBSERVATIONS_SQL})")
+
+
+def _trace_stats_sql() -> str:
+    from zoneflow.plans.ingest import TRACE_OBSERVATIONS_SQL
+    return window_stats_sql(f"({TRACE_OBSERVATIONS_SQL})", vehicle="(run_id, vehicle_id)")
+
+
+FEED_WINDOW_STATS_SQL = _feed_stats_sql()
+TRACE_WINDOW_STATS_SQL = _trace_stats_sql()
