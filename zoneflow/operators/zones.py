@@ -42,11 +42,12 @@ def grid_for(radius_m: float) -> tuple[float, int]:
     return 360.0 / ncols, ncols
 
 
-def landmark_cells(landmarks: DataFrame, radius_m: float) -> DataFrame:
-    """landmark_id, location, lat, lon and one row per grid cell (cy, cx) the circle can reach.
+def _cell_ranges(landmarks: DataFrame, radius_m: float) -> DataFrame:
+    """landmark_id, location, lm_lat, lm_lon and the cell ranges (y0, y1, x0, x1) of each circle.
 
     The box is conservative: |dlat| <= r/R always, and |dlon| <= 2 asin(sin(r/2R) / cos(lat_max))
-    over the box's latitudes; both are widened slightly against rounding.
+    over the box's latitudes; both are widened slightly against rounding.  ``full`` marks a
+    box that covers every longitude.
     """
     r = _check_radius(radius_m)
     cell, ncols = grid_for(r)
@@ -57,18 +58,39 @@ def landmark_cells(landmarks: DataFrame, radius_m: float) -> DataFrame:
     arg = F.lit(half) / F.cos(F.radians(F.least(lat_hi, F.lit(90.0))))
     dlon = (F.when((lat_hi >= 90) | (arg >= 1), F.lit(180.0))
             .otherwise(F.degrees(2 * F.asin(arg)) * (1 + 1e-9) + 1e-9))
-    y0 = F.floor((lat - F.lit(dlat)) / cell)
-    y1 = F.floor((lat + F.lit(dlat)) / cell)
-    x0 = F.floor((lon - dlon) / cell)
-    x1 = F.floor((lon + dlon) / cell)
-    xs = F.when(x1 - x0 + 1 >= ncols, F.sequence(F.lit(0).cast("long"), F.lit(ncols - 1).cast("long"))
-                ).otherwise(F.transform(F.sequence(x0, x1), lambda x: F.pmod(x, F.lit(ncols).cast("long"))))
     base = landmarks.select(
         "landmark_id", "location",
         F.col("latitude").alias("lm_lat"), F.col("longitude").alias("lm_lon"))
-    cells = (base.select("*", F.explode(F.sequence(y0, y1)).alias("cy"), xs.alias("_xs"))
+    x0 = F.floor((lon - dlon) / cell)
+    x1 = F.floor((lon + dlon) / cell)
+    return base.select(
+        "*",
+        F.floor((lat - F.lit(dlat)) / cell).alias("y0"), F.floor((lat + F.lit(dlat)) / cell).alias("y1"),
+        x0.alias("x0"), x1.alias("x1"), (x1 - x0 + 1 >= ncols).alias("full"))
+
+
+def landmark_cell_count(landmarks: DataFrame, radius_m: float) -> int:
+    """Rows :func:`landmark_cells` has, from one aggregate over the landmark rows."""
+    _, ncols = grid_for(_check_radius(radius_m))
+    ranges = _cell_ranges(landmarks, radius_m)
+    per = (F.col("y1") - F.col("y0") + 1) * F.when(F.col("full"), F.lit(ncols)).otherwise(F.col("x1") - F.col("x0") + 1)
+    row = ranges.agg(F.coalesce(F.sum(per + 1), F.lit(0)).alias("n")).collect()[0]
+    return int(row["n"])
+
+
+def landmark_cells(landmarks: DataFrame, radius_m: float) -> DataFrame:
+    """landmark_id, location, lm_lat, lm_lon and one row per grid cell (cy, cx) the circle can
+    reach, plus one row in the cell of positions with a latitude outside [-90, 90]."""
+    _, ncols = grid_for(_check_radius(radius_m))
+    ranges = _cell_ranges(landmarks, radius_m)
+    n = F.lit(ncols).cast("long")
+    xs = F.when(F.col("full"), F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(
+        F.transform(F.sequence("x0", "x1"), lambda x: F.pmod(x, n)))
+    cells = (ranges.select("landmark_id", "location", "lm_lat", "lm_lon",
+                           F.explode(F.sequence("y0", "y1")).alias("cy"), xs.alias("_xs"))
              .select("landmark_id", "location", "lm_lat", "lm_lon", "cy", F.explode("_xs").alias("cx")))
-    odd = base.select("*", F.lit(_ODD_CELL).alias("cy"), F.lit(_ODD_CELL).alias("cx"))
+    odd = ranges.select("landmark_id", "location", "lm_lat", "lm_lon",
+                        F.lit(_ODD_CELL).alias("cy"), F.lit(_ODD_CELL).alias("cx"))
     return cells.unionByName(odd)
 
 
@@ -83,10 +105,9 @@ def _point_cells(df: DataFrame, radius_m: float, lat_col: str, lon_col: str) ->
     return df.withColumn("cy", cy.cast("long")).withColumn("cx", cx.cast("long"))
 
 
-def sized_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """``small`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+def broadcast_if_small(small: DataFrame, rows: int, max_rows: int) -> DataFrame:
+    """``small`` marked for broadcast if its known row count is at most ``max_rows``."""
+    return F.broadcast(small) if rows <= max_rows else small
 
 
 def match_landmarks(observations: DataFrame, landmarks: DataFrame,
@@ -99,7 +120,8 @@ def match_landmarks(observations: DataFrame, landmarks: DataFrame,
     batch and streaming observations (the landmark side is a static table).
     """
     r = _check_radius(radius_m)
-    cells = sized_broadcast(landmark_cells(landmarks, r), max_broadcast_cells)
+    cells = broadcast_if_small(landmark_cells(landmarks, r), landmark_cell_count(landmarks, r),
+                               max_broadcast_cells)
     points = _point_cells(observations, r, lat_col, lon_col)
     joined = points.join(cells, ["cy", "cx"], "inner")
     dist = haversine_m(F.col(lat_col), F.col(lon_col), F.col("lm_lat"), F.col("lm_lon"))

@@ -7,13 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time (simulation seconds are read as UTC
-# instants), adaptive execution for runtime re-planning and skew splitting.
+# Settings the jobs are tuned for: UTC session time (simulation seconds are read as UTC
+# instants), adaptive execution for runtime re-planning and skew splitting, and the RocksDB
+# state store with changelog checkpoints, which keeps window and join state off the JVM
+# heap and commits only the changes of each micro-batch.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
