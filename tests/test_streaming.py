@@ -110,3 +110,23 @@ def test_sliding_lateness_scenario(spark):
     assert seen[1] == {(0, ts, 1)}
     assert seen[2] == seen[1]
     assert seen[3] == {(0, ts, 1), (30, ts, 2)}
+
+
+def test_feed_split_tables(spark, odd):
+    from zoneflow.plans.feeds import QUARANTINE_SQL
+    from zoneflow.sources.messages import stream_messages
+    base = run_dir(spark, "split-test")
+    sfeeds.split_feed(stream_messages(spark, odd, "vehicle_messages", max_files_per_trigger=1),
+                      f"{base}/usable", f"{base}/quarantine", f"{base}/counts", f"{base}/checkpoint")
+    quarantined = spark.read.parquet(f"{base}/quarantine").drop("batch_id")
+    assert_same(quarantined.toPandas(), duck(odd, QUARANTINE_SQL), ["msg_id"])
+    counts = {r.reason: r["count"] for r in spark.read.parquet(f"{base}/counts").collect()}
+    total = duck(odd, "SELECT count(*) AS n FROM vehicle_messages").n[0]
+    usable = spark.read.parquet(f"{base}/usable").count()
+    assert sum(counts.values()) == total and counts["usable"] == usable
+    assert usable + quarantined.count() == total
+
+
+def test_quarantine_job(spark, sf001):
+    from zoneflow.plans.feeds import QUARANTINE_SQL
+    assert_same(sfeeds.quarantine_vehicle_messages(spark, sf001).toPandas(), duck(sf001, QUARANTINE_SQL), ["msg_id"])

@@ -1,9 +1,11 @@
 """What a watermarked stream does when every message is its own micro-batch.
 
 Before message i the watermark is the greatest event time of the messages ordered before
-it, minus the lateness.  That is a running maximum over the arrival order, computed here
-as a distributed prefix scan: a running maximum inside fixed-width buckets of the order
-key, plus the maximum of all earlier buckets (a table with one row per bucket).
+it, minus the lateness.  That is an exclusive running maximum over the arrival order,
+computed here as a distributed prefix scan in two levels: a running maximum inside
+fixed-width buckets of the order key, the same scan over bucket maxima inside groups of
+buckets, and a final scan over group maxima.  Every window partition holds at most
+``bucket_width`` rows, except the last, which holds one row per ``bucket_width ** 2`` keys.
 """
 
 from __future__ import annotations
@@ -17,27 +19,45 @@ from zoneflow.schemas import DEFAULT_LATENESS_S
 BUCKET_WIDTH = 1 << 16
 
 
+def _exclusive_running_max(df: DataFrame, part: str, order: str, value: str, out: str) -> DataFrame:
+    w = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn(out, F.max(value).over(w))
+
+
+def exclusive_prefix_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                         bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Adds ``out_col``: the max of ``value_col`` over rows with a smaller ``order_col``.
+
+    ``order_col`` must be a unique integer key.  Null when no earlier row has a value.
+    """
+    width = F.lit(bucket_width)
+    staged = (df.withColumn("_b", F.floor(F.col(order_col) / width))
+              .withColumn("_g", F.floor(F.col("_b") / width)))
+    staged = _exclusive_running_max(staged, "_b", order_col, value_col, "_in_bucket")
+    buckets = staged.groupBy("_g", "_b").agg(F.max(value_col).alias("_bmax"))
+    buckets = _exclusive_running_max(buckets, "_g", "_b", "_bmax", "_in_group")
+    groups = buckets.groupBy("_g").agg(F.max("_bmax").alias("_gmax"))
+    groups = groups.withColumn(
+        "_before_group", F.max("_gmax").over(Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)))
+    prior = buckets.join(groups.select("_g", "_before_group"), "_g").select(
+        "_b", F.greatest("_in_group", "_before_group").alias("_before_bucket"))
+    return (staged.join(prior, "_b", "left")
+            .withColumn(out_col, F.greatest("_in_bucket", "_before_bucket"))
+            .drop("_b", "_g", "_in_bucket", "_before_bucket"))
+
+
 def watermark_before(df: DataFrame, order_col: str = "msg_id", time_col: str = "event_time",
                      lateness_s: int = DEFAULT_LATENESS_S,
                      bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Adds ``watermark`` (TIMESTAMP): max event time of rows strictly before, minus lateness.
 
-    Null for the first row and while no earlier row has an event time.  The order key must
-    be unique.
+    Null for the first row and while no earlier row has an event time.
     """
-    micros = F.unix_micros(F.col(time_col))
-    staged = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width))) \
-               .withColumn("_t", micros)
-    inner = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_inner_max", F.max("_t").over(inner))
-    per_bucket = staged.groupBy("_bucket").agg(F.max("_t").alias("_bmax"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_prior_max"))
-    joined = staged.join(prefix, "_bucket", "left")
-    best = F.greatest(F.col("_inner_max"), F.col("_prior_max"))
-    return joined.withColumn(
-        "watermark", F.timestamp_micros(best - F.lit(lateness_s * 1_000_000))
-    ).drop("_bucket", "_t", "_inner_max", "_prior_max")
+    staged = df.withColumn("_t", F.unix_micros(F.col(time_col)))
+    scanned = exclusive_prefix_max(staged, order_col, "_t", "_prior", bucket_width)
+    return scanned.withColumn(
+        "watermark", F.timestamp_micros(F.col("_prior") - F.lit(lateness_s * 1_000_000))
+    ).drop("_t", "_prior")
 
 
 def final_watermark(df: DataFrame, time_col: str = "event_time",

@@ -97,3 +97,15 @@ FROM ({LANDED_FEED_SQL}) o JOIN landmarks l
        + cos(radians(o.latitude)) * cos(radians(l.latitude))
        * pow(sin((radians(l.longitude) - radians(o.longitude)) / 2), 2))) <= 200
 """
+
+
+def quarantine_vehicle_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the feed as it streams: usable rows, quarantine and per-batch counts each go
+    to their own table.  Returns the quarantine table (msg_id, partition, offset, reason,
+    value text)."""
+    use_utc(spark)
+    base = run_dir(spark, "feed-split")
+    split_feed(stream_messages(spark, folder, FEED), f"{base}/usable", f"{base}/quarantine",
+               f"{base}/counts", f"{base}/checkpoint")
+    quarantined = spark.read.parquet(f"{base}/quarantine")
+    return quarantined.select("msg_id", "topic_partition", "msg_offset", "reason", "value")
