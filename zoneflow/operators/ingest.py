@@ -6,7 +6,7 @@ place with array functions (no shuffle); the two traces then join on (run_id, ti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.numbers import decimal_or_null
@@ -78,14 +78,31 @@ def timestep_mismatches(position_steps: DataFrame, emission_steps: DataFrame) ->
         F.when(F.col("p") == 1, F.lit("emission")).otherwise(F.lit("position")).alias("missing_from"))
 
 
-def first_observations(candidates: DataFrame, n: int, order=("step_id", "pos")) -> DataFrame:
+# Largest record limit served by a top-n (each task keeps n rows, merged in one task).
+TOP_N_MAX = 100_000
+
+
+def first_observations(candidates: DataFrame, n: int, order=("step_id", "pos"),
+                       top_n_max: int = TOP_N_MAX) -> DataFrame:
     """The first ``n`` rows in file order (position step, then first index in the step).
 
-    Planned as a distributed top-n: each task keeps its own first n, then they merge.
+    Small limits plan as a distributed top-n.  Larger ones never gather n rows in one
+    task: the rows are range-partitioned and sorted by the order, each partition's row
+    count gives its global offset (one row per partition), and a row is kept when its
+    offset plus its rank inside the partition is at most n.  The order must be unique.
     """
     if isinstance(n, bool) or not isinstance(n, int) or n < 0:
         raise ValueError(f"record limit must be a whole number >= 0, not {n!r}")
-    return candidates.orderBy(*order).limit(n)
+    if n <= top_n_max:
+        return candidates.orderBy(*order).limit(n)
+    ranged = candidates.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    offsets = counts.select(
+        "_part", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                            F.lit(0)).alias("_offset"))
+    ranked = ranged.join(offsets, "_part").withColumn(
+        "_rank", F.col("_offset") + F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    return ranked.where(F.col("_rank") <= n).drop("_part", "_offset", "_rank")
 
 
 def _step_ids(steps: DataFrame, prefix: str) -> DataFrame:
