@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, duck
 from zoneflow.plans.ingest import TRACE_OBSERVATIONS_SQL
+from zoneflow.plans.serving import LATEST_WINDOW_RESULTS_SQL
 from zoneflow.schemas import default_landmarks
 from zoneflow.session import run_dir
 from zoneflow.streaming import feeds as sfeeds
@@ -45,9 +46,12 @@ def test_landmark_stream_approx(spark, sf001):
     (sfeeds.stream_match_landmarks, sfeeds.FEED_LANDMARK_MATCHES_SQL, ["msg_id", "landmark_id"]),
     (traces.stream_join_traces, TRACE_OBSERVATIONS_SQL, ["run_id", "timestamp", "vehicle_id"]),
     (latest.latest_results_dashboard, latest.LANDMARK_DASHBOARD_SQL, ["processor", "location"]),
-], ids=["land_feed", "match_feed", "trace_join", "dashboard"])
-def test_stream_jobs_match_reference(spark, sf001, job, sql, key):
-    assert_same(job(spark, sf001).toPandas(), duck(sf001, sql), key)
+    (latest.latest_results, LATEST_WINDOW_RESULTS_SQL, ["processor", "location"]),
+], ids=["land_feed", "match_feed", "trace_join", "dashboard", "latest"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_jobs_match_reference(spark, request, which, job, sql, key):
+    folder = request.getfixturevalue(which)
+    assert_same(job(spark, folder).toPandas(), duck(folder, sql), key)
 
 
 def test_landed_feed_survives_restarts(spark, sf001):

@@ -64,3 +64,14 @@ FROM ({LAST_ARRIVED_RESULTS_SQL}) r JOIN landmarks l ON l.location = r.location
 
 
 LANDMARK_DASHBOARD_SQL = _dashboard_sql()
+
+
+def latest_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Per processor and location, the latest window's result, kept current as the result
+    feed streams in; returns the table's current rows."""
+    use_utc(spark)
+    base = run_dir(spark, "latest-window-results")
+    maintain_latest(stream_messages(spark, folder, "result_messages", starting="earliest"),
+                    f"{base}/table", f"{base}/checkpoint", by="window")
+    latest = read_latest(spark, f"{base}/table")
+    return latest.select("processor", "location", *_FIELDS)
