@@ -5,7 +5,6 @@ import itertools
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, duck
 from zoneflow.operators import zones as Z

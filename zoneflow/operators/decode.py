@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from zoneflow.functions.numbers import INTEGER_PATTERN, decimal_or_null
 from zoneflow.functions.timefns import parse_bound
 from zoneflow.schemas import (
-    METRICS, OBSERVATION_FIELDS, OBSERVATION_NUMERIC_FIELDS, OBSERVATION_TEXT_FIELDS,
+    METRICS, OBSERVATION_FIELDS, OBSERVATION_TEXT_FIELDS,
 )
 
 _CORRUPT = "_corrupt_record"

@@ -4,7 +4,6 @@ observations, report mismatched steps, and land and publish the observations."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zoneflow.operators import decode, ingest
 from zoneflow.schemas import EMISSION_ATTRIBUTES, OBSERVATION_FIELDS, POSITION_ATTRIBUTES

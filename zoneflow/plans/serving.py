@@ -4,7 +4,6 @@ and the comparison of the two processors."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zoneflow.operators import decode, results
 from zoneflow.session import use_utc
