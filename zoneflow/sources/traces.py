@@ -71,3 +71,23 @@ def read_trace_xml(spark: SparkSession, path: str,
         *partition_cols, "time", F.col("pos").cast("int").alias("pos"),
         *[F.col(f"v._{a}").alias(a) for a in attributes],
     )
+
+
+def read_trace_step_times(spark: SparkSession, path: str, row_tag: str = "timestep") -> DataFrame:
+    """One row per ``timestep`` element of trace XML files: partition columns, ``time`` and
+    ``self_closing`` (an empty ``<timestep .../>``).  Empty steps are included, so the step
+    lists of two traces can be compared with ``operators.ingest.timestep_mismatches``.
+
+    Splits large files like :func:`read_trace_xml`.  A text record ends at a close tag, so
+    it holds any number of self-closing steps and at most one open step, its last.
+    """
+    close = f"</{row_tag}>"
+    records = spark.read.option("lineSep", close).text(path)
+    partition_cols = [c for c in records.columns if c != "value"]
+    tags = F.regexp_extract_all(F.col("value"), F.lit(rf"(<{row_tag}(?=[\s/>])[^>]*>)"), 1)
+    steps = records.select(*partition_cols, F.posexplode(tags).alias("i", "tag"), F.size(tags).alias("n"))
+    time_text = F.regexp_extract(F.col("tag"), r"\btime\s*=\s*[\"']([^\"']*)[\"']", 1)
+    return steps.select(
+        *partition_cols,
+        time_text.try_cast("double").alias("time"),
+        F.col("tag").endswith("/>").alias("self_closing"))
