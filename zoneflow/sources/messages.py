@@ -39,10 +39,12 @@ def read_messages(spark: SparkSession, source: str, topic: str, fmt: str = "tabl
     if starting not in ("earliest", "latest"):
         raise ValueError(f"starting position must be 'earliest' or 'latest', not {starting!r}")
     if fmt == "kafka":
-        df = _kafka_reader(spark.read, source, topic, starting).option("endingOffsets", "latest").load()
-        return _kafka_values(df)
-    df = read_table(spark, source, topic)
-    return df.where(F.lit(False)) if starting == "latest" else df
+        # A batch read ends at the latest offset, so starting there reads nothing.
+        df = _kafka_reader(spark.read, source, topic, "earliest").option("endingOffsets", "latest").load()
+        values = _kafka_values(df)
+    else:
+        values = read_table(spark, source, topic)
+    return values.where(F.lit(False)) if starting == "latest" else values
 
 
 def stream_messages(spark: SparkSession, source: str, topic: str, fmt: str = "table",
