@@ -148,3 +148,10 @@ def test_record_limit_paths_agree(spark, sf001):
         assert small.exceptAll(large).count() == 0
     with pytest.raises(ValueError):
         ingest.first_observations(cands, -1)
+
+
+def test_lateness_parameter(spark):
+    df = spark.createDataFrame([(1.0,)], "t double").withColumn("et", F.timestamp_seconds("t"))
+    assert windows.with_lateness(df, "et", 10).columns == ["t", "et"]
+    with pytest.raises(ValueError):
+        windows.with_lateness(df, "et", -1)

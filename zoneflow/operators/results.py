@@ -72,6 +72,19 @@ def landmark_report(latest: DataFrame, landmarks: DataFrame) -> DataFrame:
         "vehicle_count", "summary")
 
 
+def landmark_popups(latest: DataFrame, landmarks: DataFrame) -> DataFrame:
+    """One row per known landmark with its coordinates and one entry per processor
+    (processor, bounds, count, summary), sorted by processor.
+
+    ``latest`` holds one row per (processor, location), so each landmark's list has one
+    entry per processor; the grouping never gathers more than that.
+    """
+    report = landmark_report(latest, landmarks)
+    entry = F.struct("processor", "window_start", "window_end", "vehicle_count", "summary")
+    return report.groupBy("location", "latitude", "longitude").agg(
+        F.sort_array(F.collect_list(entry)).alias("results"))
+
+
 def processor_agreement(decoded: DataFrame, left: str = TEXT_STYLE_PROCESSOR,
                         right: str = EPOCH_STYLE_PROCESSOR) -> DataFrame:
     """Side by side counts and speeds of two processors for the same window and landmark.

@@ -23,6 +23,17 @@ def check_window(size_s, slide_s=None) -> tuple[int, int]:
     return size_s, slide_s
 
 
+def with_lateness(df: DataFrame, time_col: str = "event_time", lateness_s: int = 10) -> DataFrame:
+    """Watermark ``lateness_s`` seconds behind the greatest event time seen so far.
+
+    Rows for windows that closed before they arrived are dropped from those windows only;
+    a late row still counts in every window that is open.
+    """
+    if isinstance(lateness_s, bool) or not isinstance(lateness_s, int) or lateness_s < 0:
+        raise ValueError(f"lateness must be a whole number of seconds >= 0, not {lateness_s!r}")
+    return df.withWatermark(time_col, f"{lateness_s} seconds")
+
+
 def with_window(df: DataFrame, time_col: str, size_s: int, slide_s: int | None = None) -> DataFrame:
     """Adds the ``window`` struct; a row in k windows becomes k rows; gap rows are dropped."""
     size_s, slide_s = check_window(size_s, slide_s)

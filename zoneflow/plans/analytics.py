@@ -34,7 +34,7 @@ def zone_statistics(observations: DataFrame, landmarks: DataFrame,
     needed = ["timestamp", "latitude", "longitude", *vehicle_cols, *metrics]
     obs = observations.select(*dict.fromkeys(needed)).withColumn("event_time", event_time(F.col("timestamp")))
     if lateness_s is not None:
-        obs = obs.withWatermark("event_time", f"{int(lateness_s)} seconds")
+        obs = windows.with_lateness(obs, "event_time", int(lateness_s))
         # Filters that do not name the event time are pushed below the watermark; making
         # the match inputs depend on it keeps every decoded row in the watermark.
         obs = obs.withColumn("latitude", F.when(F.col("event_time").isNotNull(), F.col("latitude")))
