@@ -33,8 +33,11 @@ def test_null_averages_are_omitted(spark):
     assert "avg_speed" not in value and '"avg_co2":3.5' in value
 
 
-def test_backfill_publishes_text_style(spark, sf0001):
-    out = analytics.backfill_result_feed(spark, sf0001).toPandas()
-    assert len(out) == analytics.landmark_analytics(spark, sf0001).count()
+def test_backfill_publishes_text_style(spark, sf001):
+    published = analytics.backfill_result_feed(spark, sf001)
+    out = published.toPandas()
     assert out.value.str.contains('"processor":"spark"').all()
     assert out.window_start.str.match(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$").all()
+    back = decode.decode_results(published.withColumn("msg_id", F.monotonically_increasing_id()), keep=())
+    rows = analytics.landmark_analytics(spark, sf001).withColumn("processor", F.lit("spark")).select(*back.columns)
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
