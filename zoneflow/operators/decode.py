@@ -81,22 +81,26 @@ def decode_observations_strict(messages: DataFrame, keep=("msg_id",), value: str
     return checked.select(*keep, *OBSERVATION_FIELDS)
 
 
-def classify_observations(messages: DataFrame, keep=("msg_id",), value: str = "value") -> DataFrame:
-    """Messages with a ``reason`` the landmark jobs cannot use them, or null when usable.
+def decode_with_reason(messages: DataFrame, keep=("msg_id",), value: str = "value") -> DataFrame:
+    """Every message with ``keep``, the twelve typed fields, its text and a ``reason`` the
+    landmark jobs cannot use it (null when usable).
 
     'not_object', else 'no_time' (null timestamp), else 'no_position' (null latitude or
-    longitude).
+    longitude).  One parse serves both the usable rows and the quarantine.
     """
     parsed, is_object = _parse(F.col(value), OBSERVATION_FIELDS)
-    typed = messages.select(*keep, F.col(value).alias("_value"), parsed.alias("_m"),
-                            is_object.alias("_is_object"))
-    ts = decimal_or_null(F.col("_m.timestamp"))
-    lat = decimal_or_null(F.col("_m.latitude"))
-    lon = decimal_or_null(F.col("_m.longitude"))
+    staged = messages.select(*keep, F.col(value).alias("_value"), parsed.alias("_m"),
+                             is_object.alias("_is_object"))
+    typed = staged.select(*keep, "_value", "_is_object", *observation_columns(F.col("_m")))
     reason = (F.when(~F.col("_is_object"), F.lit("not_object"))
-              .when(ts.isNull(), F.lit("no_time"))
-              .when(lat.isNull() | lon.isNull(), F.lit("no_position")))
-    return typed.select(*keep, reason.alias("reason"), F.col("_value").alias(value))
+              .when(F.col("timestamp").isNull(), F.lit("no_time"))
+              .when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("no_position")))
+    return typed.select(*keep, reason.alias("reason"), F.col("_value").alias(value), *OBSERVATION_FIELDS)
+
+
+def classify_observations(messages: DataFrame, keep=("msg_id",), value: str = "value") -> DataFrame:
+    """``keep``, ``reason`` (see :func:`decode_with_reason`) and the message text."""
+    return decode_with_reason(messages, keep, value).select(*keep, "reason", value)
 
 
 def decode_results(messages: DataFrame, keep=("msg_id",), value: str = "value") -> DataFrame:

@@ -43,22 +43,24 @@ def split_feed(messages: DataFrame, usable: str, quarantine: str, counts: str, c
     """Per micro-batch: usable decoded messages to one table, the quarantine (with reason)
     to another, and the batch's per-reason counts to a third.
 
-    Each batch overwrites its own ``batch_id`` folder, so a retried batch replaces itself.
+    Each batch is decoded once, kept for its three writes, and split by filters.  Each
+    batch overwrites its own ``batch_id`` folder, so a retried batch replaces itself.
     """
+    meta = ("msg_id", "topic_partition", "msg_offset")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = decode.classify_observations(
-            batch, keep=("msg_id", "topic_partition", "msg_offset")).persist()
+        decoded = decode.decode_with_reason(batch, keep=meta).persist()
         try:
-            bad = classified.where(F.col("reason").isNotNull())
-            bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-            good = batch.join(classified.where(F.col("reason").isNull()).select("msg_id"), "msg_id", "left_semi")
-            decoded_feed(good).select(*LANDED_COLUMNS).write.mode("overwrite").parquet(
-                f"{usable}/batch_id={batch_id}")
-            (classified.groupBy(F.coalesce("reason", F.lit("usable")).alias("reason")).count()
+            (decoded.where(F.col("reason").isNotNull()).select(*meta, "reason", "value")
+             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+            (decoded.where(F.col("reason").isNull())
+             .withColumn("event_time", event_time(F.col("timestamp"))).select(*LANDED_COLUMNS)
+             .write.mode("overwrite").parquet(f"{usable}/batch_id={batch_id}"))
+            (decoded.groupBy(F.coalesce("reason", F.lit("usable")).alias("reason")).count()
              .withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}"))
         finally:
-            classified.unpersist()
+            decoded.unpersist()
 
     return run_available(messages.writeStream.foreachBatch(write_batch), checkpoint)
 
