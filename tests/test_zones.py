@@ -69,8 +69,9 @@ def test_radius_edges(spark):
     assert {(r.seq, r.location) for r in Z.match_landmarks(obs, lm, 0).collect()} == {(3, "TS")}
     at300 = {(r.seq, r.location) for r in Z.match_landmarks(obs, lm, 300).collect() if r.seq == 4}
     assert at300 == {(4, "TS"), (4, "BP")}
-    with pytest.raises(ValueError):
-        Z.match_landmarks(obs, lm, -1)
+    for bad in (-1, float("nan"), float("inf")):
+        with pytest.raises(ValueError):
+            Z.match_landmarks(obs, lm, bad)
 
 
 def test_union_zones_equals_distance_join(spark, sf0001):

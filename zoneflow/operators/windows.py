@@ -76,17 +76,22 @@ def zone_aggregate(df: DataFrame, keys, metrics=METRICS, count: str | None = "ex
     return df.groupBy(*keys).agg(*aggs)
 
 
-def zone_aggregate_streaming_exact(df: DataFrame, keys, metrics=METRICS) -> DataFrame:
+def zone_aggregate_streaming_exact(df: DataFrame, keys, metrics=METRICS,
+                                   vehicle_cols=("vehicle_id",)) -> DataFrame:
     """Exact distinct counts on a stream as two chained stateful aggregations.
 
-    First per (keys, vehicle_id): row count, metric sums and counts; then per keys.
-    State holds one row per vehicle and open window, never a collected id set.
+    First per (keys, vehicle): metric sums and counts; then per keys, counting the
+    vehicles with no null part.  State holds one row per vehicle and open window, never a
+    collected id set.
     """
-    first = df.groupBy(*keys, "vehicle_id").agg(
+    first = df.groupBy(*keys, *vehicle_cols).agg(
         *[F.sum(m).alias(f"_s_{m}") for m in metrics],
         *[F.count(m).alias(f"_n_{m}") for m in metrics])
+    known = None
+    for c in vehicle_cols:
+        known = F.col(c).isNotNull() if known is None else known & F.col(c).isNotNull()
     return first.groupBy(*keys).agg(
-        F.count("vehicle_id").cast("long").alias("vehicle_count"),
+        F.count(F.when(known, F.lit(1))).cast("long").alias("vehicle_count"),
         *[F.try_divide(F.sum(f"_s_{m}"), F.sum(f"_n_{m}")).alias(f"avg_{m}") for m in metrics])
 
 

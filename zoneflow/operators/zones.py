@@ -29,8 +29,8 @@ UNION_MAX_LANDMARKS = 64
 
 def _check_radius(radius_m: float) -> float:
     r = float(radius_m)
-    if not r >= 0:
-        raise ValueError(f"radius must be at least 0, not {radius_m!r}")
+    if not (r >= 0 and math.isfinite(r)):
+        raise ValueError(f"radius must be a finite number of metres, at least 0, not {radius_m!r}")
     return r
 
 

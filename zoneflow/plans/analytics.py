@@ -44,7 +44,7 @@ def zone_statistics(observations: DataFrame, landmarks: DataFrame,
     framed = windows.with_window(matched, "event_time", window_s, slide_s)
     keys = ["window", "location"]
     if count == "exact" and observations.isStreaming:
-        agg = windows.zone_aggregate_streaming_exact(framed, keys, metrics)
+        agg = windows.zone_aggregate_streaming_exact(framed, keys, metrics, vehicle_cols)
     else:
         agg = windows.zone_aggregate(framed, keys, metrics, count, rsd, vehicle_cols)
     head = ["vehicle_count"] if count else []
