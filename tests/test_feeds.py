@@ -63,3 +63,12 @@ def test_replay_with_small_buckets(spark, sf001):
                 assert (expect - w).total_seconds() == 10
             if r.event_time is not None and (best is None or r.event_time > best):
                 best = r.event_time
+
+
+def test_redeliveries_exact_under_hash_grouping(spark):
+    # Made-up values: repeats, a unique value and a large group of one value.
+    rows = [(1, "a"), (2, "b"), (3, "a"), (4, "c"), (5, "b"), (6, "a")] + [(100 + i, "hot") for i in range(50)]
+    msgs = spark.createDataFrame(rows, "msg_id long, value string")
+    for limit in (0, 10):
+        got = {(r.first_msg_id, r.copies, r.last_msg_id) for r in feeds.redelivered_values(msgs, limit).collect()}
+        assert got == {(1, 3, 6), (2, 2, 5), (100, 50, 149)}
