@@ -24,43 +24,60 @@ def _exclusive_running_max(df: DataFrame, part: str, order: str, value: str, out
     return df.withColumn(out, F.max(value).over(w))
 
 
-def exclusive_prefix_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                         bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Adds ``out_col``: the max of ``value_col`` over rows with a smaller ``order_col``.
+def exclusive_prefix_max_with_total(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                                    bucket_width: int = BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
+    """(rows with ``out_col``, one-row frame ``total`` = the max over all rows).
 
-    ``order_col`` must be a unique integer key.  Null when no earlier row has a value.
+    The total is taken from the per-group maxima of the scan, so a query using both shares
+    their shuffle instead of reading the input again.
     """
     width = F.lit(bucket_width)
     staged = (df.withColumn("_b", F.floor(F.col(order_col) / width))
               .withColumn("_g", F.floor(F.col("_b") / width)))
-    staged = _exclusive_running_max(staged, "_b", order_col, value_col, "_in_bucket")
+    # Bucket maxima straight from the input: a partial aggregate of two columns, so this
+    # branch shuffles one row per bucket and task, never the rows themselves.
     buckets = staged.groupBy("_g", "_b").agg(F.max(value_col).alias("_bmax"))
     buckets = _exclusive_running_max(buckets, "_g", "_b", "_bmax", "_in_group")
     groups = buckets.groupBy("_g").agg(F.max("_bmax").alias("_gmax"))
+    total = groups.agg(F.max("_gmax").alias("total"))
     groups = groups.withColumn(
         "_before_group", F.max("_gmax").over(Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)))
     prior = buckets.join(groups.select("_g", "_before_group"), "_g").select(
         "_b", F.greatest("_in_group", "_before_group").alias("_before_bucket"))
-    return (staged.join(prior, "_b", "left")
+    within = _exclusive_running_max(staged, "_b", order_col, value_col, "_in_bucket")
+    rows = (within.join(prior, "_b", "left")
             .withColumn(out_col, F.greatest("_in_bucket", "_before_bucket"))
             .drop("_b", "_g", "_in_bucket", "_before_bucket"))
+    return rows, total
 
 
-def watermark_before(df: DataFrame, order_col: str = "msg_id", time_col: str = "event_time",
-                     lateness_s: int = DEFAULT_LATENESS_S,
-                     bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Adds ``watermark`` (TIMESTAMP): max event time of rows strictly before, minus lateness.
+def exclusive_prefix_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                         bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Adds ``out_col``: the max of ``value_col`` over rows with a smaller ``order_col``.
 
-    Null for the first row and while no earlier row has an event time.
+    ``order_col`` must be a unique integer key.  Null when no earlier row has a value.
     """
+    return exclusive_prefix_max_with_total(df, order_col, value_col, out_col, bucket_width)[0]
+
+
+def watermark_before_with_final(df: DataFrame, order_col: str = "msg_id", time_col: str = "event_time",
+                                lateness_s: int = DEFAULT_LATENESS_S,
+                                bucket_width: int = BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
+    """(rows with ``watermark``, one-row frame ``final_watermark``).
+
+    ``watermark`` (TIMESTAMP) is the max event time of rows strictly before, minus the
+    lateness: null for the first row and while no earlier row has an event time.
+    ``final_watermark`` is the greatest event time of all rows minus the lateness.
+    """
+    delay = F.lit(lateness_s * 1_000_000)
     staged = df.withColumn("_t", F.unix_micros(F.col(time_col)))
-    scanned = exclusive_prefix_max(staged, order_col, "_t", "_prior", bucket_width)
-    return scanned.withColumn(
-        "watermark", F.timestamp_micros(F.col("_prior") - F.lit(lateness_s * 1_000_000))
-    ).drop("_t", "_prior")
+    scanned, total = exclusive_prefix_max_with_total(staged, order_col, "_t", "_prior", bucket_width)
+    rows = scanned.withColumn("watermark", F.timestamp_micros(F.col("_prior") - delay)).drop("_t", "_prior")
+    return rows, total.select(F.timestamp_micros(F.col("total") - delay).alias("final_watermark"))
 
 
-def final_watermark(df: DataFrame, time_col: str = "event_time",
-                    lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:
-    """One-row frame: greatest event time minus lateness."""
-    return df.agg((F.max(time_col) - F.expr(f"INTERVAL {lateness_s} SECONDS")).alias("final_watermark"))
+def watermark_before(df: DataFrame, order_col: str = "msg_id", time_col: str = "event_time",
+                     lateness_s: int = DEFAULT_LATENESS_S,
+                     bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Adds ``watermark``; see :func:`watermark_before_with_final`."""
+    return watermark_before_with_final(df, order_col, time_col, lateness_s, bucket_width)[0]
