@@ -91,3 +91,14 @@ def test_distance_laws(spark):
     from zoneflow.functions.geo import haversine_m
     rows = df.select(haversine_m("a", "b", "c", "d").alias("x"), haversine_m("c", "d", "a", "b").alias("y")).collect()
     assert abs(rows[0].x - rows[0].y) < 1e-9 and rows[0].x > 0 and rows[1].x == 0
+
+
+def test_shuffled_distance_join_equals_broadcast(spark, odd):
+    from zoneflow.sources.tables import read_table
+    obs = read_table(spark, odd, "observations").select("seq", "latitude", "longitude")
+    lm = read_table(spark, odd, "landmarks")
+    shuffled = Z.match_landmarks(obs, lm, 400, max_broadcast_cells=0)
+    plan = shuffled._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" not in plan
+    broadcast = Z.match_landmarks(obs, lm, 400)
+    assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0

@@ -73,8 +73,7 @@ def landmark_report(latest: DataFrame, landmarks: DataFrame,
     shuffle on the name.
     """
     places = landmarks.select("location", "latitude", "longitude")
-    if places.count() <= broadcast_max:
-        places = F.broadcast(places)
+    places = F.broadcast(places) if places.count() <= broadcast_max else places.hint("merge")
     return with_summary(latest).join(places, "location", "inner").select(
         "processor", "location", "latitude", "longitude", "window_start", "window_end",
         "vehicle_count", "summary")

@@ -105,9 +105,10 @@ def _point_cells(df: DataFrame, radius_m: float, lat_col: str, lon_col: str) ->
     return df.withColumn("cy", cy.cast("long")).withColumn("cx", cx.cast("long"))
 
 
-def broadcast_if_small(small: DataFrame, rows: int, max_rows: int) -> DataFrame:
-    """``small`` marked for broadcast if its known row count is at most ``max_rows``."""
-    return F.broadcast(small) if rows <= max_rows else small
+def broadcast_if_small(side: DataFrame, rows: int, max_rows: int) -> DataFrame:
+    """``side`` marked for broadcast if its counted rows are at most ``max_rows``; otherwise
+    marked for a sort-merge join, so a size estimate alone never broadcasts it."""
+    return F.broadcast(side) if rows <= max_rows else side.hint("merge")
 
 
 def match_landmarks(observations: DataFrame, landmarks: DataFrame,
