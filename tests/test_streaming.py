@@ -31,9 +31,11 @@ def test_landmark_stream_matches_reference(spark, request, which, job, sql):
     assert_same(job(spark, folder).toPandas(), duck(folder, sql), WKEY)
 
 
-def test_landmark_stream_approx(spark, sf001):
-    got = ls.landmark_stream_approx(spark, sf001).toPandas()
-    want = duck(sf001, ls.CLOSED_TEXT_WINDOWS_SQL)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_landmark_stream_approx(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = ls.landmark_stream_approx(spark, folder).toPandas()
+    want = duck(folder, ls.CLOSED_TEXT_WINDOWS_SQL)
     cols = [c for c in want.columns if c != "vehicle_count"]
     assert_same(got[cols], want[cols], WKEY)
     both = want.merge(got, on=WKEY, suffixes=("_x", "_a"))

@@ -34,9 +34,11 @@ def test_result_styles(spark, sf001, job, sql):
 
 
 @pytest.mark.parametrize("job", [analytics.landmark_analytics_approx, analytics.zone_vehicle_counts_approx])
-def test_approximate_counts_within_bounds(spark, sf001, job):
-    exact = duck(sf001, analytics.ZONE_VEHICLE_COUNTS_SQL)
-    approx = job(spark, sf001).toPandas()[KEY + ["vehicle_count"]]
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approximate_counts_within_bounds(spark, request, which, job):
+    folder = request.getfixturevalue(which)
+    exact = duck(folder, analytics.ZONE_VEHICLE_COUNTS_SQL)
+    approx = job(spark, folder).toPandas()[KEY + ["vehicle_count"]]
     both = exact.merge(approx, on=KEY, suffixes=("_exact", "_approx"))
     assert len(both) == len(exact) == len(approx)
     err = (both.vehicle_count_approx - both.vehicle_count_exact).abs()
