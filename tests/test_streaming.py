@@ -49,7 +49,8 @@ def test_landmark_stream_approx(spark, request, which):
     (traces.stream_join_traces, TRACE_OBSERVATIONS_SQL, ["run_id", "timestamp", "vehicle_id"]),
     (latest.latest_results_dashboard, latest.LANDMARK_DASHBOARD_SQL, ["processor", "location"]),
     (latest.latest_results, LATEST_WINDOW_RESULTS_SQL, ["processor", "location"]),
-], ids=["land_feed", "match_feed", "trace_join", "dashboard", "latest"])
+    (traces.stream_traces_to_landmark_results, traces.CLOSED_TRACE_WINDOWS_SQL, WKEY),
+], ids=["land_feed", "match_feed", "trace_join", "dashboard", "latest", "trace_windows"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_stream_jobs_match_reference(spark, request, which, job, sql, key):
     folder = request.getfixturevalue(which)

@@ -21,25 +21,31 @@ def zone_statistics(observations: DataFrame, landmarks: DataFrame,
                     radius_m: float = DEFAULT_RADIUS_M, window_s: int = DEFAULT_WINDOW_S,
                     slide_s: int | None = None, metrics=METRICS, count: str | None = "exact",
                     lateness_s: int | None = None, rsd: float = DEFAULT_RSD,
-                    vehicle_cols=("vehicle_id",)) -> DataFrame:
+                    vehicle_cols=("vehicle_id",), event_time_col: str | None = None) -> DataFrame:
     """window_start, window_end, location, [vehicle_count], avg_<m> for each metric.
 
     Rows with null timestamp, latitude or longitude are ignored; repeated rows count each
     time; a null metric is skipped in its own mean.  One row per window and landmark with
     at least one matched row.  With ``lateness_s`` the frame gets a watermark before the
     landmark match, so rows far from every landmark also advance it, and each window is
-    emitted once when the watermark passes its end (append mode).
+    emitted once when the watermark passes its end (append mode).  A stream that already
+    carries a watermark (such as a stream join's output) names its watermarked column in
+    ``event_time_col`` instead of giving a lateness.
     """
     windows.check_window(window_s, slide_s)
     needed = ["timestamp", "latitude", "longitude", *vehicle_cols, *metrics]
-    obs = observations.select(*dict.fromkeys(needed)).withColumn("event_time", event_time(F.col("timestamp")))
-    if lateness_s is not None:
+    if event_time_col is not None:
+        obs = (observations.select(*dict.fromkeys(needed), F.col(event_time_col).alias("event_time"))
+               .where(F.col("event_time").isNotNull()))
+    elif lateness_s is not None:
+        obs = observations.select(*dict.fromkeys(needed)).withColumn("event_time", event_time(F.col("timestamp")))
         obs = windows.with_lateness(obs, "event_time", int(lateness_s))
         # Filters that do not name the event time are pushed below the watermark; making
         # the match inputs depend on it keeps every decoded row in the watermark.
         obs = obs.withColumn("latitude", F.when(F.col("event_time").isNotNull(), F.col("latitude")))
     else:
-        obs = obs.where(F.col("event_time").isNotNull())
+        obs = (observations.select(*dict.fromkeys(needed)).withColumn("event_time", event_time(F.col("timestamp")))
+               .where(F.col("event_time").isNotNull()))
     matched = zones.match_landmarks(obs, landmarks, radius_m)
     framed = windows.with_window(matched, "event_time", window_s, slide_s)
     keys = ["window", "location"]

@@ -14,13 +14,14 @@ from zoneflow.functions.timefns import event_time
 from zoneflow.operators import ingest
 from zoneflow.schemas import DEFAULT_LATENESS_S, EMISSION_ATTRIBUTES, POSITION_ATTRIBUTES
 from zoneflow.session import run_dir, use_utc
-from zoneflow.sources.tables import stream_table
+from zoneflow.sources.tables import read_table, stream_table
 from zoneflow.streaming.runner import run_available
 
 
 def join_trace_streams(position_steps: DataFrame, emission_steps: DataFrame,
                        lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:
-    """Raw paired entries (as the batch join) from two streams of step rows."""
+    """Raw paired entries (as the batch join) from two streams of step rows, with
+    ``event_time``, the watermarked step time, for later windowing."""
     delay = f"{int(lateness_s)} seconds"
     pos = (ingest.dedupe_step_entries(position_steps, POSITION_ATTRIBUTES)
            .withColumn("p_time", event_time(F.col("time"))).withWatermark("p_time", delay))
@@ -32,7 +33,7 @@ def join_trace_streams(position_steps: DataFrame, emission_steps: DataFrame,
             & (F.col("e_time") >= F.col("p_time")) & (F.col("e_time") <= F.col("p_time")))
     joined = pos.join(em, cond, "inner")
     return joined.select(
-        "run_id", "time", F.col("id").alias("vehicle_id"),
+        "run_id", "time", F.col("p_time").alias("event_time"), F.col("id").alias("vehicle_id"),
         *[a for a in POSITION_ATTRIBUTES if a != "id"],
         *[a for a in EMISSION_ATTRIBUTES if a != "id"])
 
@@ -46,3 +47,42 @@ def stream_join_traces(spark: SparkSession, folder: str) -> DataFrame:
     typed = ingest.to_observations(joined)
     run_available(typed.writeStream.format("parquet").option("path", f"{base}/table"), f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
+
+
+def traces_to_landmark_stream(position_steps: DataFrame, emission_steps: DataFrame, landmarks: DataFrame,
+                              lateness_s: int = DEFAULT_LATENESS_S, **stats) -> DataFrame:
+    """Landmark window statistics straight from the two trace streams: the watermarked
+    trace join feeds the windowed aggregate, and a window is emitted once both traces'
+    watermarks pass its end.  A vehicle is (run_id, vehicle_id)."""
+    from zoneflow.plans.analytics import zone_statistics
+    joined = join_trace_streams(position_steps, emission_steps, lateness_s)
+    obs = ingest.to_observations(joined, keep=("run_id", "event_time"))
+    return zone_statistics(obs, landmarks, event_time_col="event_time",
+                           vehicle_cols=("run_id", "vehicle_id"), **stats)
+
+
+def stream_traces_to_landmark_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Both traces streamed into 60 s landmark windows within 200 m, written as a table."""
+    use_utc(spark)
+    base = run_dir(spark, "trace-stream-windows")
+    stats = traces_to_landmark_stream(stream_table(spark, folder, "position_steps"),
+                                      stream_table(spark, folder, "emission_steps"),
+                                      read_table(spark, folder, "landmarks"))
+    run_available(stats.writeStream.format("parquet").option("path", f"{base}/table"), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/table")
+
+
+# Reference SQL (DuckDB): the batch window statistics over the paired traces, restricted to
+# windows ending at or before the lower of the two traces' watermarks (greatest step time
+# with an entry, minus 10 s).
+def _closed_trace_windows_sql() -> str:
+    from zoneflow.plans.analytics import TRACE_WINDOW_STATS_SQL
+    has_entry = "len(list_filter(vehicles, lambda v: v.id IS NOT NULL)) > 0"
+    return f"""
+SELECT * FROM ({TRACE_WINDOW_STATS_SQL})
+WHERE epoch(window_end) <= least((SELECT max(time) FROM position_steps WHERE {has_entry}),
+                                 (SELECT max(time) FROM emission_steps WHERE {has_entry})) - 10
+"""
+
+
+CLOSED_TRACE_WINDOWS_SQL = _closed_trace_windows_sql()
