@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.operators import decode, results
+from zoneflow.schemas import METRIC_LABELS, METRICS
 from zoneflow.session import use_utc
 from zoneflow.sources.tables import read_table
 
@@ -70,8 +71,6 @@ def _avg(m: str) -> str:
             f"THEN CAST(json_extract_string(doc, {path}) AS DOUBLE) END AS avg_{m}")
 
 
-_METRICS = ("speed", "co2", "co", "hc", "nox", "pmx", "noise")
-
 DECODED_RESULTS_SQL = f"""
 SELECT msg_id,
   CASE WHEN json_type(doc, '$.processor') = 'VARCHAR' THEN json_extract_string(doc, '$.processor') END AS processor,
@@ -79,7 +78,7 @@ SELECT msg_id,
   CASE WHEN json_type(doc, '$.location') = 'VARCHAR' THEN json_extract_string(doc, '$.location') END AS location,
   CASE WHEN json_type(doc, '$.vehicle_count') IN ('BIGINT', 'UBIGINT')
        THEN CAST(json_extract_string(doc, '$.vehicle_count') AS BIGINT) END AS vehicle_count,
-  {", ".join(_avg(m) for m in _METRICS)}
+  {", ".join(_avg(m) for m in METRICS)}
 FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS doc FROM result_messages)
 WHERE coalesce(json_type(doc) = 'OBJECT', false)
 """
@@ -88,7 +87,7 @@ MERGED_RESULT_FEEDS_SQL = DECODED_RESULTS_SQL.replace(
     "SELECT msg_id,", "SELECT msg_id, topic_partition,", 1)
 
 _LATEST_COLS = ("processor, location, msg_id, window_start, window_end, vehicle_count, "
-                + ", ".join(f"avg_{m}" for m in _METRICS))
+                + ", ".join(f"avg_{m}" for m in METRICS))
 
 LATEST_WINDOW_RESULTS_SQL = f"""
 SELECT {_LATEST_COLS} FROM (
@@ -104,8 +103,7 @@ SELECT {_LATEST_COLS} FROM (
 WHERE rn = 1
 """
 
-_LABELS = (("speed", "Avg speed"), ("co2", "CO2"), ("co", "CO"), ("hc", "HC"), ("nox", "NOx"),
-           ("pmx", "PMx"), ("noise", "Noise"))
+_LABELS = tuple(METRIC_LABELS.items())
 RESULT_SUMMARY_SQL_EXPR = ("upper(processor) || ' ' || location || ' vehicles=' || coalesce(CAST(vehicle_count AS VARCHAR), 'None') || "
             + " || ".join(f"coalesce(' | {label}: ' || printf('%.2f', avg_{m}), '')" for m, label in _LABELS))
 
