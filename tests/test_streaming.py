@@ -16,6 +16,7 @@ from zoneflow.session import run_dir
 from zoneflow.streaming import feeds as sfeeds
 from zoneflow.streaming import landmark_stream as ls
 from zoneflow.streaming import latest, traces
+from zoneflow.streaming.runner import rows_dropped_by_watermark
 
 WKEY = ["window_start", "window_end", "location"]
 
@@ -85,24 +86,26 @@ def _deliver(spark, landing, step, rows):
 def _run_steps(spark, steps, slide_s=None):
     base = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"scenario-{uuid.uuid4().hex[:8]}")
     landmarks = default_landmarks(spark)
-    emitted = []
+    emitted, dropped = [], []
     for i, rows in enumerate(steps):
         _deliver(spark, f"{base}/landing", i, rows)
         stream = spark.readStream.schema("value string").parquet(f"{base}/landing/*")
-        ls.start_landmark_stream(stream, landmarks, f"{base}/out", f"{base}/ck", style=None, slide_s=slide_s)
+        q = ls.start_landmark_stream(stream, landmarks, f"{base}/out", f"{base}/ck", style=None, slide_s=slide_s)
+        dropped.append(rows_dropped_by_watermark(q))
         out = spark.read.parquet(f"{base}/out") if os.path.exists(f"{base}/out/_spark_metadata") else None
         got = set()
         if out is not None:
             got = {(int(r.window_start.timestamp()), r.location, r.vehicle_count) for r in out.collect()}
         emitted.append(got)
-    return emitted
+    return emitted, dropped
 
 
 def test_tumbling_lateness_scenario(spark):
     steps = [[(1, "TS", "a"), (2, "TS", "a"), (3, "BP", "b")], [(69, "TS", "c")], [(5, "TS", "d")],
              [(70, "TS", "e")], [(6, "TS", "f")], [(200, "far", "g")]]
-    seen = _run_steps(spark, steps)
+    seen, dropped = _run_steps(spark, steps)
     ts, bp = "Times Square", "Bryant Park"
+    assert dropped[2] == 0 and dropped[4] > 0
     assert seen[0] == seen[1] == seen[2] == set()
     assert seen[3] == {(0, ts, 2), (0, bp, 1)}
     assert seen[4] == seen[3]
@@ -111,7 +114,7 @@ def test_tumbling_lateness_scenario(spark):
 
 def test_sliding_lateness_scenario(spark):
     steps = [[(35, "TS", "a")], [(70, "far", "b")], [(40, "TS", "c")], [(200, "far", "d")]]
-    seen = _run_steps(spark, steps, slide_s=30)
+    seen, dropped = _run_steps(spark, steps, slide_s=30)
     ts = "Times Square"
     assert seen[0] == set()
     assert seen[1] == {(0, ts, 1)}

@@ -19,3 +19,9 @@ def run_available(writer: DataStreamWriter, checkpoint: str, output_mode: str =
     if error is not None:
         raise error
     return query
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Input rows the query's stateful operators dropped as too late, over its run."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))
