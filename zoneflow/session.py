@@ -55,22 +55,24 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    In local mode, where the setting may be unset, a fresh local folder is created and
-    registered as the checkpoint folder.  On a cluster the setting must be present.
+    In local mode, where the setting may be unset, one local folder per application is
+    created and registered as the checkpoint folder.  On a cluster the setting must be present.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        context = spark.sparkContext
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="zoneflow-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        base = _LOCAL_DIRS.setdefault(context.applicationId, tempfile.mkdtemp(prefix="zoneflow-"))
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
