@@ -27,7 +27,7 @@ def test_landmark_popups_group_processors(spark, sf001):
     from zoneflow.sources.tables import read_table
     latest = serving.latest_results_by_arrival(spark, sf001)
     report = results.landmark_report(latest, read_table(spark, sf001, "landmarks"))
-    popups = results.landmark_popups(latest, read_table(spark, sf001, "landmarks")).collect()
+    popups = serving.landmark_popups(spark, sf001).collect()
     assert sum(len(p.results) for p in popups) == report.count()
     assert len({p.location for p in popups}) == len(popups)
     assert all([e.processor for e in p.results] == sorted(e.processor for e in p.results) for p in popups)

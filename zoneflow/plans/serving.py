@@ -120,3 +120,10 @@ JOIN (SELECT * FROM last WHERE processor = 'flink') f
   ON s.window_start IS NOT DISTINCT FROM f.window_start AND s.window_end IS NOT DISTINCT FROM f.window_end
  AND s.location IS NOT DISTINCT FROM f.location
 """
+
+
+def landmark_popups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per known landmark: coordinates and one entry per processor with its last-arrived
+    result (bounds, vehicle count, summary line), sorted by processor."""
+    latest = results.latest_results(_decoded(spark, folder), by="arrival")
+    return results.landmark_popups(latest, read_table(spark, folder, "landmarks"))
