@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.numbers import decimal_or_null
+from zoneflow.operators.prefix import exclusive_prefix
 from zoneflow.schemas import EMISSION_ATTRIBUTES, POSITION_ATTRIBUTES
 
 
@@ -87,22 +88,21 @@ def first_observations(candidates: DataFrame, n: int, order=("step_id", "pos"),
     """The first ``n`` rows in file order (position step, then first index in the step).
 
     Small limits plan as a distributed top-n.  Larger ones never gather n rows in one
-    task: the rows are range-partitioned and sorted by the order, each partition's row
-    count gives its global offset (one row per partition), and a row is kept when its
-    offset plus its rank inside the partition is at most n.  The order must be unique.
+    task: rows are counted per step, an exclusive prefix sum over the step key says how
+    many rows come before each step, and a step is kept when that is under n, with as many
+    of its rows (by index) as still fit.  ``order`` is (unique integer step key, index).
     """
     if isinstance(n, bool) or not isinstance(n, int) or n < 0:
         raise ValueError(f"record limit must be a whole number >= 0, not {n!r}")
     if n <= top_n_max:
         return candidates.orderBy(*order).limit(n)
-    ranged = candidates.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_part", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                            F.lit(0)).alias("_offset"))
-    ranked = ranged.join(offsets, "_part").withColumn(
-        "_rank", F.col("_offset") + F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    return ranked.where(F.col("_rank") <= n).drop("_part", "_offset", "_rank")
+    step, within = order[0], list(order[1:])
+    per_step = candidates.groupBy(step).agg(F.count("*").alias("_n"))
+    per_step = exclusive_prefix(per_step, step, "_n", "_before", how="sum")
+    kept = per_step.where(F.col("_before") < n).select(step, (F.lit(n) - F.col("_before")).alias("_allowed"))
+    ranked = candidates.join(kept, step).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(step).orderBy(*within)))
+    return ranked.where(F.col("_r") <= F.col("_allowed")).select(*candidates.columns)
 
 
 def _step_ids(steps: DataFrame, prefix: str) -> DataFrame:

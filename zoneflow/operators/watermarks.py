@@ -1,64 +1,18 @@
 """What a watermarked stream does when every message is its own micro-batch.
 
 Before message i the watermark is the greatest event time of the messages ordered before
-it, minus the lateness.  That is an exclusive running maximum over the arrival order,
-computed here as a distributed prefix scan in two levels: a running maximum inside
-fixed-width buckets of the order key, the same scan over bucket maxima inside groups of
-buckets, and a final scan over group maxima.  Every window partition holds at most
-``bucket_width`` rows, except the last, which holds one row per ``bucket_width ** 2`` keys.
+it, minus the lateness: an exclusive running maximum over the arrival order, computed as
+a distributed prefix scan (:mod:`zoneflow.operators.prefix`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.operators.prefix import BUCKET_WIDTH, exclusive_prefix_with_total
 from zoneflow.schemas import DEFAULT_LATENESS_S
 
-# Width, in order-key values, of one bucket of the prefix scan.
-BUCKET_WIDTH = 1 << 16
-
-
-def _exclusive_running_max(df: DataFrame, part: str, order: str, value: str, out: str) -> DataFrame:
-    w = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn(out, F.max(value).over(w))
-
-
-def exclusive_prefix_max_with_total(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                                    bucket_width: int = BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
-    """(rows with ``out_col``, one-row frame ``total`` = the max over all rows).
-
-    The total is taken from the per-group maxima of the scan, so a query using both shares
-    their shuffle instead of reading the input again.
-    """
-    width = F.lit(bucket_width)
-    staged = (df.withColumn("_b", F.floor(F.col(order_col) / width))
-              .withColumn("_g", F.floor(F.col("_b") / width)))
-    # Bucket maxima straight from the input: a partial aggregate of two columns, so this
-    # branch shuffles one row per bucket and task, never the rows themselves.
-    buckets = staged.groupBy("_g", "_b").agg(F.max(value_col).alias("_bmax"))
-    buckets = _exclusive_running_max(buckets, "_g", "_b", "_bmax", "_in_group")
-    groups = buckets.groupBy("_g").agg(F.max("_bmax").alias("_gmax"))
-    total = groups.agg(F.max("_gmax").alias("total"))
-    groups = groups.withColumn(
-        "_before_group", F.max("_gmax").over(Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)))
-    prior = buckets.join(groups.select("_g", "_before_group"), "_g").select(
-        "_b", F.greatest("_in_group", "_before_group").alias("_before_bucket"))
-    within = _exclusive_running_max(staged, "_b", order_col, value_col, "_in_bucket")
-    rows = (within.join(prior, "_b", "left")
-            .withColumn(out_col, F.greatest("_in_bucket", "_before_bucket"))
-            .drop("_b", "_g", "_in_bucket", "_before_bucket"))
-    return rows, total
-
-
-def exclusive_prefix_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                         bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Adds ``out_col``: the max of ``value_col`` over rows with a smaller ``order_col``.
-
-    ``order_col`` must be a unique integer key.  Null when no earlier row has a value.
-    """
-    return exclusive_prefix_max_with_total(df, order_col, value_col, out_col, bucket_width)[0]
-
 
 def watermark_before_with_final(df: DataFrame, order_col: str = "msg_id", time_col: str = "event_time",
                                 lateness_s: int = DEFAULT_LATENESS_S,
@@ -71,7 +25,7 @@ def watermark_before_with_final(df: DataFrame, order_col: str = "msg_id", time_c
     """
     delay = F.lit(lateness_s * 1_000_000)
     staged = df.withColumn("_t", F.unix_micros(F.col(time_col)))
-    scanned, total = exclusive_prefix_max_with_total(staged, order_col, "_t", "_prior", bucket_width)
+    scanned, total = exclusive_prefix_with_total(staged, order_col, "_t", "_prior", bucket_width, "max")
     rows = scanned.withColumn("watermark", F.timestamp_micros(F.col("_prior") - delay)).drop("_t", "_prior")
     return rows, total.select(F.timestamp_micros(F.col("total") - delay).alias("final_watermark"))
 
