@@ -36,9 +36,18 @@ def _step_schema(attributes: tuple[str, ...]) -> T.StructType:
     ])
 
 
+def _records(spark: SparkSession, path: str, close: str, stream: bool, partitions: str) -> DataFrame:
+    """Text records of trace files ending at ``close``; a stream names its partition columns."""
+    if not stream:
+        return spark.read.option("lineSep", close).text(path)
+    schema = "value string" + (f", {partitions}" if partitions else "")
+    return spark.readStream.schema(schema).option("lineSep", close).text(path)
+
+
 def read_trace_xml(spark: SparkSession, path: str,
                    attributes: tuple[str, ...] = POSITION_ATTRIBUTES,
-                   row_tag: str = "timestep", entry_tag: str = "vehicle") -> DataFrame:
+                   row_tag: str = "timestep", entry_tag: str = "vehicle",
+                   stream: bool = False, partitions: str = "") -> DataFrame:
     """Read trace XML files of any size, one row per ``vehicle`` element.
 
     The files are read as text records ending at ``</timestep>``, so a large file splits
@@ -46,12 +55,13 @@ def read_trace_xml(spark: SparkSession, path: str,
     Each record holds exactly one step that has children, possibly preceded by
     self-closing empty steps; the text from its last ``<timestep`` is parsed with a
     declared schema, attributes as text with their spaces kept.  Partition folders in
-    ``path`` (such as ``run_id=7``) become columns.
+    ``path`` (such as ``run_id=7``) become columns; a stream (``stream=True``) reads new
+    files as they land and names those columns in ``partitions``, such as ``"run_id int"``.
 
     Columns: partition columns, time, pos, then ``attributes``.
     """
     close = f"</{row_tag}>"
-    records = spark.read.option("lineSep", close).text(path)
+    records = _records(spark, path, close, stream, partitions)
     partition_cols = [c for c in records.columns if c != "value"]
     start = F.expr(f"length(value) - locate(reverse('<{row_tag}'), reverse(value)) - {len(row_tag)} + 1")
     step_text = F.when(
@@ -73,7 +83,8 @@ def read_trace_xml(spark: SparkSession, path: str,
     )
 
 
-def read_trace_step_times(spark: SparkSession, path: str, row_tag: str = "timestep") -> DataFrame:
+def read_trace_step_times(spark: SparkSession, path: str, row_tag: str = "timestep",
+                          stream: bool = False, partitions: str = "") -> DataFrame:
     """One row per ``timestep`` element of trace XML files: partition columns, ``time`` and
     ``self_closing`` (an empty ``<timestep .../>``).  Empty steps are included, so the step
     lists of two traces can be compared with ``operators.ingest.timestep_mismatches``.
@@ -82,7 +93,7 @@ def read_trace_step_times(spark: SparkSession, path: str, row_tag: str = "timest
     it holds any number of self-closing steps and at most one open step, its last.
     """
     close = f"</{row_tag}>"
-    records = spark.read.option("lineSep", close).text(path)
+    records = _records(spark, path, close, stream, partitions)
     partition_cols = [c for c in records.columns if c != "value"]
     tags = F.regexp_extract_all(F.col("value"), F.lit(rf"(<{row_tag}(?=[\s/>])[^>]*>)"), 1)
     steps = records.select(*partition_cols, F.posexplode(tags).alias("i", "tag"), F.size(tags).alias("n"))
