@@ -25,9 +25,9 @@ SESSION_SETTINGS = {
 def cluster_settings(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
     """Sizing for a cluster run: about three shuffle partitions per core (and at least one
     per 256 MB of input, so a partition fits in executor memory), 256 MB scan splits, and
-    skew splitting for partitions five times the median.  The shuffle partition count also
-    fixes the state partitions of a new streaming checkpoint, so choose it before the first
-    run.
+    skew splitting for partitions five times the median, and RocksDB state memory bounded
+    per executor.  The shuffle partition count also fixes the state partitions of a new
+    streaming checkpoint, so choose it before the first run.
     """
     parts = 3 * total_cores
     if input_bytes:
@@ -37,6 +37,7 @@ def cluster_settings(total_cores: int, input_bytes: int | None = None) -> dict[s
         "spark.sql.files.maxPartitionBytes": str(256 << 20),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     }
 
 
