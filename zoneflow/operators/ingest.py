@@ -18,23 +18,30 @@ def dedupe_step_entries(steps: DataFrame, attributes: tuple[str, ...],
                         keep=("step_id", "run_id", "time")) -> DataFrame:
     """One row per (step, id): pos is the id's first index, attributes its last entry's.
 
-    Entries with a null id are dropped; ids compare exactly; text is unchanged.  The list
-    is sorted by (id, index) inside the row, and runs of equal ids are reduced to their
-    first index and last entry.
+    Entries with a null id are dropped; ids compare exactly; text is unchanged.  A step
+    without a repeated id just pairs each entry with its index (generated code, no
+    lambdas).  A step with repeats sorts its entries by (id, index) inside the row and
+    reduces each run of equal ids to its first index and last entry.
     """
-    others = [a for a in attributes if a != "id"]
-    entries = F.filter(
-        F.transform("vehicles", lambda v, i: F.struct(
-            v["id"].alias("id"), i.alias("pos"), *[v[a].alias(a) for a in others])),
+    n = F.size("vehicles")
+    ids = F.array_compact(F.col("vehicles.id"))
+    no_repeats = F.size(F.array_distinct(ids)) == F.size(ids)
+    indexed = F.arrays_zip(F.sequence(F.lit(0), n - 1).alias("pos"), F.col("vehicles").alias("v"))
+    keyed = F.filter(
+        F.transform("vehicles", lambda v, i: F.struct(v["id"].alias("id"), i.alias("pos"), v.alias("v"))),
         lambda e: e["id"].isNotNull())
-    sorted_entries = steps.select(*keep, F.array_sort(entries).alias("_e"))
+    staged = steps.where(n > 0).select(*keep, "vehicles", no_repeats.alias("_plain"))
+    staged = staged.withColumn("_e", F.when(~F.col("_plain"), F.array_sort(keyed)))
     e = F.col("_e")
     lasts = F.filter(e, lambda x, i: (i == F.size(e) - 1) | (F.element_at(e, i + 2)["id"] != x["id"]))
     firsts = F.filter(e, lambda x, i: (i == 0) | (F.element_at(e, i)["id"] != x["id"]))
-    pairs = sorted_entries.select(*keep, F.explode(F.arrays_zip(firsts.alias("f"), lasts.alias("l"))).alias("p"))
-    return pairs.select(
-        *keep, F.col("p.l.id").alias("id"), F.col("p.f.pos").cast("int").alias("pos"),
-        *[F.col(f"p.l.{a}").alias(a) for a in others])
+    reduced = F.arrays_zip(F.transform(firsts, lambda x: x["pos"]).alias("pos"),
+                           F.transform(lasts, lambda x: x["v"]).alias("v"))
+    entries = staged.select(*keep, F.explode(F.when(F.col("_plain"), indexed).otherwise(reduced)).alias("p"))
+    others = [a for a in attributes if a != "id"]
+    return entries.where(F.col("p.v.id").isNotNull()).select(
+        *keep, F.col("p.v.id").alias("id"), F.col("p.pos").cast("int").alias("pos"),
+        *[F.col(f"p.v.{a}").alias(a) for a in others])
 
 
 def join_trace_entries(position_steps: DataFrame, emission_steps: DataFrame) -> DataFrame:
