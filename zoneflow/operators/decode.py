@@ -32,8 +32,8 @@ def _text_schema(fields) -> T.StructType:
 def _parse(value: Column, fields) -> tuple[Column, Column]:
     """(parsed struct, is-a-JSON-object flag) for a text column."""
     parsed = F.from_json(value, _text_schema(fields), _PARSE_OPTIONS)
-    is_object = (parsed.isNotNull() & parsed[_CORRUPT].isNull()
-                 & F.coalesce(value.rlike(r"^\s*\{"), F.lit(False)))
+    starts_object = F.ltrim(value, F.lit(" \t\n\r")).startswith("{")
+    is_object = parsed.isNotNull() & parsed[_CORRUPT].isNull() & F.coalesce(starts_object, F.lit(False))
     return parsed, is_object
 
 
