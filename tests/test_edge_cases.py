@@ -155,3 +155,15 @@ def test_lateness_parameter(spark):
     assert windows.with_lateness(df, "et", 10).columns == ["t", "et"]
     with pytest.raises(ValueError):
         windows.with_lateness(df, "et", -1)
+
+
+def test_latest_by_another_arrival_order(spark):
+    # Made-up results: arrival order given by an offset column instead of the message id.
+    rows = [(1, 20, "spark", dt.datetime(1970, 1, 1, 0, 1, tzinfo=UTC), "A", 5),
+            (2, 10, "spark", dt.datetime(1970, 1, 1, 0, 2, tzinfo=UTC), "A", 3)]
+    df = spark.createDataFrame(rows, "msg_id long, msg_offset long, processor string, window_end timestamp, "
+                                     "location string, vehicle_count long").withColumn("window_start", F.col("window_end"))
+    for m in ("speed", "co2", "co", "hc", "nox", "pmx", "noise"):
+        df = df.withColumn(f"avg_{m}", F.lit(None).cast("double"))
+    assert results.latest_results(df, by="arrival", arrival_col="msg_offset").first().vehicle_count == 5
+    assert results.latest_results(df, by="arrival").first().vehicle_count == 3

@@ -36,17 +36,20 @@ def merge_results(feeds: list[DataFrame]) -> DataFrame:
 RESULT_FIELDS = ("msg_id", "window_start", "window_end", "vehicle_count") + tuple(f"avg_{m}" for m in METRICS)
 
 
-def latest_results(decoded: DataFrame, by: str = "window", keys=("processor", "location")) -> DataFrame:
+def latest_results(decoded: DataFrame, by: str = "window", keys=("processor", "location"),
+                   arrival_col: str = "msg_id") -> DataFrame:
     """One row per key: the latest window's result (``by='window'``; ties to the later
-    message) or the last-arrived message (``by='arrival'``).  The chosen row replaces all
-    older ones.  A single ``max_by`` aggregate, partial per task, then final per key.
+    arrival) or the last-arrived message (``by='arrival'``).  Arrival order is
+    ``arrival_col``, such as a message id, an offset or a broker time.  The chosen row
+    replaces all older ones.  A single ``max_by`` aggregate, partial per task, then final
+    per key.
     """
     if by == "window":
         rows = decoded.where(F.col("window_end").isNotNull())
-        order = F.struct("window_end", "msg_id")
+        order = F.struct("window_end", arrival_col)
     elif by == "arrival":
         rows = decoded
-        order = F.col("msg_id")
+        order = F.col(arrival_col)
     else:
         raise ValueError(f"by must be 'window' or 'arrival', not {by!r}")
     rows = rows.where(F.col("processor").isNotNull() & F.col("location").isNotNull())
