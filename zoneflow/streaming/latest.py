@@ -15,16 +15,18 @@ from zoneflow.streaming.runner import run_available
 _FIELDS = results.RESULT_FIELDS
 
 
-def maintain_latest(messages: DataFrame, table: str, checkpoint: str, by: str = "arrival"):
+def maintain_latest(messages: DataFrame, table: str, checkpoint: str, by: str = "arrival",
+                    arrival_col: str = "msg_id"):
     """Keep the latest result per (processor, location) in ``table`` as messages arrive.
 
     The stream's state holds one row per key (update mode); every micro-batch writes the
     keys it changed to its own ``batch_id`` folder, so the current row of a key is the one
     in its newest folder (see :func:`read_latest`).  A retried batch overwrites itself.
     """
-    decoded = decode.decode_results(messages).where(
+    keep = tuple(dict.fromkeys(("msg_id", arrival_col)))
+    decoded = decode.decode_results(messages, keep=keep).where(
         F.col("processor").isNotNull() & F.col("location").isNotNull())
-    order = F.col("msg_id") if by == "arrival" else F.struct("window_end", "msg_id")
+    order = F.col(arrival_col) if by == "arrival" else F.struct("window_end", arrival_col)
     if by == "window":
         decoded = decoded.where(F.col("window_end").isNotNull())
     latest = decoded.groupBy("processor", "location").agg(F.max_by(F.struct(*_FIELDS), order).alias("r"))
