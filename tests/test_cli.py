@@ -28,3 +28,11 @@ def test_windows_and_stream(spark, sf0001):
 def test_bad_arguments_fail(spark, sf0001):
     with pytest.raises(SystemExit):
         run(spark, ["windows", "--tables", sf0001])
+
+
+def test_stream_text_style_with_approximate_counts(spark, sf0001):
+    out = run_dir(spark, "cli-approx")
+    run(spark, ["stream", "--tables", sf0001, "--out", f"{out}/s", "--checkpoint", f"{out}/ck",
+                "--style", "text", "--approx", "--attributes", "speed"])
+    values = [r.value for r in spark.read.text(f"{out}/s").collect()]
+    assert values and all('"processor":"spark"' in v and "avg_co2" not in v for v in values)
