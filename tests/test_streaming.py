@@ -140,3 +140,24 @@ def test_feed_split_tables(spark, odd):
 def test_quarantine_job(spark, sf001):
     from zoneflow.plans.feeds import QUARANTINE_SQL
     assert_same(sfeeds.quarantine_vehicle_messages(spark, sf001).toPandas(), duck(sf001, QUARANTINE_SQL), ["msg_id"])
+
+
+def test_published_text_topic_feeds_the_landmark_stream(spark, sf0001):
+    """Observations published as a text topic, streamed into the landmark job, give the batch
+    statistics of the same observations for every window the final watermark closed."""
+    from zoneflow.operators import decode
+    from zoneflow.plans.analytics import zone_statistics
+    from zoneflow.schemas import OBSERVATION_FIELDS
+    from zoneflow.sources.messages import publish_messages, stream_messages
+    from zoneflow.sources.tables import read_table
+    base = run_dir(spark, "text-topic")
+    obs = read_table(spark, sf0001, "observations")
+    landmarks = read_table(spark, sf0001, "landmarks")
+    publish_messages(decode.encode_json(obs, OBSERVATION_FIELDS), f"{base}/topics/vehicle-data")
+    ls.start_landmark_stream(stream_messages(spark, f"{base}/topics", "vehicle-data", fmt="text"), landmarks,
+                             f"{base}/out", f"{base}/ck", style=None)
+    got = spark.read.parquet(f"{base}/out")
+    cut = obs.agg(F.max("timestamp")).first()[0] - 10
+    want = zone_statistics(obs, landmarks).where(F.unix_seconds("window_end") <= cut)
+    assert want.count() > 0
+    assert_same(got.toPandas(), want.toPandas(), WKEY)

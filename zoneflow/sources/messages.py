@@ -1,8 +1,10 @@
 """Message topics: the observation feed and the result feed.
 
-A topic is read as rows of (topic_partition, msg_offset, value text).  Kafka is used
-when ``fmt='kafka'``; otherwise the feed is a landed Parquet table of messages.  Values
-are published keyless, one message per row, to Kafka or to a text folder.
+A topic is read as rows with a ``value`` text column: from Kafka (``fmt='kafka'``, with
+partition and offset), from a landed Parquet table of messages (``fmt='table'``), or from
+a folder of text files holding one value per line (``fmt='text'``, ``<source>/<topic>``).
+Values are published keyless, one message per row, to Kafka or to a text folder, so a text
+folder written by one job is a topic another job can read or stream.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ def read_messages(spark: SparkSession, source: str, topic: str, fmt: str = "tabl
         # A batch read ends at the latest offset, so starting there reads nothing.
         df = _kafka_reader(spark.read, source, topic, "earliest").option("endingOffsets", "latest").load()
         values = _kafka_values(df)
+    elif fmt == "text":
+        values = spark.read.text(f"{source.rstrip('/')}/{topic}")
     else:
         values = read_table(spark, source, topic)
     return values.where(F.lit(False)) if starting == "latest" else values
@@ -52,6 +56,11 @@ def stream_messages(spark: SparkSession, source: str, topic: str, fmt: str = "ta
     """Streaming read of a topic's messages (Kafka, or a folder of landed message files)."""
     if fmt == "kafka":
         return _kafka_values(_kafka_reader(spark.readStream, source, topic, starting).load())
+    if fmt == "text":
+        reader = spark.readStream
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.text(f"{source.rstrip('/')}/{topic}")
     return stream_table(spark, source, topic, max_files_per_trigger)
 
 
