@@ -36,3 +36,11 @@ def test_stream_text_style_with_approximate_counts(spark, sf0001):
                 "--style", "text", "--approx", "--attributes", "speed"])
     values = [r.value for r in spark.read.text(f"{out}/s").collect()]
     assert values and all('"processor":"spark"' in v and "avg_co2" not in v for v in values)
+
+
+def test_ingest_then_stream_its_messages(spark, sf0001):
+    out = run_dir(spark, "cli-loop")
+    run(spark, ["ingest", "--tables", sf0001, "--out", f"{out}/ing"])
+    run(spark, ["stream", "--tables", sf0001, "--source", f"{out}/ing", "--topic", "messages", "--format", "text",
+                "--out", f"{out}/s", "--checkpoint", f"{out}/ck", "--style", "table"])
+    assert spark.read.parquet(f"{out}/s").count() > 0

@@ -38,6 +38,12 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--lateness", type=int, default=DEFAULT_LATENESS_S, help="watermark delay in seconds")
             s.add_argument("--style", choices=("text", "epoch", "table"), default="text",
                            help="JSON results with UTC text or epoch-ms bounds, or a Parquet table")
+            s.add_argument("--format", choices=("table", "text", "kafka"), default="table",
+                           help="observation topic format: landed table, text folder or Kafka")
+            s.add_argument("--topic", default="vehicle_messages",
+                           help="observation topic (table name, folder under --source, or Kafka topic)")
+            s.add_argument("--source", default=None,
+                           help="where the topic lives (default: --tables; Kafka: bootstrap servers)")
         if name == "ingest":
             s.add_argument("--limit", type=int, default=None, help="publish only the first N observations")
     return p
@@ -53,7 +59,8 @@ def run(spark, argv) -> None:
         from zoneflow.sources.messages import stream_messages
         from zoneflow.streaming.landmark_stream import start_landmark_stream
         style = None if args.style == "table" else args.style
-        start_landmark_stream(stream_messages(spark, args.tables, "vehicle_messages"),
+        feed = stream_messages(spark, args.source or args.tables, args.topic, fmt=args.format)
+        start_landmark_stream(feed,
                               read_table(spark, args.tables, "landmarks"), args.out, args.checkpoint,
                               style, args.attributes, count, args.window, args.slide, args.radius, args.lateness)
     elif args.job == "windows":
