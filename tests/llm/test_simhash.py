@@ -6,7 +6,7 @@ import re
 import numpy as np
 import xxhash
 
-from zoneflow.llm.simhash import (codeword_keys, document_near_duplicates, fingerprint_links, keep_one_per_group,
+from zoneflow.llm.simhash import (codeword_keys, fingerprint_links, hex_fingerprint_groups, keep_one_per_group,
                                   text_fingerprint)
 
 
@@ -72,7 +72,7 @@ def test_groups_equal_brute_force(spark):
     texts += ["", None, "   ", "Same Text", "same text"]
     rows = list(enumerate(texts))
     rng.shuffle(rows)
-    found = document_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = hex_fingerprint_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     prints = {i: plain_fingerprint(t or "") for i, t in rows}
     assert {r.doc_id: r.fingerprint for r in found} == {i: f"{p:016x}" for i, p in prints.items()}
     assert {r.doc_id: r.component_id for r in found} == plain_groups(sorted(prints), prints)

@@ -17,11 +17,12 @@ from itertools import combinations, product
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from zoneflow.llm.components import connected_components
+from zoneflow.sources.tables import read_table
 
 HASH_SEED = 42
 MAX_BITS = 3
@@ -164,7 +165,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     return marked.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
-def document_near_duplicates(documents: DataFrame) -> DataFrame:
+def hex_fingerprint_groups(documents: DataFrame) -> DataFrame:
     """Near-duplicate groups with the fingerprint as 16 lower-case hexadecimal digits."""
     found = near_duplicate_groups(documents)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
@@ -181,3 +182,8 @@ def keep_one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: s
     keep = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col)
     named = documents.join(keep, id_col, "left_semi").dropDuplicates([id_col])
     return named.unionByName(documents.filter(F.col(id_col).isNull())).select(documents.columns)
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of the whole ``documents`` table."""
+    return hex_fingerprint_groups(read_table(spark, folder, "documents"))
