@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from zoneflow.llm.encoding import encode_documents, encode_with_offsets, normalise
+from zoneflow.llm.encoding import encode_documents, normalise, piece_ends
 from zoneflow.llm.pieces import load_model, read_model
 from zoneflow.llm.token_counts import PrefixCounter, chars_within_budget, prefix_token_counts, tokens_in_prefix
 from zoneflow.sources.tables import read_table
@@ -30,15 +30,17 @@ def random_texts(n):
 
 def test_every_prefix_has_its_exact_count(library):
     counter = PrefixCounter(read_model())
-    for text in TEXTS + random_texts(300):
+    texts = TEXTS + random_texts(300)
+    for text, counts in zip(texts, counter.counts(texts)):
         expected = [len(library.encode(text[:n])) for n in range(1, len(text) + 1)]
-        assert counter.counts(text).tolist() == expected, text
+        assert counts.tolist() == expected, text
 
 
 def test_encoding_equals_the_library_and_covers_the_text(library):
     model = load_model(read_model())
-    for text in TEXTS + random_texts(500):
-        ids, ends = encode_with_offsets(model, text)
+    texts = TEXTS + random_texts(500)
+    for text, ids in zip(texts, model.encode(texts)):
+        ends = piece_ends(model, text, ids)
         assert ids.tolist() == library.encode(text), text
         spans = [(p.begin, p.end) for p in library.encode(text, return_type="proto").pieces]
         starts = [0, *ends.tolist()][:len(ends)]

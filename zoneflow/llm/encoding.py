@@ -15,12 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm.pieces import SPACE, PieceModel, load_model, read_model
+from zoneflow.llm.pieces import SPACE, PieceModel, load_model, read_model, text_chunks
 from zoneflow.sources.tables import read_table
 
-# Pieces sent to Spark in one batch.
-BATCH_PIECES = 500_000
-
 _SPACE = SPACE.encode()
 
 
@@ -97,17 +94,16 @@ def _plain_alignment(text: bytes) -> np.ndarray:
     return np.concatenate([np.zeros(len(_SPACE), dtype=np.int64), np.repeat(starts, widths), [len(data)]])
 
 
-def encode_with_offsets(model: PieceModel, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids, and for each piece the source byte where it ends and the next begins.
+def piece_ends(model: PieceModel, text: str, ids: np.ndarray) -> np.ndarray:
+    """For each piece of an encoded text, the source byte where it ends and the next begins.
 
     A character spelled in several byte pieces belongs to the last of them.
     """
-    ids = model.encode(text)
     if not len(ids):
-        return ids, ids
+        return ids
     data = text.encode()
     source = _plain_alignment(data) if model.plain_text else normalise(data, model.normalizer)[1]
-    return ids, source[np.cumsum(model.byte_lengths[ids])].astype(np.int32)
+    return source[np.cumsum(model.byte_lengths[ids])].astype(np.int32)
 
 
 def encode_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -128,17 +124,13 @@ def encode_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_model(model)
         for batch in batches:
-            first, held, size = 0, [], 0
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                ids, ends = encode_with_offsets(pieces, text or "")
-                held.append((ids, ends, pieces.library.decode(ids.tolist()) if len(ids) else ""))
-                size += len(ids)
-                if size >= BATCH_PIECES or row == batch.num_rows - 1:
-                    ids, ends, decoded = zip(*held)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first, len(held)), lists(ids), lists(ends), pa.array(decoded, pa.string())],
-                        names=["id", "ids", "ends", "decoded"])
-                    first, held, size = row + 1, [], 0
+            for start, texts in text_chunks(batch.column(1).to_pylist()):
+                ids = pieces.encode(texts)
+                ends = [piece_ends(pieces, *pair) for pair in zip(texts, ids)]
+                decoded = [pieces.library.decode(i.tolist()) if len(i) else "" for i in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, len(texts)), lists(ids), lists(ends), pa.array(decoded, pa.string())],
+                    names=["id", "ids", "ends", "decoded"])
 
     source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(documents.dtypes)[id_col]

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -17,10 +20,13 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 SPACE = "▁"  # stands for a space inside pieces
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Words remembered per Python worker, and the longest that are; about 150 MB at most.
-REMEMBERED_WORDS = 600_000
+# Words remembered per Python worker, and the longest that are; about 200 MB at most.
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
 
+# Characters whose results are worked out, and sent to Spark, in one batch.
+BATCH_CHARS = 1_500_000
+
 
 def read_model(path: str | None = None) -> bytes:
     """The model file's bytes, to be sent to tasks; by default the 32k model of $TOKENIZER_DIR."""
@@ -28,6 +34,43 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def text_chunks(texts: Sequence[str | None], max_chars: int = BATCH_CHARS) -> Iterator[tuple[int, list[str]]]:
+    """Cut texts into runs of about ``max_chars`` characters: (place of the first, texts)."""
+    start, held, chars = 0, [], 0
+    for place, text in enumerate(texts):
+        held.append(text or "")
+        chars += len(held[-1])
+        if chars >= max_chars or place == len(texts) - 1:
+            yield start, held
+            start, held, chars = place + 1, [], 0
+
+
+class WordMemory:
+    """Bytes worked out once for each word and joined for each text.
+
+    ``learn`` gets new words in sorted order and returns the bytes of each.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]]):
+        self.learn = learn
+        self.known: dict[str, bytes] = {}
+
+    def joined(self, texts: list[list[str]]) -> list[bytes]:
+        """For each text, given as its words, the joined bytes of its words."""
+        words = set(chain.from_iterable(texts))
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+            new = words
+        new = sorted(new)
+        self.known.update(zip(new, self.learn(new)))
+        found = [b"".join(map(self.known.__getitem__, text)) for text in texts]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
+        return found
+
+
 class PieceModel:
     """Encoding and decoding exactly as the sentencepiece library does, without begin or end ids."""
 
@@ -47,32 +90,31 @@ class PieceModel:
         # Only spaces change between a text and what the model sees of it.
         self.plain_text = (not self.normalizer.precompiled_charsmap and self.normalizer.add_dummy_prefix
                            and self.normalizer.escape_whitespaces and not self.normalizer.remove_extra_whitespaces)
-        by_word = self.plain_text and not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
-        self._words = re.compile(f"[ {SPACE}]+[^ {SPACE}]*" if by_word else r"(?s).+").findall
-        self._encoded: dict[str, bytes] = {}
+        self.by_word = self.plain_text and not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
+        self._spaced_words = re.compile(f"[ {SPACE}]([ {SPACE}]*[^ {SPACE}]*)").findall
+        self._memory = WordMemory(self._encode_words)
 
     def words(self, text: str) -> list[str]:
-        """The text with the leading space that the model adds, cut before each run of spaces."""
-        return self._words(" " + text) if text else []
-
-    def remember(self, memory: dict, word: str, value: bytes) -> bytes:
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(memory) >= REMEMBERED_WORDS:
-                memory.clear()
-            memory[word] = value
-        return value
-
-    def _encode_word(self, word: str) -> bytes:
-        # The library adds the leading space itself, but nothing to an empty text.
-        found = self.library.encode(word[1:]) if len(word) > 1 else [self.ids[SPACE]]
-        return self.remember(self._encoded, word, np.array(found, dtype=np.int32).tobytes())
-
-    def encode(self, text: str) -> np.ndarray:
-        """Piece ids of a text."""
-        if not self.plain_text:
-            return np.array(self.library.encode(text), dtype=np.int32)
-        known = self._encoded.get
-        return np.frombuffer(b"".join([known(w) or self._encode_word(w) for w in self.words(text)]), dtype=np.int32)
+        """The text cut at the first space of each run; the model puts a space before every word."""
+        if not text:
+            return []
+        if not self.by_word:
+            return [text]
+        if "  " in text or SPACE in text or text[0] == " ":
+            return self._spaced_words(" " + text)
+        return text.split(" ")
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        # The library adds the space before a word itself, but not to an empty one.
+        alone = array("i", [self.ids[SPACE]]).tobytes()
+        for word, found in zip(words, self.library.encode(words, num_threads=1)):
+            yield array("i", found).tobytes() if word else alone
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of each text."""
+        if self.plain_text:
+            return [np.frombuffer(ids, dtype=np.int32) for ids in self._memory.joined([self.words(t) for t in texts])]
+        return [np.array(ids, dtype=np.int32) for ids in self.library.encode(texts, num_threads=1)]
 
 
 @lru_cache(maxsize=2)

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from zoneflow.llm.pieces import SPACE, load_model, read_model
+from zoneflow.llm.pieces import SPACE, WordMemory, load_model, read_model, text_chunks
 from zoneflow.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
 
-# Characters whose counts are sent to Spark in one batch.
-BATCH_CHARS = 1_000_000
-
 
 class PrefixCounter:
     """Token counts at every prefix of a text."""
@@ -40,7 +39,7 @@ class PrefixCounter:
         bare.normalizer_spec.add_dummy_prefix = False
         self.bare = SentencePieceProcessor(model_proto=bare.SerializeToString())
         self._beside: dict[tuple[str, str], bool] = {}
-        self._steps: dict[str, bytes] = {}
+        self._memory = WordMemory(self._word_steps)
 
     def _size(self, token: str) -> int:
         return 1 if token in self.model.ids else len(token.encode())
@@ -59,24 +58,35 @@ class PrefixCounter:
             self._beside[left, right] = known
         return known
 
-    def _word_steps(self, word: str) -> bytes:
-        """By how much the count changes with each character of a word, as signed bytes."""
-        text, ids, longest = word.replace(" ", SPACE), self.model.ids, self.model.longest
-        last, counts = [""], [0]
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - longest), end):
-                token = text[start:end]
-                if (token in ids or start == end - 1) and self._stay_apart(last[start], token):
-                    last.append(token)
-                    counts.append(counts[start] + self._size(token))
-                    break
-        return self.model.remember(self._steps, word, np.diff(counts).astype(np.int8).tobytes())
-
-    def counts(self, text: str) -> np.ndarray:
-        """Tokens in the first 1, 2, ... characters of ``text``."""
-        known = self._steps.get
-        steps = b"".join([known(w) or self._word_steps(w) for w in self.model.words(text)])
-        return np.cumsum(np.frombuffer(steps, dtype=np.int8), dtype=np.int32)[1:]
+    def _word_steps(self, words: list[str]) -> Iterator[bytes]:
+        """By how much the count changes with each character of a word, as signed bytes.
+
+        Words come in sorted order, so each goes on from the prefix it shares with the last.
+        """
+        ids, longest = self.model.ids, self.model.longest
+        before, last, counts, steps = "", [""], [0], bytearray()
+        for word in words:
+            text = SPACE + word.replace(" ", SPACE)
+            shared = len(commonprefix((before, text)))
+            del last[shared + 1:], counts[shared + 1:], steps[shared:]
+            for end in range(shared + 1, len(text) + 1):
+                # Most often the last token grows by the new character, or a new token starts.
+                likely = end - 1 - len(last[-1])
+                for start in chain((likely, end - 1), range(max(0, end - longest), end - 1)):
+                    token = text[start:end]
+                    if (token in ids or start == end - 1) and self._stay_apart(last[start], token):
+                        break
+                count = counts[start] + self._size(token)
+                steps.append(count - counts[-1] & 0xFF)
+                last.append(token)
+                counts.append(count)
+            before = text
+            yield bytes(steps)
+
+    def counts(self, texts: list[str]) -> list[np.ndarray]:
+        """For each text, the tokens in its first 1, 2, ... characters."""
+        return [np.cumsum(np.frombuffer(steps, dtype=np.int8), dtype=np.int32)[1:]
+                for steps in self._memory.joined([self.model.words(t) for t in texts])]
 
 
 @lru_cache(maxsize=2)
@@ -97,17 +107,13 @@ def prefix_token_counts(documents: DataFrame, id_col: str = "doc_id", text_col:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(model)
         for batch in batches:
-            start, held, chars = 0, [], 0
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                held.append(counter.counts(text or ""))
-                chars += len(held[-1])
-                if chars >= BATCH_CHARS or row == batch.num_rows - 1:
-                    offsets = np.cumsum([0, *map(len, held)], dtype=np.int32)
-                    tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(held)))
-                    rows = batch.slice(start, len(held))
-                    yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), tokens],
-                                                     names=["id", "n_bytes", "prefix_tokens"])
-                    start, held, chars = row + 1, [], 0
+            for start, texts in text_chunks(batch.column(1).to_pylist()):
+                counts = counter.counts(texts)
+                offsets = np.cumsum([0, *map(len, counts)], dtype=np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(counts)))
+                rows = batch.slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), tokens],
+                                                 names=["id", "n_bytes", "prefix_tokens"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     source = documents.select(F.col(id_col).alias("id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
