@@ -1,7 +1,7 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
-Texts are turned into templates: numbers, units after numbers, and capitalised words inside
-sentences become typed placeholders.  Windows of five template words are hashed, and documents
+Texts are turned into templates: numbers, units after numbers, and names, that is capitalised
+words, become typed placeholders.  Windows of five template words are hashed, and documents
 are joined with the benchmark on them.  A document that holds most windows of a question is then
 checked for consistency: where the question repeats a value, the document must repeat its own
 value in the same places.  That keeps re-parameterised questions apart from texts that merely
@@ -25,42 +25,62 @@ WINDOW_BYTES = 48
 BROADCAST_BYTES = 64 << 20
 
 UNITS = ("mm", "cm", "m", "km", "inches", "feet", "miles", "g", "kg", "pounds", "ml", "l", "litres", "liters", "seconds",
-         "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "cents", "km/h", "mph")
+         "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "cents", "mph")
 
-# Placeholders are control characters, which word splitting leaves alone.
-NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
-_PUNCTUATION = ".,;:!?\"'()[]{}<>|*#&%$~`^_=+\\«»“”‘’„…–—¿¡"
+# Placeholders, which stand among the hashes of ordinary words.
+NAME, NUMBER, UNIT = 1, 2, 3
 
+# Capital letters by range: Latin, accented Latin, Greek, Cyrillic.  Comparing strings costs far
+# less per word than changing their case.
+_CAPITALS = (("A", "Z"), ("À", "Þ"), ("Α", "Ω"), ("Ѐ", "Я"))
+_LAST = "\U0010FFFF"
 
-def _marked_words(text: Column) -> Column:
-    """The text in lower case without punctuation, with a mark before every name."""
-    # The space comes first in the pattern, so other characters are passed over quickly.
-    named = F.regexp_replace(text, r" (?<=[^.!?:\s] )(?=\p{Lu}\p{Ll})", f" {NAME}")
-    return F.trim(F.regexp_replace(F.lower(F.translate(named, _PUNCTUATION, "")), r"\s+", " "))
 
+def _starts_within(word: Column, first: str, last: str) -> Column:
+    return word.between(first, last + _LAST)
 
-def _template(marked: Column) -> Column:
-    """The marked text with placeholders; it has the same number of words."""
-    replaced = F.regexp_replace(marked, f"{NAME}[^ ]+", NAME)
-    replaced = F.regexp_replace(replaced, r"\d(?<![^ ]\d)[^ ]*", NUMBER)
-    return F.regexp_replace(replaced, f"{NUMBER} (?:{'|'.join(UNITS)})(?![^ ])", f"{NUMBER} {UNIT}")
 
+def _is_placeholder(code: Column) -> Column:
+    return code.isin(NAME, NUMBER, UNIT)
 
-def _windows(words: Column) -> Column:
-    """Hashes of all windows of an array of words, in order."""
-    starts = F.when(F.size(words) >= WINDOW_WORDS, F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS))
-    return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + n) for n in range(WINDOW_WORDS))))
 
+def _template(words: Column) -> Column:
+    """One integer per word of an array column: a placeholder, or the word's hash."""
+    def code(word: Column, place: Column) -> Column:
+        name = _starts_within(word, *_CAPITALS[0])
+        for letters in _CAPITALS[1:]:
+            name = name | _starts_within(word, *letters)
+        after_number = (place > 0) & _starts_within(F.get(words, place - 1), "0", "9")
+        return (F.when(_starts_within(word, "0", "9"), F.lit(NUMBER).cast("long"))
+                .when(name, F.lit(NAME).cast("long"))
+                .when(word.isin(*UNITS) & after_number, F.lit(UNIT).cast("long"))
+                .otherwise(F.xxhash64(word)))
 
-def _slots(table: DataFrame, id_col: str) -> DataFrame:
-    """(id, window, values) for windows with placeholders: the values that stood there."""
-    words = table.select(
-        id_col, F.split("marked", " ").alias("values"), F.split(_template(F.col("marked")), " ").alias("words"))
-    rows = words.select(id_col, "values", "words", F.posexplode(_windows(F.col("words"))).alias("at", "window"))
-    inside = F.slice("values", F.col("at") + 1, WINDOW_WORDS)
-    kinds = F.slice("words", F.col("at") + 1, WINDOW_WORDS)
-    held = F.filter(F.arrays_zip(inside.alias("value"), kinds.alias("kind")), lambda w: w["kind"].isin(NAME, NUMBER, UNIT))
-    return rows.select(id_col, "window", held["value"].alias("slots")).filter(F.size("slots") > 0)
+    return F.transform(words, code)
+
+
+def _windows(codes: Column) -> Column:
+    """Hashes of all windows of an array of word codes, in order."""
+    starts = F.when(F.size(codes) >= WINDOW_WORDS, F.sequence(F.lit(0), F.size(codes) - WINDOW_WORDS))
+    return F.transform(starts, lambda i: F.xxhash64(*(F.get(codes, i + n) for n in range(WINDOW_WORDS))))
+
+
+def _templates(table: DataFrame) -> DataFrame:
+    """(key, words, codes) from (key, text).
+
+    Each step has its own projection: an array used inside a lambda must be a finished column.
+    """
+    words = table.withColumn("words", F.array_remove(F.split("text", r"[^\p{L}\p{N}]+"), "")).drop("text")
+    return words.withColumn("codes", _template(F.col("words")))
+
+
+def _slots(table: DataFrame, key: str) -> DataFrame:
+    """(key, window, slots) for windows with placeholders: the words that stood there."""
+    rows = _templates(table).select(key, "words", "codes", F.posexplode(_windows(F.col("codes"))).alias("at", "window"))
+    inside = F.arrays_zip(F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("word"),
+                          F.slice("codes", F.col("at") + 1, WINDOW_WORDS).alias("code"))
+    held = F.filter(inside, lambda w: _is_placeholder(w["code"]))
+    return rows.select(key, "window", held["word"].alias("slots")).filter(F.size("slots") > 0)
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -73,12 +93,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     and are not searched for.  Null texts hold nothing; rows without an id are left out; rows
     that share an id count as one document.
     """
-    source = documents.select(F.col(id_col).alias("doc"), _marked_words(F.col(text_col)).alias("marked")).dropna()
-    items = benchmark.select(F.col(item_col).alias("item"), _marked_words(F.col(item_text_col)).alias("marked")).dropna()
+    source = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna()
 
     def windows(table: DataFrame, key: str) -> DataFrame:
-        words = table.select(key, F.split(_template(F.col("marked")), " ").alias("words"))
-        return words.select(key, F.explode(F.array_distinct(_windows(F.col("words")))).alias("window"))
+        return _templates(table).select(key, F.explode(_windows(F.col("codes"))).alias("window"))
 
     wanted = windows(items, "item").distinct().checkpoint()
     sizes = wanted.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
