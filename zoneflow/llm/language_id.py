@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.llm.arrays import number_values
 from zoneflow.llm.pieces import text_chunks
 from zoneflow.sources.tables import read_table
 
@@ -30,8 +31,6 @@ BATCH_CHARS = 600_000
 BATCH_GROUPS = 8192
 
 _CODE_POINTS = 0x110000
-# Largest table used to number values directly; wider ranges are sorted instead.
-_DIRECT = 1 << 23
 
 
 @lru_cache(maxsize=1)
@@ -46,17 +45,6 @@ def _letter_vector(code_point: int) -> np.ndarray:
     return np.random.default_rng([SEED, code_point]).integers(0, 2, DIMENSIONS, dtype=np.int8) * 2 - 1
 
 
-def _number(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values in order, and the place of each value among them."""
-    if limit > _DIRECT:
-        return np.unique(values, return_inverse=True)
-    places = np.zeros(limit, dtype=np.int32)
-    places[values] = 1
-    distinct = np.flatnonzero(places)
-    places[distinct] = np.arange(len(distinct))
-    return distinct, places[values]
-
-
 def profiles(texts: list[str], rows: np.ndarray | None = None, n_rows: int | None = None) -> np.ndarray:
     """Sums of bound letter-group vectors, one row per text, or per group of texts by ``rows``.
 
@@ -71,7 +59,7 @@ def profiles(texts: list[str], rows: np.ndarray | None = None, n_rows: int | Non
     keep = np.ones(len(codes), dtype=bool)
     keep[1:] = (codes[1:] != 0) | (codes[:-1] != 0) | (owner[1:] != owner[:-1])
     codes, owner = codes[keep], owner[keep]
-    letters, places = _number(codes, _CODE_POINTS)
+    letters, places = number_values(codes, _CODE_POINTS)
     size = len(codes) - GROUP_LETTERS + 1
     if size < 1:
         return out
@@ -79,7 +67,7 @@ def profiles(texts: list[str], rows: np.ndarray | None = None, n_rows: int | Non
     for place in range(GROUP_LETTERS):
         groups = groups * len(letters) + places[place:place + size]
     inside = owner[:size] == owner[GROUP_LETTERS - 1:]
-    distinct, column = _number(groups[inside], len(letters) ** GROUP_LETTERS)
+    distinct, column = number_values(groups[inside], len(letters) ** GROUP_LETTERS)
     row = rows[owner[:size][inside]]
     vectors = np.stack([_letter_vector(int(c)) for c in letters])
     turned = [np.roll(vectors, GROUP_LETTERS - 1 - place, axis=1) for place in range(GROUP_LETTERS)]
