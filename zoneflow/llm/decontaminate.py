@@ -15,15 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.llm.joins import broadcast_if_small
 from zoneflow.sources.tables import read_table
 
 WINDOW_WORDS = 5
 MIN_OVERLAP = 0.8
 
-# Benchmark windows take about this many bytes each when broadcast, up to this many in all.
-WINDOW_BYTES = 48
-BROADCAST_BYTES = 64 << 20
-
 UNITS = ("mm", "cm", "m", "km", "inches", "feet", "miles", "g", "kg", "pounds", "ml", "l", "litres", "liters", "seconds",
          "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "cents", "mph")
 
@@ -101,8 +98,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     wanted = windows(items, "item").distinct().checkpoint()
     sizes = wanted.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
-    small = wanted.count() * WINDOW_BYTES <= BROADCAST_BYTES
-    held = windows(source, "doc").join(F.broadcast(wanted) if small else wanted, "window")
+    held = windows(source, "doc").join(broadcast_if_small(wanted), "window")
     shared = (held.groupBy("doc", "item").agg(F.count_distinct("window").alias("shared")).join(sizes, "item")
               .withColumn("overlap", F.col("shared") / F.col("size")).filter(F.col("overlap") >= min_overlap)
               .select("doc", "item", "overlap").checkpoint())

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.llm.arrays import number_values
+from zoneflow.llm.joins import broadcast_if_small
 from zoneflow.llm.pieces import text_chunks
 from zoneflow.llm.storage import open_storage
 from zoneflow.session import run_dir
@@ -242,7 +243,8 @@ def rate_documents(documents: DataFrame, trusted_ids: DataFrame, folder: str, qu
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     trusted = trusted_ids.select("doc_id").distinct().withColumn("held_out", held_out)
     marked = documents.select("doc_id", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    model = train_model(marked.join(trusted.filter("not held_out"), "doc_id", "left_semi"), folder)
+    learned = broadcast_if_small(trusted.filter("not held_out").select("doc_id"))
+    model = train_model(marked.join(learned, "doc_id", "left_semi"), folder)
     scored = score_documents(marked, model).join(trusted, "doc_id", "left").checkpoint()
     limits = scored.filter("held_out").groupBy("lang").agg(F.percentile("perplexity", F.lit(quantile)).alias("threshold"))
     return scored.join(F.broadcast(limits), "lang", "left").select(
