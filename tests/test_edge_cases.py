@@ -137,13 +137,13 @@ def test_two_decimal_summary(spark):
     assert line == "SPARK Copper Gate vehicles=3 | Avg speed: 7.50 | CO2: 2410.06 | CO: 0.12 | HC: 0.14"
 
 
-def test_record_limit_paths_agree(spark, sf001):
+def test_record_limit_equals_top_n(spark, sf001):
     from zoneflow.plans.ingest import trace_observations
     cands = trace_observations(spark, sf001, keep=("run_id", "step_id", "pos"))
     total = cands.count()
     for n in (0, 1, 777, total + 5):
-        small = ingest.first_observations(cands, n)
-        large = ingest.first_observations(cands, n, top_n_max=0)
+        small = cands.orderBy("step_id", "pos").limit(n)
+        large = ingest.first_observations(cands, n)
         assert small.count() == large.count() == min(n, total)
         assert small.exceptAll(large).count() == 0
     with pytest.raises(ValueError):

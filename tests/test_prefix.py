@@ -34,5 +34,5 @@ def test_record_limit_across_step_boundaries(spark):
     df = spark.createDataFrame(rows, "step_id long, pos int")
     ordered = sorted(rows)
     for n in (0, 1, 2, 5, 9, 15, 16, 40):
-        got = sorted((r.step_id, r.pos) for r in first_observations(df, n, top_n_max=-1).collect())
+        got = [(r.step_id, r.pos) for r in first_observations(df.repartition(4), n).collect()]
         assert got == ordered[:n], n

@@ -82,8 +82,6 @@ def test_union_zones_equals_distance_join(spark, sf0001):
     a = Z.union_zones(obs, lm, 400).select(*cols)
     b = Z.match_landmarks(obs, lm, 400).select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    c = Z.union_zones(obs, lm, 400, max_landmarks=3).select(*cols)
-    assert c.exceptAll(b).count() == 0 and b.exceptAll(c).count() == 0
 
 
 def test_distance_laws(spark):

@@ -1,62 +1,59 @@
 """Decoding and encoding of JSON messages (observations and landmark results).
 
-Values are parsed with a declared all-text schema and converted column by column, so a
-wrong type in one field nulls that field only.  A value counts as a message only if it is
-a JSON object: truncated text, ``null``, empty values and arrays give no row.
+Values are parsed with a declared schema and converted column by column, so a wrong type in
+one field nulls that field only.  A value counts as a message only if it is one JSON object:
+truncated text, text after the object, ``null``, empty values and arrays give no row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from zoneflow.functions.numbers import INTEGER_PATTERN, decimal_or_null
+from zoneflow.functions.numbers import decimal_or_null
 from zoneflow.functions.timefns import parse_bound
 from zoneflow.schemas import (
     METRICS, OBSERVATION_FIELDS, OBSERVATION_TEXT_FIELDS,
 )
 
-_CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_OBSERVATION_SCHEMA = ", ".join(
+    f"{f} {'variant' if f in OBSERVATION_TEXT_FIELDS else 'string'}" for f in OBSERVATION_FIELDS)
+_RESULT_SCHEMA = ", ".join(
+    ["processor variant", "window_start string", "window_end string", "location variant", "vehicle_count bigint"]
+    + [f"avg_{m} double" for m in METRICS])
 
-RESULT_TEXT_FIELDS = ("processor", "window_start", "window_end", "location", "vehicle_count") + tuple(
-    f"avg_{m}" for m in METRICS)
+_LARGEST_DOUBLE = 1.7976931348623157e308
 
 
-def _text_schema(fields) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType(), True) for f in fields]
-                        + [T.StructField(_CORRUPT, T.StringType(), True)])
+def _parse(messages: DataFrame, keep, value: str, schema: str) -> DataFrame:
+    """``keep``, ``_value`` and ``_m``, the parsed message; ``_m`` is null if it is not one object.
+
+    The text is parsed as the only element of an array, so anything after the object is an
+    error.  Exploding fixes the result as a column, so each message is parsed once.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), f"array<struct<{schema}>>")
+    return (messages.select(*keep, F.col(value).alias("_value"), F.explode(F.array(listed)).alias("_listed"))
+            .select(*keep, "_value", F.when(F.size("_listed") == 1, F.col("_listed")[0]).alias("_m")))
 
 
-def _parse(value: Column, fields) -> tuple[Column, Column]:
-    """(parsed struct, is-a-JSON-object flag) for a text column."""
-    parsed = F.from_json(value, _text_schema(fields), _PARSE_OPTIONS)
-    starts_object = F.ltrim(value, F.lit(" \t\n\r")).startswith("{")
-    is_object = parsed.isNotNull() & parsed[_CORRUPT].isNull() & F.coalesce(starts_object, F.lit(False))
-    return parsed, is_object
+def _json_string(value: Column) -> Column:
+    """The text of a JSON string; null for any other JSON value."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def observation_columns(parsed: Column) -> list[Column]:
     """The twelve typed observation fields of a parsed message, in message order."""
-    cols = []
-    for f in OBSERVATION_FIELDS:
-        if f in OBSERVATION_TEXT_FIELDS:
-            cols.append(parsed[f].alias(f))
-        else:
-            cols.append(decimal_or_null(parsed[f]).alias(f))
-    return cols
+    return [(_json_string(parsed[f]) if f in OBSERVATION_TEXT_FIELDS else decimal_or_null(parsed[f])).alias(f)
+            for f in OBSERVATION_FIELDS]
 
 
 def decode_observations(messages: DataFrame, keep=("msg_id",), value: str = "value") -> DataFrame:
     """One row per JSON-object message with ``keep`` columns and the twelve typed fields.
 
-    A JSON number, or a string holding a decimal number, gives a double; a missing key,
-    JSON null or any other value gives null.  Extra keys are ignored.
+    A JSON number, or a string holding a decimal number, gives a double; a JSON string gives a
+    text field; a missing key, JSON null or any other value gives null.  Extra keys are ignored.
     """
-    parsed, is_object = _parse(F.col(value), OBSERVATION_FIELDS)
-    return (messages.select(*keep, parsed.alias("_m"), is_object.alias("_is_object"))
-            .where("_is_object")
+    return (_parse(messages, keep, value, _OBSERVATION_SCHEMA).where(F.col("_m").isNotNull())
             .select(*keep, *observation_columns(F.col("_m"))))
 
 
@@ -64,21 +61,18 @@ def decode_observations_strict(messages: DataFrame, keep=("msg_id",), value: str
                                id_col: str = "msg_id") -> DataFrame:
     """As :func:`decode_observations`, but any malformed message fails the job.
 
-    Malformed: not a JSON object, or one of the twelve fields missing, null or unreadable.
+    Malformed: not a JSON object, or one of the twelve fields missing or null.
     """
-    parsed, is_object = _parse(F.col(value), OBSERVATION_FIELDS)
-    typed = observation_columns(F.col("_m"))
-    staged = messages.select(*keep, F.col(id_col).alias("_id"), parsed.alias("_m"),
-                             is_object.alias("_is_object")).select(
-        *keep, "_id", "_is_object", *typed)
-    bad = ~F.col("_is_object")
+    staged = _parse(messages.withColumn("_id", F.col(id_col)), (*keep, "_id"), value, _OBSERVATION_SCHEMA)
+    bad = F.col("_m").isNull()
     for f in OBSERVATION_FIELDS:
-        bad = bad | F.col(f).isNull()
+        absent = F.col("_m")[f].isNull()
+        bad = bad | (absent | F.is_variant_null(F.col("_m")[f]) if f in OBSERVATION_TEXT_FIELDS else absent)
     checked = staged.where(
         F.when(bad, F.raise_error(F.concat(F.lit("malformed observation message "),
                                            F.col("_id").cast("string"))))
         .otherwise(F.lit(True)))
-    return checked.select(*keep, *OBSERVATION_FIELDS)
+    return checked.select(*keep, *observation_columns(F.col("_m")))
 
 
 def decode_with_reason(messages: DataFrame, keep=("msg_id",), value: str = "value") -> DataFrame:
@@ -88,10 +82,8 @@ def decode_with_reason(messages: DataFrame, keep=("msg_id",), value: str = "valu
     'not_object', else 'no_time' (null timestamp), else 'no_position' (null latitude or
     longitude).  One parse serves both the usable rows and the quarantine.
     """
-    parsed, is_object = _parse(F.col(value), OBSERVATION_FIELDS)
-    staged = messages.select(*keep, F.col(value).alias("_value"), parsed.alias("_m"),
-                             is_object.alias("_is_object"))
-    typed = staged.select(*keep, "_value", "_is_object", *observation_columns(F.col("_m")))
+    staged = _parse(messages, keep, value, _OBSERVATION_SCHEMA)
+    typed = staged.select(*keep, "_value", F.col("_m").isNotNull().alias("_is_object"), *observation_columns(F.col("_m")))
     reason = (F.when(~F.col("_is_object"), F.lit("not_object"))
               .when(F.col("timestamp").isNull(), F.lit("no_time"))
               .when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("no_position")))
@@ -106,21 +98,22 @@ def classify_observations(messages: DataFrame, keep=("msg_id",), value: str = "v
 def decode_results(messages: DataFrame, keep=("msg_id",), value: str = "value") -> DataFrame:
     """Result messages of either style: bounds as epoch ms or UTC text, any metric subset.
 
-    processor and location are kept exactly; vehicle_count is the integer; avg_<m> is the
-    number under that key, or null when absent.
+    processor and location are kept exactly; vehicle_count is the JSON integer and avg_<m> the
+    JSON number under that key, or null for anything else.
     """
-    parsed, is_object = _parse(F.col(value), RESULT_TEXT_FIELDS)
     m = F.col("_m")
-    count = F.when(m["vehicle_count"].rlike(INTEGER_PATTERN), m["vehicle_count"].try_cast("long"))
-    return (messages.select(*keep, parsed.alias("_m"), is_object.alias("_is_object"))
-            .where("_is_object")
+
+    def number(name: str) -> Column:
+        return F.when(m[name].between(-_LARGEST_DOUBLE, _LARGEST_DOUBLE), m[name]).alias(name)
+
+    return (_parse(messages, keep, value, _RESULT_SCHEMA).where(m.isNotNull())
             .select(*keep,
-                    m["processor"].alias("processor"),
+                    _json_string(m["processor"]).alias("processor"),
                     parse_bound(m["window_start"]).alias("window_start"),
                     parse_bound(m["window_end"]).alias("window_end"),
-                    m["location"].alias("location"),
-                    count.alias("vehicle_count"),
-                    *[decimal_or_null(m[f"avg_{x}"]).alias(f"avg_{x}") for x in METRICS]))
+                    _json_string(m["location"]).alias("location"),
+                    m["vehicle_count"].alias("vehicle_count"),
+                    *[number(f"avg_{x}") for x in METRICS]))
 
 
 def encode_json(df: DataFrame, fields, keep=()) -> DataFrame:

@@ -86,30 +86,24 @@ def timestep_mismatches(position_steps: DataFrame, emission_steps: DataFrame) ->
         F.when(F.col("p") == 1, F.lit("emission")).otherwise(F.lit("position")).alias("missing_from"))
 
 
-# Largest record limit served by a top-n (each task keeps n rows, merged in one task).
-TOP_N_MAX = 100_000
+def first_observations(candidates: DataFrame, n: int, order=("step_id", "pos")) -> DataFrame:
+    """The first ``n`` rows in file order (position step, then first index in the step), sorted.
 
-
-def first_observations(candidates: DataFrame, n: int, order=("step_id", "pos"),
-                       top_n_max: int = TOP_N_MAX) -> DataFrame:
-    """The first ``n`` rows in file order (position step, then first index in the step).
-
-    Small limits plan as a distributed top-n.  Larger ones never gather n rows in one
-    task: rows are counted per step, an exclusive prefix sum over the step key says how
-    many rows come before each step, and a step is kept when that is under n, with as many
-    of its rows (by index) as still fit.  ``order`` is (unique integer step key, index).
+    No task gathers n rows: rows are counted per step, an exclusive prefix sum over the step
+    key says how many rows come before each step, and a step is kept when that is under n,
+    with as many of its rows (by index) as still fit.  ``order`` is (unique integer step key,
+    index).
     """
     if isinstance(n, bool) or not isinstance(n, int) or n < 0:
         raise ValueError(f"record limit must be a whole number >= 0, not {n!r}")
-    if n <= top_n_max:
-        return candidates.orderBy(*order).limit(n)
     step, within = order[0], list(order[1:])
     per_step = candidates.groupBy(step).agg(F.count("*").alias("_n"))
     per_step = exclusive_prefix(per_step, step, "_n", "_before", how="sum")
+    per_step = per_step.withColumn("_before", F.coalesce("_before", F.lit(0)))
     kept = per_step.where(F.col("_before") < n).select(step, (F.lit(n) - F.col("_before")).alias("_allowed"))
     ranked = candidates.join(kept, step).withColumn(
         "_r", F.row_number().over(Window.partitionBy(step).orderBy(*within)))
-    return ranked.where(F.col("_r") <= F.col("_allowed")).select(*candidates.columns)
+    return ranked.where(F.col("_r") <= F.col("_allowed")).select(*candidates.columns).orderBy(*order)
 
 
 def _step_ids(steps: DataFrame, prefix: str) -> DataFrame:

@@ -20,11 +20,6 @@ from zoneflow.schemas import DEFAULT_RADIUS_M, EARTH_RADIUS_M
 
 # Largest expanded landmark-cell table that is broadcast to every task.
 BROADCAST_MAX_CELLS = 2_000_000
-# Cell of points whose latitude is outside [-90, 90]; every landmark is listed there so
-# such points still get the exact test.
-_ODD_CELL = -(1 << 40)
-# Most landmarks for which union_zones builds one filter per landmark.
-UNION_MAX_LANDMARKS = 64
 
 
 def _check_radius(radius_m: float) -> float:
@@ -74,35 +69,37 @@ def landmark_cell_count(landmarks: DataFrame, radius_m: float) -> int:
     _, ncols = grid_for(_check_radius(radius_m))
     ranges = _cell_ranges(landmarks, radius_m)
     per = (F.col("y1") - F.col("y0") + 1) * F.when(F.col("full"), F.lit(ncols)).otherwise(F.col("x1") - F.col("x0") + 1)
-    row = ranges.agg(F.coalesce(F.sum(per + 1), F.lit(0)).alias("n")).collect()[0]
+    row = ranges.agg(F.coalesce(F.sum(per), F.lit(0)).alias("n")).collect()[0]
     return int(row["n"])
 
 
 def landmark_cells(landmarks: DataFrame, radius_m: float) -> DataFrame:
     """landmark_id, location, lm_lat, lm_lon and one row per grid cell (cy, cx) the circle can
-    reach, plus one row in the cell of positions with a latitude outside [-90, 90]."""
+    reach."""
     _, ncols = grid_for(_check_radius(radius_m))
     ranges = _cell_ranges(landmarks, radius_m)
     n = F.lit(ncols).cast("long")
     xs = F.when(F.col("full"), F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(
         F.transform(F.sequence("x0", "x1"), lambda x: F.pmod(x, n)))
-    cells = (ranges.select("landmark_id", "location", "lm_lat", "lm_lon",
-                           F.explode(F.sequence("y0", "y1")).alias("cy"), xs.alias("_xs"))
+    return (ranges.select("landmark_id", "location", "lm_lat", "lm_lon",
+                          F.explode(F.sequence("y0", "y1")).alias("cy"), xs.alias("_xs"))
              .select("landmark_id", "location", "lm_lat", "lm_lon", "cy", F.explode("_xs").alias("cx")))
-    odd = ranges.select("landmark_id", "location", "lm_lat", "lm_lon",
-                        F.lit(_ODD_CELL).alias("cy"), F.lit(_ODD_CELL).alias("cx"))
-    return cells.unionByName(odd)
 
 
 def _point_cells(df: DataFrame, radius_m: float, lat_col: str, lon_col: str) -> DataFrame:
+    """Add each position's grid cell; null where a coordinate is null or not a number.
+
+    A latitude beyond a pole names a point on the far side, with the same distances, and gets
+    that point's cell.
+    """
     cell, ncols = grid_for(radius_m)
     lat, lon = F.col(lat_col), F.col(lon_col)
     valid = F.abs(lat) <= 90
-    cy = F.when(lat.isNull(), None).when(valid, F.floor(lat / cell)).otherwise(F.lit(_ODD_CELL))
-    cx = (F.when(lat.isNull() | lon.isNull(), None)
-          .when(valid, F.pmod(F.floor(lon / cell), F.lit(ncols).cast("long")))
-          .otherwise(F.lit(_ODD_CELL)))
-    return df.withColumn("cy", cy.cast("long")).withColumn("cx", cx.cast("long"))
+    north = F.when(valid, lat).otherwise(F.degrees(F.asin(F.sin(F.radians(lat)))))
+    east = F.when(valid | (F.cos(F.radians(lat)) >= 0), lon).otherwise(lon + 180)
+    known = ~F.isnan(north) & ~F.isnan(east)
+    return (df.withColumn("cy", F.when(known, F.floor(north / cell)).cast("long"))
+            .withColumn("cx", F.when(known, F.pmod(F.floor(east / cell), F.lit(ncols).cast("long"))).cast("long")))
 
 
 def broadcast_if_small(side: DataFrame, rows: int, max_rows: int) -> DataFrame:
@@ -159,17 +156,15 @@ def within_radius(observations: DataFrame, location: str, latitude: float, longi
 
 
 def union_zones(observations: DataFrame, landmarks: DataFrame,
-                radius_m: float = DEFAULT_RADIUS_M,
-                max_landmarks: int = UNION_MAX_LANDMARKS) -> DataFrame:
+                radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """Union, by name and keeping duplicates, of one radius filter per landmark.
 
-    Equal to :func:`match_landmarks`.  Each branch re-reads the observations, so beyond
-    ``max_landmarks`` landmarks the distance join computes the same rows in one pass.
+    Equal to :func:`match_landmarks`, which reads the observations once for all landmarks and
+    suits long lists; here each landmark is a branch of the plan.
     """
     r = _check_radius(radius_m)
-    points = landmarks.select("landmark_id", "location", "latitude", "longitude").limit(
-        max_landmarks + 1).collect()
-    if not points or len(points) > max_landmarks:
+    points = landmarks.select("landmark_id", "location", "latitude", "longitude").collect()
+    if not points:
         return match_landmarks(observations, landmarks, r)
     parts = [
         within_radius(observations, p["location"], p["latitude"], p["longitude"], r)

@@ -14,6 +14,7 @@ from zoneflow.functions.timefns import event_time
 from zoneflow.operators import decode, results, windows, zones
 from zoneflow.schemas import DEFAULT_RADIUS_M, DEFAULT_RSD, DEFAULT_WINDOW_S, METRICS
 from zoneflow.session import run_dir, use_utc
+from zoneflow.sources.messages import publish_messages
 from zoneflow.sources.tables import read_table
 
 
@@ -129,10 +130,16 @@ _RESULT_MESSAGE_FIELDS = ("processor", "window_start", "window_end", "location",
     f"avg_{m}" for m in METRICS)
 
 
-def encode_result_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Epoch-style results as one JSON object per row, null averages omitted."""
+def encode_result_messages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Epoch-style results as one JSON object per row, null averages omitted, published keyless
+    to ``target``.  Returns the published messages read back, with window_start and location.
+    """
     formatted = results.format_results(landmark_analytics(spark, folder), "epoch")
-    return decode.encode_json(formatted, _RESULT_MESSAGE_FIELDS, keep=("window_start", "location"))
+    target = target or f"{run_dir(spark, 'encoded-results')}/result-messages"
+    publish_messages(decode.encode_json(formatted, _RESULT_MESSAGE_FIELDS), target)
+    return spark.read.text(target).select(
+        F.get_json_object("value", "$.window_start").cast("long").alias("window_start"),
+        F.get_json_object("value", "$.location").alias("location"), "value")
 
 
 def backfill_result_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """The two traces joined as streams into typed observations.
 
 Each side is de-duplicated inside its step rows (no state needed), watermarked on its
-step time and joined on run, vehicle and equal event time.  The time condition lets the
-join drop state once both watermarks pass a step.
+step time and joined on run, vehicle and event time.  As the time is part of the key, a step
+meets only its counterpart, and the join drops its state once both watermarks pass it.
 """
 
 from __future__ import annotations
@@ -17,20 +17,27 @@ from zoneflow.session import run_dir, use_utc
 from zoneflow.sources.tables import read_table, stream_table
 from zoneflow.streaming.runner import run_available
 
+# Added to watermarked times where only the join needs them, so that no step is before the epoch.
+START_SHIFT_S = 10 * 365 * 86_400
+
 
 def join_trace_streams(position_steps: DataFrame, emission_steps: DataFrame,
-                       lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:
+                       lateness_s: int = DEFAULT_LATENESS_S, shift_s: int = 0) -> DataFrame:
     """Raw paired entries (as the batch join) from two streams of step rows, with
-    ``event_time``, the watermarked step time, for later windowing."""
+    ``event_time``, the watermarked step time plus ``shift_s``, for later windowing.
+
+    A new query's watermark stands at the epoch, and rows at or before it count as late.  A
+    positive shift lets traces start at time 0.
+    """
     delay = f"{int(lateness_s)} seconds"
     pos = (ingest.dedupe_step_entries(position_steps, POSITION_ATTRIBUTES)
-           .withColumn("p_time", event_time(F.col("time"))).withWatermark("p_time", delay))
+           .withColumn("p_time", event_time(F.col("time") + shift_s)).withWatermark("p_time", delay))
     em = (ingest.dedupe_step_entries(emission_steps, EMISSION_ATTRIBUTES, keep=("run_id", "time"))
           .select(F.col("run_id").alias("e_run"), F.col("id").alias("e_id"), F.col("time").alias("e_t"),
                   *[a for a in EMISSION_ATTRIBUTES if a != "id"])
-          .withColumn("e_time", event_time(F.col("e_t"))).withWatermark("e_time", delay))
+          .withColumn("e_time", event_time(F.col("e_t") + shift_s)).withWatermark("e_time", delay))
     cond = ((F.col("run_id") == F.col("e_run")) & (F.col("id") == F.col("e_id"))
-            & (F.col("e_time") >= F.col("p_time")) & (F.col("e_time") <= F.col("p_time")))
+            & (F.col("e_time") == F.col("p_time")))
     joined = pos.join(em, cond, "inner")
     return joined.select(
         "run_id", "time", F.col("p_time").alias("event_time"), F.col("id").alias("vehicle_id"),
@@ -43,7 +50,7 @@ def stream_join_traces(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     base = run_dir(spark, "trace-stream-join")
     joined = join_trace_streams(stream_table(spark, folder, "position_steps"),
-                                stream_table(spark, folder, "emission_steps"))
+                                stream_table(spark, folder, "emission_steps"), shift_s=START_SHIFT_S)
     typed = ingest.to_observations(joined)
     run_available(typed.writeStream.format("parquet").option("path", f"{base}/table"), f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
