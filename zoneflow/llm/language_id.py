@@ -28,6 +28,7 @@ UNKNOWN = "und"
 
 # Texts profiled together, and letter groups whose vectors are held at once.
 BATCH_CHARS = 600_000
+BATCH_TEXTS = 256
 BATCH_GROUPS = 8192
 
 _CODE_POINTS = 0x110000
@@ -118,7 +119,7 @@ def predict_language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         best, scores = [], []
-        for _, part in text_chunks(texts.tolist(), BATCH_CHARS):
+        for _, part in text_chunks(texts.tolist(), BATCH_CHARS, BATCH_TEXTS):
             found = profiles(part)
             letters = np.array([any(map(str.isalpha, t)) for t in part])
             if not len(known):

@@ -20,8 +20,8 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 SPACE = "▁"  # stands for a space inside pieces
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Words remembered per Python worker, and the longest that are; about 200 MB at most.
-REMEMBERED_WORDS = 1_000_000
+# Encoded words remembered per Python worker, about 60 MB, and the longest that are.
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
 
 # Characters whose results are worked out, and sent to Spark, in one batch.
@@ -34,13 +34,15 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def text_chunks(texts: Sequence[str | None], max_chars: int = BATCH_CHARS) -> Iterator[tuple[int, list[str]]]:
-    """Cut texts into runs of about ``max_chars`` characters: (place of the first, texts)."""
+def text_chunks(texts: Sequence[str | None], max_chars: int = BATCH_CHARS,
+                max_texts: int | None = None) -> Iterator[tuple[int, list[str]]]:
+    """Cut texts into runs of about ``max_chars`` characters, and at most ``max_texts`` texts:
+    (place of the first, texts)."""
     start, held, chars = 0, [], 0
     for place, text in enumerate(texts):
         held.append(text or "")
         chars += len(held[-1])
-        if chars >= max_chars or place == len(texts) - 1:
+        if chars >= max_chars or len(held) == max_texts or place == len(texts) - 1:
             yield start, held
             start, held, chars = place + 1, [], 0
 
@@ -48,18 +50,20 @@ def text_chunks(texts: Sequence[str | None], max_chars: int = BATCH_CHARS) -> It
 class WordMemory:
     """Bytes worked out once for each word and joined for each text.
 
-    ``learn`` gets new words in sorted order and returns the bytes of each.
+    ``learn`` gets new words in sorted order and returns the bytes of each; up to ``size`` words
+    are remembered.
     """
 
-    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], size: int):
         self.learn = learn
+        self.size = size
         self.known: dict[str, bytes] = {}
 
     def joined(self, texts: list[list[str]]) -> list[bytes]:
         """For each text, given as its words, the joined bytes of its words."""
         words = set(chain.from_iterable(texts))
         new = words - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        if len(self.known) + len(new) > self.size:
             self.known.clear()
             new = words
         new = sorted(new)
@@ -92,7 +96,7 @@ class PieceModel:
                            and self.normalizer.escape_whitespaces and not self.normalizer.remove_extra_whitespaces)
         self.by_word = self.plain_text and not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
         self._spaced_words = re.compile(f"[ {SPACE}]([ {SPACE}]*[^ {SPACE}]*)").findall
-        self._memory = WordMemory(self._encode_words)
+        self._memory = WordMemory(self._encode_words, REMEMBERED_WORDS)
 
     def words(self, text: str) -> list[str]:
         """The text cut at the first space of each run; the model puts a space before every word."""

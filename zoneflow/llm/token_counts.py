@@ -26,6 +26,10 @@ from zoneflow.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
 
+# Words whose counts are remembered per Python worker, about 200 MB; they cost more to work out
+# than an encoding.
+REMEMBERED_WORDS = 1_000_000
+
 
 class PrefixCounter:
     """Token counts at every prefix of a text."""
@@ -39,7 +43,7 @@ class PrefixCounter:
         bare.normalizer_spec.add_dummy_prefix = False
         self.bare = SentencePieceProcessor(model_proto=bare.SerializeToString())
         self._beside: dict[tuple[str, str], bool] = {}
-        self._memory = WordMemory(self._word_steps)
+        self._memory = WordMemory(self._word_steps, REMEMBERED_WORDS)
 
     def _size(self, token: str) -> int:
         return 1 if token in self.model.ids else len(token.encode())
