@@ -4,12 +4,14 @@
                               [--attributes speed,co2,noise] [--style text|epoch|table] [--approx]
     python -m zoneflow windows --tables DIR --out DIR [--window 60] [--slide 30] [--attributes ...]
     python -m zoneflow ingest --tables DIR --out DIR [--limit N]
+    python -m zoneflow ingest --positions FILE --emissions FILE --out DIR [--limit N]
 
 ``stream`` runs the landmark stream over everything available in the observation feed
-and stops; run it again with the same checkpoint to continue where it stopped.
+and stops; run it again with the same checkpoint to continue where it stopped.  With
+``--every SECONDS`` it keeps running until stopped.
 ``windows`` writes batch window statistics as Parquet.  ``ingest`` pairs the two traces,
 lands the observations and publishes one JSON message per observation, optionally only
-the first N in file order.
+the first N in file order.  The traces are step tables, or XML files, which are landed first.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="job", required=True)
     for name in ("stream", "windows", "ingest"):
         s = sub.add_parser(name)
-        s.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+        s.add_argument("--tables", required=name != "ingest", help="folder holding <table>.parquet inputs")
         s.add_argument("--out", required=True, help="output folder")
         s.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
         if name in ("stream", "windows"):
@@ -44,14 +46,27 @@ def _parser() -> argparse.ArgumentParser:
                            help="observation topic (table name, folder under --source, or Kafka topic)")
             s.add_argument("--source", default=None,
                            help="where the topic lives (default: --tables; Kafka: bootstrap servers)")
+            s.add_argument("--starting", choices=("earliest", "latest"), default="earliest",
+                           help="first message of a new checkpoint (latest: Kafka only)")
+            s.add_argument("--every", type=float, default=None, metavar="SECONDS",
+                           help="keep running, looking for new messages at this interval")
+            s.add_argument("--out-topic", default=None,
+                           help="publish JSON results to this Kafka topic; --out then names the brokers")
         if name == "ingest":
+            s.add_argument("--positions", help="position trace XML, instead of --tables")
+            s.add_argument("--emissions", help="emission trace XML, instead of --tables")
             s.add_argument("--limit", type=int, default=None, help="publish only the first N observations")
     return p
 
 
 def run(spark, argv) -> None:
     """Run one job, given as command-line arguments, on an existing session."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "ingest" and bool(args.tables) == bool(args.positions and args.emissions):
+        parser.error("ingest takes either --tables or both --positions and --emissions")
+    if args.job == "stream" and args.out_topic and args.style == "table":
+        parser.error("--out-topic takes JSON results: --style text or epoch")
     from zoneflow.sources.tables import read_table
 
     count = "approx" if getattr(args, "approx", False) else "exact"
@@ -59,20 +74,24 @@ def run(spark, argv) -> None:
         from zoneflow.sources.messages import stream_messages
         from zoneflow.streaming.landmark_stream import start_landmark_stream
         style = None if args.style == "table" else args.style
-        feed = stream_messages(spark, args.source or args.tables, args.topic, fmt=args.format)
-        start_landmark_stream(feed,
-                              read_table(spark, args.tables, "landmarks"), args.out, args.checkpoint,
-                              style, args.attributes, count, args.window, args.slide, args.radius, args.lateness)
+        feed = stream_messages(spark, args.source or args.tables, args.topic, args.format, args.starting)
+        query = start_landmark_stream(
+            feed, read_table(spark, args.tables, "landmarks"), args.out, args.checkpoint,
+            style, args.attributes, count, args.window, args.slide, args.radius, args.lateness,
+            "kafka" if args.out_topic else "text", args.out_topic, args.every)
+        query.awaitTermination()
     elif args.job == "windows":
         from zoneflow.plans.analytics import landmark_analytics
         landmark_analytics(spark, args.tables, args.radius, args.window, args.slide, args.attributes,
                            count).write.parquet(args.out)
     else:
         from zoneflow.operators import decode, ingest
-        from zoneflow.plans.ingest import OBSERVATION_COLUMNS, trace_observations
+        from zoneflow.plans.ingest import OBSERVATION_COLUMNS, land_trace_files, trace_observations
         from zoneflow.schemas import OBSERVATION_FIELDS
         from zoneflow.sources.messages import publish_messages
-        obs = trace_observations(spark, args.tables, keep=("run_id", "step_id", "pos"))
+        if args.positions:
+            land_trace_files(spark, args.positions, args.emissions, f"{args.out}/traces")
+        obs = trace_observations(spark, args.tables or f"{args.out}/traces", keep=("run_id", "step_id", "pos"))
         if args.limit is not None:
             obs = ingest.first_observations(obs, args.limit)
         obs.select(*OBSERVATION_COLUMNS).write.parquet(f"{args.out}/observations")

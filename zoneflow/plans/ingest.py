@@ -4,13 +4,14 @@ observations, report mismatched steps, and land and publish the observations."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zoneflow.operators import decode, ingest
 from zoneflow.schemas import EMISSION_ATTRIBUTES, OBSERVATION_FIELDS, POSITION_ATTRIBUTES
 from zoneflow.session import run_dir
 from zoneflow.sources.messages import publish_messages
 from zoneflow.sources.tables import read_table
-from zoneflow.sources.traces import unnest_steps
+from zoneflow.sources.traces import MALFORMED, read_trace_step_times, read_trace_steps_xml, unnest_steps
 
 OBSERVATION_COLUMNS = ("run_id",) + OBSERVATION_FIELDS
 
@@ -79,6 +80,28 @@ def ingest_traces(spark: SparkSession, folder: str, target: str | None = None) -
     return landed
 
 
+def land_trace_files(spark: SparkSession, positions: str, emissions: str, target: str) -> None:
+    """Land two trace XML files (or folders of ``run_id=N`` folders) as the tables the other jobs read.
+
+    Writes ``position_steps.parquet``, ``emission_steps.parquet`` and ``malformed_steps.parquet``
+    (trace, run_id, time, and the text of each step that could not be parsed) under ``target``.
+    Files without a run are run 0.  ``step_id`` orders steps by run and time, to the
+    millisecond.
+    """
+    malformed = []
+    for trace, path, attributes in (("position", positions, POSITION_ATTRIBUTES), ("emission", emissions, EMISSION_ATTRIBUTES)):
+        steps = read_trace_steps_xml(spark, path, attributes)
+        times = read_trace_step_times(spark, path).where("self_closing AND time IS NOT NULL")
+        steps = steps.unionByName(times.drop("self_closing"), allowMissingColumns=True)
+        run = F.col("run_id").cast("long") if "run_id" in steps.columns else F.lit(0).cast("long")
+        step_id = F.shiftleft(run, 40) + F.round(F.col("time") * 1000).cast("long")
+        read = f"{target}/{trace}_steps_read"
+        steps.select(step_id.alias("step_id"), run.alias("run_id"), "time", "vehicles", MALFORMED).write.parquet(read)
+        landed = spark.read.parquet(read)
+        landed.where(F.col(MALFORMED).isNull()).drop(MALFORMED).write.parquet(f"{target}/{trace}_steps.parquet")
+        malformed.append(landed.where(F.col(MALFORMED).isNotNull())
+                         .select(F.lit(trace).alias("trace"), "run_id", "time", MALFORMED))
+    malformed[0].union(malformed[1]).write.parquet(f"{target}/malformed_steps.parquet")
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.

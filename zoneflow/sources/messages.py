@@ -1,8 +1,10 @@
 """Message topics: the observation feed and the result feed.
 
-A topic is read as rows with a ``value`` text column: from Kafka (``fmt='kafka'``, with
-partition and offset), from a landed Parquet table of messages (``fmt='table'``), or from
-a folder of text files holding one value per line (``fmt='text'``, ``<source>/<topic>``).
+A topic is read as rows with a ``value`` text column: from Kafka (``fmt='kafka'``), from a landed
+Parquet table of messages (``fmt='table'``), or from a folder of text files holding one value per
+line (``fmt='text'``, ``<source>/<topic>``).  All have ``msg_id``, ``topic_partition``,
+``msg_offset`` and ``broker_time`` too.  A Kafka message's id packs its offset and partition into
+one number.  Lines of text have no id or offset, and their file's time as ``broker_time``.
 Values are published keyless, one message per row, to Kafka or to a text folder, so a text
 folder written by one job is a topic another job can read or stream.
 """
@@ -22,8 +24,12 @@ def _kafka_reader(reader, servers: str, topic: str, starting: str):
             .option("startingOffsets", starting))
 
 
+PARTITION_BITS = 16  # of a Kafka message's id
+
+
 def _kafka_values(df: DataFrame) -> DataFrame:
     return df.select(
+        F.shiftleft(F.col("offset").cast("long"), PARTITION_BITS).bitwiseOR(F.col("partition").cast("long")).alias("msg_id"),
         F.col("partition").cast("int").alias("topic_partition"),
         F.col("offset").cast("long").alias("msg_offset"),
         F.col("value").cast("string").alias("value"),
@@ -31,6 +37,21 @@ def _kafka_values(df: DataFrame) -> DataFrame:
     )
 
 
+def _text_values(df: DataFrame) -> DataFrame:
+    return df.select(
+        F.lit(None).cast("long").alias("msg_id"),
+        F.lit(None).cast("int").alias("topic_partition"),
+        F.lit(None).cast("long").alias("msg_offset"),
+        "value",
+        F.col("_metadata.file_modification_time").alias("broker_time"),
+    )
+
+
+def _check_starting(starting: str) -> None:
+    if starting not in ("earliest", "latest"):
+        raise ValueError(f"starting position must be 'earliest' or 'latest', not {starting!r}")
+
+
 def read_messages(spark: SparkSession, source: str, topic: str, fmt: str = "table",
                   starting: str = "earliest") -> DataFrame:
     """Batch read of a topic's messages, values as UTF-8 text.
@@ -38,14 +59,13 @@ def read_messages(spark: SparkSession, source: str, topic: str, fmt: str = "tabl
     ``starting='earliest'`` reads every message, redeliveries included; ``'latest'``
     reads only what arrives after the start, which for a finished feed is nothing.
     """
-    if starting not in ("earliest", "latest"):
-        raise ValueError(f"starting position must be 'earliest' or 'latest', not {starting!r}")
+    _check_starting(starting)
     if fmt == "kafka":
         # A batch read ends at the latest offset, so starting there reads nothing.
         df = _kafka_reader(spark.read, source, topic, "earliest").option("endingOffsets", "latest").load()
         values = _kafka_values(df)
     elif fmt == "text":
-        values = spark.read.text(f"{source.rstrip('/')}/{topic}")
+        values = _text_values(spark.read.text(f"{source.rstrip('/')}/{topic}"))
     else:
         values = read_table(spark, source, topic)
     return values.where(F.lit(False)) if starting == "latest" else values
@@ -53,14 +73,20 @@ def read_messages(spark: SparkSession, source: str, topic: str, fmt: str = "tabl
 
 def stream_messages(spark: SparkSession, source: str, topic: str, fmt: str = "table",
                     starting: str = "earliest", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic's messages (Kafka, or a folder of landed message files)."""
+    """Streaming read of a topic's messages (Kafka, or a folder of landed message files).
+
+    Only Kafka can start at the latest message: a stream of files always begins with those there.
+    """
+    _check_starting(starting)
     if fmt == "kafka":
         return _kafka_values(_kafka_reader(spark.readStream, source, topic, starting).load())
+    if starting == "latest":
+        raise ValueError(f"a {fmt} topic can only be streamed from the earliest message")
     if fmt == "text":
         reader = spark.readStream
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.text(f"{source.rstrip('/')}/{topic}")
+        return _text_values(reader.text(f"{source.rstrip('/')}/{topic}"))
     return stream_table(spark, source, topic, max_files_per_trigger)
 
 

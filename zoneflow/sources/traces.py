@@ -28,11 +28,16 @@ def unnest_steps(steps: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _step_schema(attributes: tuple[str, ...]) -> T.StructType:
-    vehicle = T.StructType([T.StructField(f"_{a}", T.StringType(), True) for a in attributes])
+# Holds the text of a step that could not be parsed.
+MALFORMED = "malformed"
+
+
+def _step_schema(attributes: tuple[str, ...], entry_tag: str) -> T.StructType:
+    entry = T.StructType([T.StructField(f"_{a}", T.StringType(), True) for a in attributes])
     return T.StructType([
         T.StructField("_time", T.DoubleType(), True),
-        T.StructField("vehicle", T.ArrayType(vehicle), True),
+        T.StructField(entry_tag, T.ArrayType(entry), True),
+        T.StructField(MALFORMED, T.StringType(), True),
     ])
 
 
@@ -44,43 +49,56 @@ def _records(spark: SparkSession, path: str, close: str, stream: bool, partition
     return spark.readStream.schema(schema).option("lineSep", close).text(path)
 
 
-def read_trace_xml(spark: SparkSession, path: str,
-                   attributes: tuple[str, ...] = POSITION_ATTRIBUTES,
-                   row_tag: str = "timestep", entry_tag: str = "vehicle",
-                   stream: bool = False, partitions: str = "") -> DataFrame:
-    """Read trace XML files of any size, one row per ``vehicle`` element.
+def read_trace_steps_xml(spark: SparkSession, path: str,
+                         attributes: tuple[str, ...] = POSITION_ATTRIBUTES,
+                         row_tag: str = "timestep", entry_tag: str = "vehicle",
+                         stream: bool = False, partitions: str = "") -> DataFrame:
+    """Read trace XML files of any size, one row per ``timestep`` element that is not self-closing.
 
     The files are read as text records ending at ``</timestep>``, so a large file splits
     into many tasks at record boundaries (the XML source reads a whole file in one task).
-    Each record holds exactly one step that has children, possibly preceded by
-    self-closing empty steps; the text from its last ``<timestep`` is parsed with a
+    Each record holds at most one step with content, its last; that text is parsed with a
     declared schema, attributes as text with their spaces kept.  Partition folders in
     ``path`` (such as ``run_id=7``) become columns; a stream (``stream=True``) reads new
     files as they land and names those columns in ``partitions``, such as ``"run_id int"``.
 
-    Columns: partition columns, time, pos, then ``attributes``.
+    Columns: partition columns, time, ``vehicles`` (a list of attribute structs) and
+    ``malformed``, the text of a step that is broken, cut off or without a numeric time.  Such a
+    step has null vehicles.  A file cut off exactly between two entries cannot be told from a
+    whole one.
     """
     close = f"</{row_tag}>"
     records = _records(spark, path, close, stream, partitions)
     partition_cols = [c for c in records.columns if c != "value"]
     start = F.expr(f"length(value) - locate(reverse('<{row_tag}'), reverse(value)) - {len(row_tag)} + 1")
-    step_text = F.when(
-        F.col("value").contains(f"<{row_tag}"),
-        F.concat(F.substring(F.col("value"), start, F.lit(1 << 30)), F.lit(close)),
-    )
-    options = {"rowTag": row_tag, "ignoreSurroundingSpaces": "false", "attributePrefix": "_"}
-    schema = _step_schema(attributes)
-    if entry_tag != "vehicle":
-        schema = T.StructType([schema["_time"], T.StructField(entry_tag, schema["vehicle"].dataType)])
-    parsed = records.select(*partition_cols, F.from_xml(step_text, schema, options).alias("s"))
+    last_step = F.when(F.col("value").contains(f"<{row_tag}"), F.substring(F.col("value"), start, F.lit(1 << 30)))
+    steps = records.select(*partition_cols, last_step.alias("step"))
+    # What follows the last close tag of a file may end in a self-closing step.
+    steps = steps.where(F.col("step").isNotNull() & ~F.col("step").rlike(r"^<[^>]*/>"))
+    options = {"rowTag": row_tag, "ignoreSurroundingSpaces": "false", "attributePrefix": "_",
+               "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+    text = F.concat("step", F.lit(close))
+    parsed = steps.select(*partition_cols, "step", F.from_xml(text, _step_schema(attributes, entry_tag), options).alias("s"))
+    broken = F.col(f"s.{MALFORMED}").isNotNull() | F.col("s._time").isNull()
+    entries = F.transform(F.col(f"s.{entry_tag}"), lambda v: F.struct(*[v[f"_{a}"].alias(a) for a in attributes]))
     return parsed.select(
-        *partition_cols,
-        F.col("s._time").alias("time"),
-        F.posexplode(f"s.{entry_tag}").alias("pos", "v"),
-    ).select(
-        *partition_cols, "time", F.col("pos").cast("int").alias("pos"),
-        *[F.col(f"v._{a}").alias(a) for a in attributes],
-    )
+        *partition_cols, F.col("s._time").alias("time"), F.when(~broken, entries).alias("vehicles"),
+        F.when(broken, F.col("step")).alias(MALFORMED))
+
+
+def read_trace_xml(spark: SparkSession, path: str,
+                   attributes: tuple[str, ...] = POSITION_ATTRIBUTES,
+                   row_tag: str = "timestep", entry_tag: str = "vehicle",
+                   stream: bool = False, partitions: str = "") -> DataFrame:
+    """Read trace XML files of any size, one row per ``vehicle`` element.
+
+    Steps are read by :func:`read_trace_steps_xml`, which also reports those it cannot parse.
+    Columns: partition columns, time, pos, then ``attributes``.
+    """
+    steps = read_trace_steps_xml(spark, path, attributes, row_tag, entry_tag, stream, partitions)
+    partition_cols = [c for c in steps.columns if c not in ("time", "vehicles", MALFORMED)]
+    return steps.select(*partition_cols, "time", F.posexplode("vehicles").alias("pos", "v")).select(
+        *partition_cols, "time", F.col("pos").cast("int").alias("pos"), *[F.col(f"v.{a}").alias(a) for a in attributes])
 
 
 def read_trace_step_times(spark: SparkSession, path: str, row_tag: str = "timestep",

@@ -17,7 +17,7 @@ from zoneflow.schemas import DEFAULT_LATENESS_S, DEFAULT_RADIUS_M, DEFAULT_WINDO
 from zoneflow.session import run_dir, use_utc
 from zoneflow.sources.messages import publish_messages, stream_messages
 from zoneflow.sources.tables import read_table
-from zoneflow.streaming.runner import run_available
+from zoneflow.streaming.runner import run_available, run_every
 
 FEED = "vehicle_messages"
 
@@ -44,8 +44,14 @@ def result_message_schema(style: str, metrics) -> T.StructType:
 def start_landmark_stream(messages: DataFrame, landmarks: DataFrame, sink: str, checkpoint: str,
                           style: str | None = "text", attributes: str | None = None, count: str = "exact",
                           window_s: int = DEFAULT_WINDOW_S, slide_s: int | None = None,
-                          radius_m: float = DEFAULT_RADIUS_M, lateness_s: int = DEFAULT_LATENESS_S):
-    """Run the job over all available messages; publish JSON (``style``) or a table (None)."""
+                          radius_m: float = DEFAULT_RADIUS_M, lateness_s: int = DEFAULT_LATENESS_S,
+                          sink_format: str = "text", sink_topic: str | None = None, every_s: float | None = None):
+    """Publish closed windows as JSON (``style``) or append them to a Parquet table (None).
+
+    JSON goes to the text folder ``sink``, or with ``sink_format='kafka'`` to ``sink_topic`` on
+    the brokers ``sink``.  The job runs over all available messages and ends, or with ``every_s``
+    looks for new ones at that interval until the returned query is stopped.
+    """
     metrics = windows.parse_metrics(attributes)
     stats = landmark_results_stream(messages, landmarks, radius_m, window_s, slide_s,
                                     ",".join(metrics), count, lateness_s)
@@ -53,8 +59,8 @@ def start_landmark_stream(messages: DataFrame, landmarks: DataFrame, sink: str,
         writer = stats.writeStream.format("parquet").option("path", sink)
     else:
         formatted = results.format_results(stats, style, metrics=metrics)
-        writer = publish_messages(decode.encode_json(formatted, formatted.columns), sink)
-    return run_available(writer, checkpoint)
+        writer = publish_messages(decode.encode_json(formatted, formatted.columns), sink, sink_topic, sink_format)
+    return run_available(writer, checkpoint) if every_s is None else run_every(writer, checkpoint, every_s)
 
 
 def read_published_results(spark: SparkSession, sink: str, style: str, attributes: str | None = None) -> DataFrame:

@@ -19,11 +19,15 @@ def maintain_latest(messages: DataFrame, table: str, checkpoint: str, by: str =
                     arrival_col: str = "msg_id"):
     """Keep the latest result per (processor, location) in ``table`` as messages arrive.
 
-    The stream's state holds one row per key (update mode); every micro-batch writes the
-    keys it changed to its own ``batch_id`` folder, so the current row of a key is the one
-    in its newest folder (see :func:`read_latest`).  A retried batch overwrites itself.
+    The stream's state holds one row per key, and every micro-batch writes the whole table to
+    its own ``batch_id`` folder, so readers open one folder however many batches there were (see
+    :func:`read_latest`).  The folder before stays for readers that have just opened it; older
+    ones of the same run are removed.  A retried batch overwrites itself.
+
+    ``arrival_col`` orders messages by arrival; text topics have only ``broker_time``.
     """
     keep = tuple(dict.fromkeys(("msg_id", arrival_col)))
+    spark, written = messages.sparkSession, []
     decoded = decode.decode_results(messages, keep=keep).where(
         F.col("processor").isNotNull() & F.col("location").isNotNull())
     order = F.col(arrival_col) if by == "arrival" else F.struct("window_end", arrival_col)
@@ -33,17 +37,24 @@ def maintain_latest(messages: DataFrame, table: str, checkpoint: str, by: str =
     rows = latest.select("processor", "location", *[F.col(f"r.{f}").alias(f) for f in _FIELDS])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        written.append(f"{table}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(written[-1])
+        if len(written) > 2:
+            _remove_folder(spark, written.pop(0))
+
+    return run_available(rows.writeStream.foreachBatch(upsert), checkpoint, output_mode="complete")
+
 
-    return run_available(rows.writeStream.foreachBatch(upsert), checkpoint, output_mode="update")
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """The current latest-results table: each key's row from its newest batch."""
-    changes = spark.read.parquet(table)
-    newest = changes.groupBy("processor", "location").agg(
-        F.max_by(F.struct(*_FIELDS), "batch_id").alias("r"))
-    return newest.select("processor", "location", *[F.col(f"r.{f}").alias(f) for f in _FIELDS])
+    """The current latest-results table, as the newest batch wrote it."""
+    batches = spark.read.parquet(table)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    return batches.where(F.col("batch_id") == F.lit(newest)).select("processor", "location", *_FIELDS)
 
 
 def latest_results_dashboard(spark: SparkSession, folder: str) -> DataFrame:

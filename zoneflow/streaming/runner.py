@@ -1,4 +1,4 @@
-"""Running a streaming query to the end of its available input."""
+"""Running a streaming query: over the input there is, or until it is stopped."""
 
 from __future__ import annotations
 
@@ -21,6 +21,16 @@ def run_available(writer: DataStreamWriter, checkpoint: str, output_mode: str =
     return query
 
 
+def run_every(writer: DataStreamWriter, checkpoint: str, seconds: float, output_mode: str = "append") -> StreamingQuery:
+    """Start a query that looks for new input every ``seconds`` and keeps running.
+
+    Returns at once; the caller waits for the query or stops it.  A later run with the same
+    checkpoint, of either kind, resumes where this one stopped.
+    """
+    return (writer.option("checkpointLocation", checkpoint).outputMode(output_mode)
+            .trigger(processingTime=f"{round(seconds * 1000)} milliseconds").start())
+
+
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     """Input rows the query's stateful operators dropped as too late, over its run."""
     return sum(op.get("numRowsDroppedByWatermark", 0)
