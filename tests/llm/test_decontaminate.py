@@ -33,3 +33,18 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     assert benchmark_leaks(documents.limit(0), items).collect() == []
     assert benchmark_leaks(documents, items.limit(0)).collect() == []
+
+
+def leaks(spark, texts, questions):
+    """(document, question) by place in the lists."""
+    found = benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                            spark.createDataFrame(list(enumerate(questions)), "item_id long, text string"))
+    return sorted((r.doc_id, r.item_id) for r in found.collect())
+
+
+def test_copies_do_not_hide_each_other(spark):
+    changed = QUESTION.replace("Anna", "Zoe").replace("Tom", "Max").replace("12", "31").replace("7", "9")
+    longer = changed.replace("at the market", "at the old and very busy market")
+    apart = QUESTION.replace("home. How", "home. " + "the river walks past green stones " * 50 + "How")
+    assert leaks(spark, [f"{QUESTION} {changed}", f"{longer} then {QUESTION} {changed}", apart], [QUESTION]) == [
+        (0, 0), (1, 0), (2, 0)]

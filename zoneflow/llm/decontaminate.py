@@ -57,9 +57,10 @@ def _template(words: Column) -> Column:
 
 
 def _windows(codes: Column) -> Column:
-    """Hashes of all windows of an array of word codes, in order."""
-    starts = F.when(F.size(codes) >= WINDOW_WORDS, F.sequence(F.lit(0), F.size(codes) - WINDOW_WORDS))
-    return F.transform(starts, lambda i: F.xxhash64(*(F.get(codes, i + n) for n in range(WINDOW_WORDS))))
+    """(at, window): the place and hash of every window of an array of word codes."""
+    starts = F.slice(F.sequence(F.lit(0), F.size(codes)), 1, F.greatest(F.size(codes) - WINDOW_WORDS + 1, F.lit(0)))
+    return F.transform(starts, lambda i: F.struct(
+        i.alias("at"), F.xxhash64(*(F.get(codes, i + n) for n in range(WINDOW_WORDS))).alias("window")))
 
 
 def _templates(table: DataFrame) -> DataFrame:
@@ -71,21 +72,51 @@ def _templates(table: DataFrame) -> DataFrame:
     return words.withColumn("codes", _template(F.col("words")))
 
 
-def _slots(table: DataFrame, key: str) -> DataFrame:
-    """(key, window, slots) for windows with placeholders: the words that stood there."""
-    rows = _templates(table).select(key, "words", "codes", F.posexplode(_windows(F.col("codes"))).alias("at", "window"))
-    inside = F.arrays_zip(F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("word"),
-                          F.slice("codes", F.col("at") + 1, WINDOW_WORDS).alias("code"))
+def _places(table: DataFrame, key: str) -> DataFrame:
+    """(key, length, at, window, slots) of all windows: the words that stood at placeholders."""
+    rows = _templates(table).select(key, "words", "codes", F.explode(_windows(F.col("codes"))).alias("w"))
+    inside = F.arrays_zip(F.slice("words", F.col("w.at") + 1, WINDOW_WORDS).alias("word"),
+                          F.slice("codes", F.col("w.at") + 1, WINDOW_WORDS).alias("code"))
     held = F.filter(inside, lambda w: _is_placeholder(w["code"]))
-    return rows.select(key, "window", held["word"].alias("slots")).filter(F.size("slots") > 0)
+    return rows.select(key, F.size("words").alias("length"), "w.at", "w.window", held["word"].alias("slots"))
+
+
+def _best_copies(matches: DataFrame, min_overlap: float) -> DataFrame:
+    """(doc, item, overlap, consistency) of the best copy of each question in each document.
+
+    Takes one row per pair of equal windows.  A copy's windows keep their distance from the
+    question's, give or take the words added or left out.  So a copy is looked for in stretches
+    as long as the question, which overlap by half and hold no second whole copy, and also in the
+    whole document, for questions with much text between their parts.
+    """
+    by_copy = ["doc", "item", "size", "part"]
+    start, length = F.col("start"), F.col("length")
+    lines = matches.withColumn("start", F.col("found_at") - F.col("at")).groupBy("doc", "item", "size", "length", "start").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("slots") == F.col("found")).alias("same"),
+        F.collect_list(F.struct("at", "slots", "found")).alias("windows"))
+    parts = F.array(F.lit(None).cast("long"), 2 * F.floor(start / length), 2 * F.floor(start / length + 0.5) + 1)
+    # Of several windows for one place, that of the longest match counts, then that with most equal values.
+    chosen = (lines.withColumn("part", F.explode(parts)).withColumn("w", F.explode("windows"))
+              .groupBy(*by_copy, "w.at").agg(F.max_by("w", F.struct("n", "same", -start)).alias("w")))
+    pairs = F.flatten(F.collect_list(F.arrays_zip(F.col("w.slots").alias("slot"), F.col("w.found").alias("found"))))
+    copies = (chosen.groupBy(*by_copy).agg((F.count(F.lit(1)) / F.col("size")).alias("overlap"), pairs.alias("pairs"))
+              .filter(F.col("overlap") >= min_overlap))
+    by_copy.append("overlap")
+    values = (copies.select(*by_copy, F.explode_outer("pairs").alias("pair"))
+              .groupBy(*by_copy, "pair.slot", "pair.found").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy(*by_copy, "slot").agg(F.max("n").alias("usual"), F.sum("n").alias("n")))
+    agreed = values.groupBy(*by_copy).agg((F.sum("usual") / F.sum("n")).alias("consistency"))
+    best = (agreed.filter(F.col("consistency") >= min_overlap).groupBy("doc", "item")
+            .agg(F.max(F.struct("overlap", "consistency")).alias("best")))
+    return best.select("doc", "item", "best.overlap", "best.consistency")
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     item_col: str = "item_id", item_text_col: str = "text", min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """(id, item, overlap, consistency): the documents that hold a benchmark question.
 
-    ``overlap`` is the share of the question's template windows found in the document, and
-    ``consistency`` the share of its values whose counterpart in the document is always the
+    ``overlap`` is the share of the question's template windows found in one copy of it, and
+    ``consistency`` the share of its values whose counterpart in that copy is always the
     same; both are at least ``min_overlap``.  Questions of fewer than five words have no window
     and are not searched for.  Null texts hold nothing; rows without an id are left out; rows
     that share an id count as one document.
@@ -93,28 +124,20 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     source = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna()
 
-    def windows(table: DataFrame, key: str) -> DataFrame:
-        return _templates(table).select(key, F.explode(_windows(F.col("codes"))).alias("window"))
-
-    wanted = windows(items, "item").distinct().checkpoint()
-    sizes = wanted.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
-    held = windows(source, "doc").join(broadcast_if_small(wanted), "window")
-    shared = (held.groupBy("doc", "item").agg(F.count_distinct("window").alias("shared")).join(sizes, "item")
-              .withColumn("overlap", F.col("shared") / F.col("size")).filter(F.col("overlap") >= min_overlap)
-              .select("doc", "item", "overlap").checkpoint())
+    asked = _places(items, "item").groupBy("item", "length", "window").agg(F.min(F.struct("at", "slots")).alias("w"))
+    asked = asked.select("item", "length", "window", "w.*").checkpoint()
+    sizes = asked.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
+    wanted = asked.groupBy("item", "window").agg(F.count(F.lit(1)).alias("times"))
+    held = _templates(source).select("doc", F.explode(_windows(F.col("codes"))["window"]).alias("window"))
+    shared = (held.join(broadcast_if_small(wanted), "window").distinct()
+              .groupBy("doc", "item").agg(F.sum("times").alias("shared")).join(sizes, "item")
+              .filter(F.col("shared") / F.col("size") >= min_overlap).select("doc", "item", "size").checkpoint())
 
     # Only documents with enough shared windows are looked at again.
     suspects = source.join(shared.select("doc").distinct(), "doc", "left_semi")
-    theirs = _slots(suspects, "doc").withColumnRenamed("slots", "found")
-    asked = _slots(items, "item").groupBy("item", "window").agg(F.min("slots").alias("slots"))
-    pairs = (shared.join(asked, "item").join(theirs, ["doc", "window"])
-             .select("doc", "item", F.explode(F.arrays_zip("slots", "found")).alias("pair"))
-             .groupBy("doc", "item", "pair.slots", "pair.found").agg(F.count(F.lit(1)).alias("n")))
-    values = pairs.groupBy("doc", "item", "slots").agg(F.max("n").alias("usual"), F.sum("n").alias("n"))
-    agreed = values.groupBy("doc", "item").agg((F.sum("usual") / F.sum("n")).alias("consistency"))
-    leaks = shared.join(agreed, ["doc", "item"], "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
-    return leaks.filter(F.col("consistency") >= min_overlap).select(
-        F.col("doc").alias(id_col), F.col("item").alias(item_col), "overlap", "consistency")
+    theirs = _places(suspects, "doc").select("doc", "window", F.col("at").alias("found_at"), F.col("slots").alias("found"))
+    leaks = _best_copies(shared.join(asked, "item").join(theirs, ["doc", "window"]), min_overlap)
+    return leaks.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "overlap", "consistency")
 
 
 def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
