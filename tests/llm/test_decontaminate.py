@@ -48,3 +48,8 @@ def test_copies_do_not_hide_each_other(spark):
     apart = QUESTION.replace("home. How", "home. " + "the river walks past green stones " * 50 + "How")
     assert leaks(spark, [f"{QUESTION} {changed}", f"{longer} then {QUESTION} {changed}", apart], [QUESTION]) == [
         (0, 0), (1, 0), (2, 0)]
+
+
+def test_runs_of_values(spark):
+    series = "Which number comes next in the series 1, 1, 2, 3, 5, 8, 13, 21, 34, 55 and why?"
+    assert leaks(spark, [f"They asked: {series} Nobody knew."], [series]) == [(0, 0)]

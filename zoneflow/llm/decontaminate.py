@@ -124,8 +124,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     source = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna()
 
-    asked = _places(items, "item").groupBy("item", "length", "window").agg(F.min(F.struct("at", "slots")).alias("w"))
-    asked = asked.select("item", "length", "window", "w.*").checkpoint()
+    asked = _places(items, "item").checkpoint()
     sizes = asked.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
     wanted = asked.groupBy("item", "window").agg(F.count(F.lit(1)).alias("times"))
     held = _templates(source).select("doc", F.explode(_windows(F.col("codes"))["window"]).alias("window"))
