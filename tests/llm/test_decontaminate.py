@@ -53,3 +53,11 @@ def test_copies_do_not_hide_each_other(spark):
 def test_runs_of_values(spark):
     series = "Which number comes next in the series 1, 1, 2, 3, 5, 8, 13, 21, 34, 55 and why?"
     assert leaks(spark, [f"They asked: {series} Nobody knew."], [series]) == [(0, 0)]
+
+
+def test_questions_of_values_only(spark):
+    title = "Who Wrote The First Book About Rivers And Mountains"
+    numbers = "3 9 27 81 243 729 2187"
+    texts = ["A Short Walk Through Old Green Hills Near My Town, and then home", "In the table: 1 2 3 4 5 6 7 8 9 10 11 12",
+             f"here: {title.lower()}?", f"1 2 3 4 5 {numbers} 1 2 3 4"]
+    assert leaks(spark, texts, [title, numbers]) == [(2, 0), (3, 1)]

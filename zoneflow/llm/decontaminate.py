@@ -5,7 +5,8 @@ words, become typed placeholders.  Windows of five template words are hashed, an
 are joined with the benchmark on them.  A document that holds most windows of a question is then
 checked for consistency: where the question repeats a value, the document must repeat its own
 value in the same places.  That keeps re-parameterised questions apart from texts that merely
-follow the same pattern.
+follow the same pattern.  A question with hardly a word besides its values, such as one in title
+case, has a template that fits many texts; it is searched for word by word instead.
 
 Everything is a DataFrame expression.
 """
@@ -20,6 +21,8 @@ from zoneflow.sources.tables import read_table
 
 WINDOW_WORDS = 5
 MIN_OVERLAP = 0.8
+# Different ordinary words that a question needs to be known by its template.
+TEMPLATE_WORDS = 3
 
 UNITS = ("mm", "cm", "m", "km", "inches", "feet", "miles", "g", "kg", "pounds", "ml", "l", "litres", "liters", "seconds",
          "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "cents", "mph")
@@ -63,24 +66,30 @@ def _windows(codes: Column) -> Column:
         i.alias("at"), F.xxhash64(*(F.get(codes, i + n) for n in range(WINDOW_WORDS))).alias("window")))
 
 
-def _templates(table: DataFrame) -> DataFrame:
-    """(key, words, codes) from (key, text).
+def _coded(table: DataFrame, exact: bool) -> DataFrame:
+    """(key, words, codes) from (key, text): a template, or if exact, every word's hash in any case.
 
     Each step has its own projection: an array used inside a lambda must be a finished column.
     """
-    words = table.withColumn("words", F.array_remove(F.split("text", r"[^\p{L}\p{N}]+"), "")).drop("text")
-    return words.withColumn("codes", _template(F.col("words")))
+    text = F.lower("text") if exact else F.col("text")
+    words = table.withColumn("words", F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")).drop("text")
+    return words.withColumn("codes", F.transform("words", lambda w: F.xxhash64(w)) if exact else _template(F.col("words")))
 
 
-def _places(table: DataFrame, key: str) -> DataFrame:
+def _places(table: DataFrame, key: str, exact: bool) -> DataFrame:
     """(key, length, at, window, slots) of all windows: the words that stood at placeholders."""
-    rows = _templates(table).select(key, "words", "codes", F.explode(_windows(F.col("codes"))).alias("w"))
+    rows = _coded(table, exact).select(key, "words", "codes", F.explode(_windows(F.col("codes"))).alias("w"))
     inside = F.arrays_zip(F.slice("words", F.col("w.at") + 1, WINDOW_WORDS).alias("word"),
                           F.slice("codes", F.col("w.at") + 1, WINDOW_WORDS).alias("code"))
     held = F.filter(inside, lambda w: _is_placeholder(w["code"]))
     return rows.select(key, F.size("words").alias("length"), "w.at", "w.window", held["word"].alias("slots"))
 
 
+def _has_words(slots: Column) -> Column:
+    """Whether a window has an ordinary word."""
+    return F.size(slots) < WINDOW_WORDS
+
+
 def _best_copies(matches: DataFrame, min_overlap: float) -> DataFrame:
     """(doc, item, overlap, consistency) of the best copy of each question in each document.
 
@@ -89,9 +98,10 @@ def _best_copies(matches: DataFrame, min_overlap: float) -> DataFrame:
     as long as the question, which overlap by half and hold no second whole copy, and also in the
     whole document, for questions with much text between their parts.
     """
-    by_copy = ["doc", "item", "size", "part"]
+    by_copy = ["doc", "item", "size", "worded", "part"]
     start, length = F.col("start"), F.col("length")
-    lines = matches.withColumn("start", F.col("found_at") - F.col("at")).groupBy("doc", "item", "size", "length", "start").agg(
+    lines = matches.withColumn("start", F.col("found_at") - F.col("at")).groupBy(
+        "doc", "item", "size", "worded", "length", "start").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("slots") == F.col("found")).alias("same"),
         F.collect_list(F.struct("at", "slots", "found")).alias("windows"))
     parts = F.array(F.lit(None).cast("long"), 2 * F.floor(start / length), 2 * F.floor(start / length + 0.5) + 1)
@@ -99,7 +109,8 @@ def _best_copies(matches: DataFrame, min_overlap: float) -> DataFrame:
     chosen = (lines.withColumn("part", F.explode(parts)).withColumn("w", F.explode("windows"))
               .groupBy(*by_copy, "w.at").agg(F.max_by("w", F.struct("n", "same", -start)).alias("w")))
     pairs = F.flatten(F.collect_list(F.arrays_zip(F.col("w.slots").alias("slot"), F.col("w.found").alias("found"))))
-    copies = (chosen.groupBy(*by_copy).agg((F.count(F.lit(1)) / F.col("size")).alias("overlap"), pairs.alias("pairs"))
+    overlap = F.least(F.count(F.lit(1)) / F.col("size"), F.count_if(_has_words(F.col("w.slots"))) / F.col("worded"))
+    copies = (chosen.groupBy(*by_copy).agg(overlap.alias("overlap"), pairs.alias("pairs"))
               .filter(F.col("overlap") >= min_overlap))
     by_copy.append("overlap")
     values = (copies.select(*by_copy, F.explode_outer("pairs").alias("pair"))
@@ -111,31 +122,45 @@ def _best_copies(matches: DataFrame, min_overlap: float) -> DataFrame:
     return best.select("doc", "item", "best.overlap", "best.consistency")
 
 
+def _search(source: DataFrame, items: DataFrame, exact: bool, min_overlap: float) -> DataFrame:
+    """(doc, item, overlap, consistency) of the questions found by template, or word by word."""
+    asked = _places(items, "item", exact).withColumn("has_words", _has_words(F.col("slots"))).checkpoint()
+    sizes = asked.groupBy("item").agg(F.count(F.lit(1)).alias("size"), F.count_if("has_words").alias("worded"))
+    wanted = asked.groupBy("item", "window", "has_words").agg(F.count(F.lit(1)).alias("times"))
+    held = _coded(source, exact).select("doc", F.explode(_windows(F.col("codes"))["window"]).alias("window"))
+    shared = (held.join(broadcast_if_small(wanted), "window").distinct().groupBy("doc", "item")
+              .agg(F.sum("times").alias("all"), F.sum(F.when(F.col("has_words"), F.col("times"))).alias("of_words"))
+              .join(sizes, "item")
+              .filter((F.col("all") / F.col("size") >= min_overlap) & (F.col("of_words") / F.col("worded") >= min_overlap))
+              .select("doc", "item", "size", "worded").checkpoint())
+
+    # Only documents with enough shared windows are looked at again.
+    suspects = source.join(shared.select("doc").distinct(), "doc", "left_semi")
+    theirs = _places(suspects, "doc", exact).select(
+        "doc", "window", F.col("at").alias("found_at"), F.col("slots").alias("found"))
+    return _best_copies(shared.join(asked, "item").join(theirs, ["doc", "window"]), min_overlap)
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     item_col: str = "item_id", item_text_col: str = "text", min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """(id, item, overlap, consistency): the documents that hold a benchmark question.
 
-    ``overlap`` is the share of the question's template windows found in one copy of it, and
-    ``consistency`` the share of its values whose counterpart in that copy is always the
-    same; both are at least ``min_overlap``.  Questions of fewer than five words have no window
-    and are not searched for.  Null texts hold nothing; rows without an id are left out; rows
-    that share an id count as one document.
+    ``overlap`` is the share of the question's windows found in one copy of it, or of those with
+    ordinary words if that is less, and ``consistency`` the share of its values whose counterpart
+    in that copy is always the same; both are at least ``min_overlap``.  Questions with fewer than
+    three different ordinary words are found with their own values only, in any case of letters.
+    Questions of fewer than five words have no window and are not searched for.  Null texts hold
+    nothing; rows without an id are left out; rows that share an id count as one document.
     """
     source = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna()
-
-    asked = _places(items, "item").checkpoint()
-    sizes = asked.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
-    wanted = asked.groupBy("item", "window").agg(F.count(F.lit(1)).alias("times"))
-    held = _templates(source).select("doc", F.explode(_windows(F.col("codes"))["window"]).alias("window"))
-    shared = (held.join(broadcast_if_small(wanted), "window").distinct()
-              .groupBy("doc", "item").agg(F.sum("times").alias("shared")).join(sizes, "item")
-              .filter(F.col("shared") / F.col("size") >= min_overlap).select("doc", "item", "size").checkpoint())
-
-    # Only documents with enough shared windows are looked at again.
-    suspects = source.join(shared.select("doc").distinct(), "doc", "left_semi")
-    theirs = _places(suspects, "doc").select("doc", "window", F.col("at").alias("found_at"), F.col("slots").alias("found"))
-    leaks = _best_copies(shared.join(asked, "item").join(theirs, ["doc", "window"]), min_overlap)
+    ordinary = F.size(F.array_distinct(F.filter("codes", lambda c: ~_is_placeholder(c))))
+    kinds = (_coded(items.withColumn("whole", F.col("text")), exact=False)
+             .select("item", F.col("whole").alias("text"), (ordinary < TEMPLATE_WORDS).alias("exact")).checkpoint())
+    leaks = _search(source, kinds.filter(~F.col("exact")).drop("exact"), False, min_overlap)
+    word_by_word = kinds.filter("exact").drop("exact")
+    if not word_by_word.isEmpty():
+        leaks = leaks.unionByName(_search(source, word_by_word, True, min_overlap))
     return leaks.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "overlap", "consistency")
 
 
