@@ -61,3 +61,10 @@ def test_questions_of_values_only(spark):
     texts = ["A Short Walk Through Old Green Hills Near My Town, and then home", "In the table: 1 2 3 4 5 6 7 8 9 10 11 12",
              f"here: {title.lower()}?", f"1 2 3 4 5 {numbers} 1 2 3 4"]
     assert leaks(spark, texts, [title, numbers]) == [(2, 0), (3, 1)]
+
+
+def test_short_questions_and_scripts_without_spaces(spark):
+    questions = ["What is 17 + 25?", "小明有五个苹果，他吃了两个，还剩几个？", "日本の首都はどこですか？"]
+    texts = ["Easy: what is 17 + 25? It is 42.", "What is 18 + 25?", "今天的题目是：小明有五个苹果，他吃了两个，还剩几个？请回答。",
+             "今天天气很好，我们去公园散步。", "質問です。日本の首都はどこですか？東京です。"]
+    assert leaks(spark, texts, questions) == [(0, 0), (2, 1), (4, 2)]

@@ -6,7 +6,8 @@ are joined with the benchmark on them.  A document that holds most windows of a
 checked for consistency: where the question repeats a value, the document must repeat its own
 value in the same places.  That keeps re-parameterised questions apart from texts that merely
 follow the same pattern.  A question with hardly a word besides its values, such as one in title
-case, has a template that fits many texts; it is searched for word by word instead.
+case, has a template that fits many texts; it is searched for word by word instead, as is one
+shorter than a window.  In scripts without spaces every character is a word.
 
 Everything is a DataFrame expression.
 """
@@ -27,6 +28,11 @@ TEMPLATE_WORDS = 3
 UNITS = ("mm", "cm", "m", "km", "inches", "feet", "miles", "g", "kg", "pounds", "ml", "l", "litres", "liters", "seconds",
          "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "cents", "mph")
 
+# Letters of scripts that do not part words by spaces: Thai, Lao, Burmese, Khmer, Japanese and
+# Chinese.  Ranges cost far less per character than names of scripts.
+_UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+             r"\uFF66-\uFF9F\x{20000}-\x{3FFFF}&&[\p{L}\p{N}]]\p{M}*")
+
 # Placeholders, which stand among the hashes of ordinary words.
 NAME, NUMBER, UNIT = 1, 2, 3
 
@@ -59,11 +65,18 @@ def _template(words: Column) -> Column:
     return F.transform(words, code)
 
 
-def _windows(codes: Column) -> Column:
-    """(at, window): the place and hash of every window of an array of word codes."""
-    starts = F.slice(F.sequence(F.lit(0), F.size(codes)), 1, F.greatest(F.size(codes) - WINDOW_WORDS + 1, F.lit(0)))
-    return F.transform(starts, lambda i: F.struct(
-        i.alias("at"), F.xxhash64(*(F.get(codes, i + n) for n in range(WINDOW_WORDS))).alias("window")))
+def _windows(codes: Column, exact: bool) -> Column:
+    """(at, words, window): place, length and hash of every window of an array of word codes.
+
+    Questions searched for word by word can be shorter than a window, so there are windows of
+    every smaller length for them.
+    """
+    def of(words: int) -> Column:
+        starts = F.slice(F.sequence(F.lit(0), F.size(codes)), 1, F.greatest(F.size(codes) - words + 1, F.lit(0)))
+        return F.transform(starts, lambda i: F.struct(
+            i.alias("at"), F.lit(words).alias("words"), F.xxhash64(*(F.get(codes, i + n) for n in range(words))).alias("window")))
+
+    return F.concat(*map(of, range(1, WINDOW_WORDS + 1))) if exact else of(WINDOW_WORDS)
 
 
 def _coded(table: DataFrame, exact: bool) -> DataFrame:
@@ -72,17 +85,18 @@ def _coded(table: DataFrame, exact: bool) -> DataFrame:
     Each step has its own projection: an array used inside a lambda must be a finished column.
     """
     text = F.lower("text") if exact else F.col("text")
-    words = table.withColumn("words", F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")).drop("text")
+    text = F.regexp_replace(text, _UNSPACED, " $0 ")
+    words = table.withColumn("words", F.array_remove(F.split(text, r"[^\p{L}\p{M}\p{N}][^\p{L}\p{N}]*"), "")).drop("text")
     return words.withColumn("codes", F.transform("words", lambda w: F.xxhash64(w)) if exact else _template(F.col("words")))
 
 
 def _places(table: DataFrame, key: str, exact: bool) -> DataFrame:
-    """(key, length, at, window, slots) of all windows: the words that stood at placeholders."""
-    rows = _coded(table, exact).select(key, "words", "codes", F.explode(_windows(F.col("codes"))).alias("w"))
+    """(key, length, at, words, window, slots) of all windows: the words that stood at placeholders."""
+    rows = _coded(table, exact).select(key, "words", "codes", F.explode(_windows(F.col("codes"), exact)).alias("w"))
     inside = F.arrays_zip(F.slice("words", F.col("w.at") + 1, WINDOW_WORDS).alias("word"),
                           F.slice("codes", F.col("w.at") + 1, WINDOW_WORDS).alias("code"))
     held = F.filter(inside, lambda w: _is_placeholder(w["code"]))
-    return rows.select(key, F.size("words").alias("length"), "w.at", "w.window", held["word"].alias("slots"))
+    return rows.select(key, F.size("words").alias("length"), "w.at", "w.words", "w.window", held["word"].alias("slots"))
 
 
 def _has_words(slots: Column) -> Column:
@@ -124,10 +138,11 @@ def _best_copies(matches: DataFrame, min_overlap: float) -> DataFrame:
 
 def _search(source: DataFrame, items: DataFrame, exact: bool, min_overlap: float) -> DataFrame:
     """(doc, item, overlap, consistency) of the questions found by template, or word by word."""
-    asked = _places(items, "item", exact).withColumn("has_words", _has_words(F.col("slots"))).checkpoint()
+    asked = (_places(items, "item", exact).filter(F.col("words") == F.least("length", F.lit(WINDOW_WORDS)))
+             .withColumn("has_words", _has_words(F.col("slots"))).checkpoint())
     sizes = asked.groupBy("item").agg(F.count(F.lit(1)).alias("size"), F.count_if("has_words").alias("worded"))
     wanted = asked.groupBy("item", "window", "has_words").agg(F.count(F.lit(1)).alias("times"))
-    held = _coded(source, exact).select("doc", F.explode(_windows(F.col("codes"))["window"]).alias("window"))
+    held = _coded(source, exact).select("doc", F.explode(_windows(F.col("codes"), exact)["window"]).alias("window"))
     shared = (held.join(broadcast_if_small(wanted), "window").distinct().groupBy("doc", "item")
               .agg(F.sum("times").alias("all"), F.sum(F.when(F.col("has_words"), F.col("times"))).alias("of_words"))
               .join(sizes, "item")
@@ -147,16 +162,17 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     ``overlap`` is the share of the question's windows found in one copy of it, or of those with
     ordinary words if that is less, and ``consistency`` the share of its values whose counterpart
-    in that copy is always the same; both are at least ``min_overlap``.  Questions with fewer than
-    three different ordinary words are found with their own values only, in any case of letters.
-    Questions of fewer than five words have no window and are not searched for.  Null texts hold
-    nothing; rows without an id are left out; rows that share an id count as one document.
+    in that copy is always the same; both are at least ``min_overlap``.  Questions of fewer than
+    five words, or fewer than three different ordinary ones, are found with their own values only,
+    in any case of letters.  Null texts hold nothing; rows without an id are left out; rows that
+    share an id count as one document.
     """
     source = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna()
     ordinary = F.size(F.array_distinct(F.filter("codes", lambda c: ~_is_placeholder(c))))
     kinds = (_coded(items.withColumn("whole", F.col("text")), exact=False)
-             .select("item", F.col("whole").alias("text"), (ordinary < TEMPLATE_WORDS).alias("exact")).checkpoint())
+             .select("item", F.col("whole").alias("text"), ((ordinary < TEMPLATE_WORDS) | (F.size("words") < WINDOW_WORDS)).alias("exact"))
+             .checkpoint())
     leaks = _search(source, kinds.filter(~F.col("exact")).drop("exact"), False, min_overlap)
     word_by_word = kinds.filter("exact").drop("exact")
     if not word_by_word.isEmpty():
