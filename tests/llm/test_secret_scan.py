@@ -41,6 +41,16 @@ def test_random_strings_are_told_from_ordinary_ones():
     assert not any(find_secrets(f"see {s} there") for s in ordinary)
 
 
+def test_short_random_strings():
+    rng = random.Random(9)
+    base32, base64 = string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"
+    for alphabet, length in ((base32, 32), (base32, 52), (base64, 22)):
+        secrets = ["".join(rng.choices(alphabet, k=length)) for _ in range(300)]
+        assert sum(bool(find_secrets(f"see {s} there")) for s in secrets) > 280
+    ordinary = ["INTERNATIONALCUSTOMERSERVICE", "ANNUALREPORTOFTHEDEPARTMENT2345", "getUserAccountByName", "ORDER234567234567234567"]
+    assert not any(find_secrets(f"see {s} there") for s in ordinary)
+
+
 def test_columns(spark):
     key = "AKIA" + "Q7" * 10
     rows = [(1, None), (2, ""), (3, f"é id {key} token='abcdef1' end"), (4, "word " * 50_000)]

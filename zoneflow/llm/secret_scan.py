@@ -7,7 +7,8 @@ alphabet, the number of runs above and below the middle of the alphabet, and the
 neighbours.  Ordinary strings are dismissed where the tests reject randomness, with the rate of
 wrongly dismissed secrets in a document controlled by the Benjamini-Hochberg rule.  As short
 strings can pass by chance, one is reported only if it is so long that plain letters or digits
-of its length would have been rejected.
+of its length would have been rejected, or if its letters and its changes between
+capitals, small letters and digits are far likelier in a random string than in writing.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 import string
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,14 +46,37 @@ ENCODINGS = (
 FALSE_DISMISSALS = 0.01
 # Standard deviations by which ordinary writing must miss uniformity at a string's length.
 SEPARATION = 3.0
+# How many times likelier a shorter string must be as a random one than as writing.
+LIKELIER = 100
+# Percentages of the letters a to z in English text, and how often a character in names and other
+# writing is of the same class (capital, small letter, digit, sign) as the one before.
+_LETTER_SHARES = dict(zip(string.ascii_lowercase, (
+    8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4,
+    0.15, 2.0, 0.074)))
+_SAME_CLASS = 0.8
 
 
 def _normal_tail(z: float) -> float:
     return math.erfc(z / math.sqrt(2)) / 2
 
 
+def _class(character: str) -> int:
+    return 0 if character.isupper() else 1 if character.islower() else 2 if character.isdigit() else 3
+
+
+def _likelier_random(text: str, alphabet: str) -> bool:
+    """Whether a string is far likelier as a random one in its alphabet than as writing."""
+    sizes = Counter(map(_class, alphabet))
+    classes = [_class(c) for c in text]
+    letters = sum(math.log(100 / 26 / _LETTER_SHARES[c]) for c in text.lower() if c in _LETTER_SHARES)
+    changed = (1 - _SAME_CLASS) / (len(sizes) - 1)
+    changes = sum(math.log(sizes[b] / len(alphabet) / (_SAME_CLASS if a == b else changed))
+                  for a, b in zip(classes, classes[1:]))
+    return letters + changes >= math.log(LIKELIER)
+
+
 def randomness(text: str) -> tuple[float, bool]:
-    """(p-value of the hypothesis that the string is random, whether it is long enough to tell)."""
+    """(p-value of the hypothesis that the string is random, whether it differs enough from writing)."""
     used = set(text)
     alphabet, ordinary = next(((a, o) for a, o in ENCODINGS if used <= set(a)), (None, 0))
     if alphabet is None:
@@ -68,7 +93,8 @@ def randomness(text: str) -> tuple[float, bool]:
     middle, spread = (size - 1) / 2, (size * size - 1) / 12
     serial = sum((a - middle) * (b - middle) for a, b in zip(codes, codes[1:])) / (spread * math.sqrt(n - 1))
     smallest = min(uniform, runs, 2 * _normal_tail(abs(serial)))
-    return min(1.0, 3 * smallest), n * (size / ordinary - 1) >= SEPARATION * math.sqrt(2 * free)
+    long_enough = n * (size / ordinary - 1) >= SEPARATION * math.sqrt(2 * free)
+    return min(1.0, 3 * smallest), long_enough or size > 16 and _likelier_random(text, alphabet)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
