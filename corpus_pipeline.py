@@ -18,8 +18,14 @@ from zoneflow.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language; name the language where the table does not."""
+    """Drop documents without a language; name the language where the table does not.
+
+    If the table names no language at all, there is nothing to learn from, and every document with
+    a letter stays as it is.
+    """
     prototypes = language_id.train_prototypes(docs)
+    if not prototypes:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("found", language_id.predict_language(F.col("text"), prototypes)["lang"])
     kept = found.filter(F.col("found") != language_id.UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "found")).select(docs.columns)

@@ -28,5 +28,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert kept == [[1, 2, 5, 6], [1, 5, 6], [1, 6], [1, 6], [1, 6]]
 
 
+def test_table_without_languages(spark):
+    rows = [(1, "The quick brown fox", None, "a", 0), (2, "12345", None, "b", 0), (3, None, None, "c", 0), (4, "são", None, "d", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
+
+
 def test_odd_table(spark, odd):
     assert 0 < corpus_pipeline.run(spark, odd).count() < 1000
