@@ -161,3 +161,23 @@ def test_published_text_topic_feeds_the_landmark_stream(spark, sf0001):
     want = zone_statistics(obs, landmarks).where(F.unix_seconds("window_end") <= cut)
     assert want.count() > 0
     assert_same(got.toPandas(), want.toPandas(), WKEY)
+
+
+def test_trace_windows_from_time_zero(spark, sf0001, tmp_path):
+    from zoneflow.plans.analytics import traces_to_landmark_results
+    from zoneflow.sources.tables import read_table
+    first = min(read_table(spark, sf0001, t).agg({"time": "min"}).first()[0] for t in ("position_steps", "emission_steps"))
+    for name in ("position_steps", "emission_steps", "landmarks"):
+        table = read_table(spark, sf0001, name)
+        if name != "landmarks":
+            table = table.withColumn("time", table["time"] - first)
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def first_window(found):
+        rows = found.filter("unix_timestamp(window_start) = 0").collect()
+        return [v if isinstance(v, float) else str(v) for r in sorted(rows, key=lambda r: r.location) for v in r]
+
+    want = first_window(traces_to_landmark_results(spark, str(tmp_path)))
+    found = first_window(traces.stream_traces_to_landmark_results(spark, str(tmp_path)))
+    assert want and len(found) == len(want)
+    assert all(a == (pytest.approx(b, rel=1e-9) if isinstance(b, float) else b) for a, b in zip(found, want))

@@ -7,17 +7,19 @@ meets only its counterpart, and the join drops its state once both watermarks pa
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.timefns import event_time
 from zoneflow.operators import ingest
-from zoneflow.schemas import DEFAULT_LATENESS_S, EMISSION_ATTRIBUTES, POSITION_ATTRIBUTES
+from zoneflow.schemas import DEFAULT_LATENESS_S, DEFAULT_WINDOW_S, EMISSION_ATTRIBUTES, POSITION_ATTRIBUTES
 from zoneflow.session import run_dir, use_utc
 from zoneflow.sources.tables import read_table, stream_table
 from zoneflow.streaming.runner import run_available
 
-# Added to watermarked times where only the join needs them, so that no step is before the epoch.
+# Added to watermarked times, so that no step is at or before the epoch.
 START_SHIFT_S = 10 * 365 * 86_400
 
 
@@ -57,15 +59,23 @@ def stream_join_traces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traces_to_landmark_stream(position_steps: DataFrame, emission_steps: DataFrame, landmarks: DataFrame,
-                              lateness_s: int = DEFAULT_LATENESS_S, **stats) -> DataFrame:
+                              lateness_s: int = DEFAULT_LATENESS_S, window_s: int = DEFAULT_WINDOW_S,
+                              slide_s: int | None = None, **stats) -> DataFrame:
     """Landmark window statistics straight from the two trace streams: the watermarked
     trace join feeds the windowed aggregate, and a window is emitted once both traces'
-    watermarks pass its end.  A vehicle is (run_id, vehicle_id)."""
+    watermarks pass its end.  A vehicle is (run_id, vehicle_id).
+
+    Times are shifted by whole windows and slides while they are watermarked, so that traces can
+    start at time 0, and the windows' bounds are shifted back."""
     from zoneflow.plans.analytics import zone_statistics
-    joined = join_trace_streams(position_steps, emission_steps, lateness_s)
+    period = math.lcm(window_s, slide_s or window_s)
+    shift_s = math.ceil(START_SHIFT_S / period) * period
+    joined = join_trace_streams(position_steps, emission_steps, lateness_s, shift_s)
     obs = ingest.to_observations(joined, keep=("run_id", "event_time"))
-    return zone_statistics(obs, landmarks, event_time_col="event_time",
-                           vehicle_cols=("run_id", "vehicle_id"), **stats)
+    found = zone_statistics(obs, landmarks, window_s=window_s, slide_s=slide_s, event_time_col="event_time",
+                            vehicle_cols=("run_id", "vehicle_id"), **stats)
+    shift = F.expr(f"INTERVAL {shift_s} SECONDS")
+    return found.select(*[(F.col(c) - shift).alias(c) if c in ("window_start", "window_end") else c for c in found.columns])
 
 
 def stream_traces_to_landmark_results(spark: SparkSession, folder: str) -> DataFrame:
