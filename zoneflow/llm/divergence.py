@@ -170,7 +170,7 @@ def _source_distances(cells: DataFrame, groups: DataFrame, kept: DataFrame) -> D
                            F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
     compared = spread.groupBy("lang", "first", "second", "block").applyInPandas(
         _compare_block, "lang string, source string, item string, value long")
-    return compared.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    return store(compared.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")), "source-distances")
 
 
 def source_divergence(documents: DataFrame, lang_col: str = "lang", source_col: str = "source", text_col: str = "text",

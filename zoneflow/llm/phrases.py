@@ -2,12 +2,14 @@
 
 A phrase can only be frequent if the phrases without its first and without its last word are.  A
 sample of the documents proposes phrases that are frequent in it.  One pass over all documents then
-counts exactly the proposed phrases and their border: all phrases that are not proposed themselves
-but whose two shorter phrases are.  Border phrases that turn out frequent were missed by the sample.
-They are proposed as well, and another pass counts what they add, until a pass finds none.
-
-Tasks look proposals up in a table of bits of bounded size, where a phrase may be found by mistake.
-It is then counted without need, which costs time but changes no result.
+counts the proposed phrases and their border: all phrases that are not proposed themselves but whose
+two shorter phrases are.  Border phrases that turn out frequent were missed by the sample, and another
+pass counts all longer phrases that they make possible.
+
+These passes count phrases by a short hash, which takes a fraction of the room of their words.  Two
+phrases with one hash only look more frequent than they are.  A last pass counts the words of those
+found frequent, so the result is exact.  Tasks look phrases up in a table of bits of bounded size,
+where one may be found by mistake.  It is then counted without need, which changes no result.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ TOP_PHRASES = 2000
 SAMPLE_SHARE = 0.1
 UNKNOWN_LANGUAGE = "und"
 
+KEY_BITS = 40
 BITS_PER_PHRASE = 32
 MAX_BITS = 28  # the largest table has 2^28 bits, or 32 MB
 
@@ -54,92 +57,96 @@ def _extend(hashes: np.ndarray, next_word: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(29))) * _MIX + next_word
 
 
-def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes * _MIX) >> np.uint64(64 - bits)
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * _MIX) >> np.uint64(64 - KEY_BITS)
 
 
-def _held(tables: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+def _held(tables: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
     """Which phrases at least one of the bit tables holds."""
-    found = np.zeros(len(hashes), dtype=bool)
+    found = np.zeros(len(keys), dtype=bool)
     for table in tables:
-        place = _places(hashes, (len(table) * 64).bit_length() - 1)
+        place = keys >> np.uint64(KEY_BITS + 1 - (len(table) * 64).bit_length())
         found |= (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
     return found
 
 
-def _counted(lang: str, texts: list[bytes], tables: list[np.ndarray], seen: int, max_words: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases of some texts that ``tables`` ask for and their first ``seen`` did not."""
-    pieces = [t.translate(_FOLD).replace(b"\n", b" \n ") for t in texts]
-    ids, words = number_words(pieces)
-    vocabulary, word_hash = pa.array(words, pa.binary()), _word_hashes(words)
-
-    def rows(places, size, counts, proposed):
-        phrase = pc.binary_join_element_wise(*(vocabulary.take(pa.array(ids[places + i])) for i in range(size)), b" ")
-        return pa.RecordBatch.from_arrays(
-            [pa.repeat(lang, len(places)), phrase, pa.repeat(pa.scalar(size, pa.int32()), len(places)),
-             pa.array(counts, pa.int64()), pa.array(proposed)], names=["lang", "phrase", "words", "n", "proposed"])
-
-    hashes = _extend(_language_hash(lang), word_hash)
-    asked, before = _held(tables, hashes), _held(tables[:max(seen, 0)], hashes)
-    is_word = ids != BREAK
-    if seen < 0:
-        counts = np.bincount(ids, minlength=len(words))
-        place = np.zeros(len(words), dtype=np.int64)
-        place[ids] = np.arange(len(ids))
-        known = np.flatnonzero(counts)
-        known = known[known != BREAK]
-        yield rows(place[known], 1, counts[known], asked[known])
-        yield pa.RecordBatch.from_pylist([{"lang": lang, "phrase": b"", "words": 0, "n": int(is_word.sum()), "proposed": True}],
-                                         schema=pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("words", pa.int32()),
-                                                           ("n", pa.int64()), ("proposed", pa.bool_())]))
-    # For each place: the number of the phrase that starts there, and whether it is proposed now
-    # and was before.
-    name, now, old = ids.astype(np.int64), asked[ids] & is_word, before[ids] & is_word
-    for size in range(2, max_words + 1):
-        at = np.flatnonzero(now[:-1] & now[1:])
-        if not len(at):
-            break
-        keys, name_at, counts = np.unique(name[at] * len(words) + ids[at + size - 1], return_inverse=True, return_counts=True)
-        place = np.empty(len(keys), dtype=np.int64)
-        place[name_at] = at
-        hashes = _extend(hashes[name[place]], word_hash[ids[place + size - 1]])
-        known = old[place] & old[place + 1]
-        asked, before = _held(tables, hashes), known & _held(tables[:max(seen, 0)], hashes)
-        yield rows(place[~known], size, counts[~known], asked[~known] | (size == max_words))
-        name, now, old = np.zeros_like(name), np.zeros_like(now), np.zeros_like(old)
-        name[at], now[at], old[at] = name_at, asked[name_at], before[name_at]
-
-
-def _count_pass(documents: DataFrame, tables: list[np.ndarray], seen: int, min_count: int, max_words: int) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(tables)
+class _Phrases:
+    """The phrases of some texts that a pass looks at, one length after the other."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in grouped_texts(batches):
-            for (lang,), texts in portion.items():
-                yield from _counted(lang, texts, shared.value, seen, max_words)
+    def __init__(self, lang: str, texts: list[bytes]):
+        self.lang = lang
+        self.ids, self.words = number_words([t.translate(_FOLD).replace(b"\n", b" \n ") for t in texts])
+
+    def found(self, tables: list[np.ndarray], seen: int, deep: bool, max_words: int) -> Iterator[tuple]:
+        """(length, a place of each phrase, counts, keys, proposed, known) for each length.
 
-    parts = documents.mapInArrow(count, "lang string, phrase binary, words int, n long, proposed boolean")
-    found = parts.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(
-        F.sum("n").alias("n"), F.bool_and("proposed").alias("proposed"))
-    return store(found.filter(f"n >= {min_count} OR words = 0"), "phrase-counts")
+        Phrases are those whose two shorter ones ``tables`` propose.  ``known`` marks those that a pass
+        with the first ``seen`` tables counted; none are if ``seen`` is negative.  With ``deep``, a
+        phrase that is not known counts as proposed for longer ones.
+        """
+        ids, word_hash = self.ids, _word_hashes(self.words)
+        hashes = _extend(_language_hash(self.lang), word_hash)
+        counts = np.bincount(ids, minlength=len(word_hash))
+        place = np.zeros(len(word_hash), dtype=np.int64)
+        place[ids] = np.arange(len(ids))
+        name, is_phrase = ids.astype(np.int64), ids != BREAK
+        known = np.full(len(word_hash), seen >= 0)
+        present = counts > 0
+        present[BREAK] = False
+        for size in range(1, max_words + 1):
+            keys = _keys(hashes)
+            asked = _held(tables, keys)
+            yield size, *(x[present] for x in (place, counts, keys, asked, known))
+            # For each place: whether the phrase that starts there can be part of a longer one, now
+            # and in the passes before.
+            now, old = np.zeros(len(ids), dtype=bool), np.zeros(len(ids), dtype=bool)
+            now[is_phrase] = (asked | ~known if deep else asked)[name[is_phrase]]
+            old[is_phrase] = (known & _held(tables[:max(seen, 0)], keys))[name[is_phrase]]
+            at = np.flatnonzero(now[:-1] & now[1:])
+            if size == max_words or not len(at):
+                return
+            pairs, name_at, counts = np.unique(name[at] * len(word_hash) + ids[at + size], return_inverse=True, return_counts=True)
+            place = np.empty(len(pairs), dtype=np.int64)
+            place[name_at] = at
+            hashes = _extend(hashes[name[place]], word_hash[ids[place + size]])
+            known, present = old[place] & old[place + 1], slice(None)
+            name, is_phrase = np.zeros_like(name), np.zeros_like(is_phrase)
+            name[at], is_phrase[at] = name_at, True
+
+
+def _frequent_keys(documents: DataFrame, min_count: int, max_words: int, tables: list[np.ndarray], deep: bool) -> DataFrame:
+    """(key, n, proposed) of all phrases with at least ``min_count`` occurrences, and few others.
+
+    ``tables`` propose phrases.  With ``deep`` there are two passes at most; otherwise each adds one
+    word to the longest phrases, and counts fewer that are rare.
+    """
+    seen, parts = -1, []
+    while True:
+        shared = documents.sparkSession.sparkContext.broadcast((tables, seen, deep and bool(parts)))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for portion in grouped_texts(batches):
+                for (lang,), texts in portion.items():
+                    for size, _, counts, keys, asked, known in _Phrases(lang, texts).found(*shared.value, max_words):
+                        columns = keys.astype(np.int64), counts, asked | (size == max_words)
+                        yield pa.RecordBatch.from_arrays([pa.array(c[~known]) for c in columns], names=["key", "n", "proposed"])
+
+        # Tasks have added up their own counts, so rows go straight to where their phrase is counted.
+        counted = documents.mapInArrow(count, "key long, n long, proposed boolean").repartition("key")
+        counted = counted.groupBy("key").agg(F.sum("n").alias("n"), F.bool_and("proposed").alias("proposed"))
+        parts.append(store(counted.filter(F.col("n") >= min_count), "phrase-keys"))
+        missed = parts[-1].filter("NOT proposed")
+        if deep and len(parts) == 2 or missed.isEmpty():
+            return reduce(DataFrame.union, parts)
+        seen = len(tables)
+        tables = [*tables, _bit_table(missed)]
 
 
 def _bit_table(phrases: DataFrame) -> np.ndarray:
     """The phrases as a table of bits, gathered by 64-bit words, so that its size is all that moves."""
     bits = min(MAX_BITS, max(10, (phrases.count() * BITS_PER_PHRASE).bit_length()))
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.empty(batch.num_rows, dtype=np.uint64)
-            for row, (lang, phrase) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
-                hashes = _language_hash(lang)
-                for word in _word_hashes(phrase.split(b" ")):
-                    hashes = _extend(hashes, word)
-                found[row] = hashes[0]
-            yield pa.RecordBatch.from_arrays([pa.array(_places(found, bits).astype(np.int64))], names=["place"])
-
-    placed = phrases.select("lang", F.col("phrase").cast("binary").alias("phrase")).mapInArrow(places, "place long")
-    filled = placed.groupBy(F.shiftright("place", 6).alias("word")).agg(
+    place = F.shiftright("key", KEY_BITS - bits)
+    filled = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place & 63 AS int)))").alias("bits")).toArrow()
     table = np.zeros(1 << bits - 6, dtype=np.int64)
     table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
@@ -147,21 +154,36 @@ def _bit_table(phrases: DataFrame) -> np.ndarray:
 
 
 def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
-                     proposals: DataFrame | None = None) -> DataFrame:
+                     sample_share: float = SAMPLE_SHARE) -> DataFrame:
     """(lang, phrase, words, n) of every phrase with at least ``min_count`` occurrences, with exact counts.
 
-    ``documents`` has columns ``lang`` and ``text`` (in bytes).  ``proposals`` (lang, phrase) say what
-    the first pass counts beyond single words; they change the number of passes only.  The row
-    with an empty phrase holds the number of all words of a language.
+    ``documents`` has columns ``lang`` and ``text`` (in bytes).  The row with an empty phrase holds the
+    number of all words of a language.
     """
-    tables, seen, parts = [] if proposals is None else [_bit_table(proposals)], -1, []
-    while True:
-        parts.append(_count_pass(documents, tables, seen, min_count, max_words))
-        missed = parts[-1].filter("NOT proposed")
-        if missed.isEmpty():
-            return reduce(DataFrame.union, parts).drop("proposed")
-        seen = len(tables)
-        tables = [*tables, _bit_table(missed)]
+    # Two standard deviations below what a phrase that is just frequent enough has in the sample.
+    expected = min_count * sample_share
+    sample_count = max(2, int(expected - 2 * expected ** 0.5))
+    proposed = _frequent_keys(documents.sample(sample_share, seed=1), sample_count, max_words, [], deep=False)
+    found = _frequent_keys(documents, min_count, max_words, [_bit_table(proposed)], deep=True)
+    shared = documents.sparkSession.sparkContext.broadcast([_bit_table(found)])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in grouped_texts(batches):
+            for (lang,), texts in portion.items():
+                phrases = _Phrases(lang, texts)
+                words = pa.array(phrases.words, pa.binary())
+                rows = [(0, pa.array([b""]), [np.count_nonzero(phrases.ids != BREAK)])]
+                for size, place, counts, _, asked, _ in phrases.found(shared.value, -1, False, max_words):
+                    parts = [words.take(pa.array(phrases.ids[place[asked] + i])) for i in range(size)]
+                    rows.append((size, pc.binary_join_element_wise(*parts, b" "), counts[asked]))
+                for size, phrase, counts in rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(lang, len(phrase)), phrase, pa.repeat(pa.scalar(size, pa.int32()), len(phrase)),
+                         pa.array(counts, pa.int64())], names=["lang", "phrase", "words", "n"])
+
+    parts = documents.mapInArrow(count, "lang string, phrase binary, words int, n long")
+    counted = parts.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("n").alias("n"))
+    return store(counted.filter((F.col("n") >= min_count) | (F.col("words") == 0)), "phrase-counts")
 
 
 def collocations(documents: DataFrame, lang_col: str = "lang", text_col: str = "text", min_count: int = MIN_COUNT,
@@ -178,11 +200,7 @@ def collocations(documents: DataFrame, lang_col: str = "lang", text_col: str = "
     """
     texts = documents.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                              F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    # Two standard deviations below what a phrase that is just frequent enough has in the sample.
-    expected = min_count * sample_share
-    sample_count = max(2, int(expected - 2 * expected ** 0.5))
-    sampled = frequent_phrases(texts.sample(sample_share, seed=1), sample_count, max_words)
-    found = frequent_phrases(texts, min_count, max_words, sampled.filter(F.col("words").between(1, max_words - 1)))
+    found = frequent_phrases(texts, min_count, max_words, sample_share)
     totals = found.filter("words = 0").select("lang", F.col("n").alias("total"))
     found = found.filter("words > 0")
     phrases = found.filter("words > 1")
