@@ -2,7 +2,7 @@
 
 Values are parsed with a declared schema and converted column by column, so a wrong type in
 one field nulls that field only.  A value counts as a message only if it is one JSON object:
-truncated text, text after the object, ``null``, empty values and arrays give no row.
+truncated text, text after the object, ``null``, ``NaN``, empty values and arrays give no row.
 """
 
 from __future__ import annotations
@@ -22,18 +22,25 @@ _RESULT_SCHEMA = ", ".join(
     ["processor variant", "window_start string", "window_end string", "location variant", "vehicle_count bigint"]
     + [f"avg_{m} double" for m in METRICS])
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "_end_of_message"
+
 _LARGEST_DOUBLE = 1.7976931348623157e308
 
 
 def _parse(messages: DataFrame, keep, value: str, schema: str) -> DataFrame:
     """``keep``, ``_value`` and ``_m``, the parsed message; ``_m`` is null if it is not one object.
 
-    The text is parsed as the only element of an array, so anything after the object is an
-    error.  Exploding fixes the result as a column, so each message is parsed once.
+    The text is parsed as the first of two elements of an array.  The other holds the text's length
+    and is only reached, in second place, if the text is one whole JSON value.  Exploding fixes the
+    result as a column, so each message is parsed once.
     """
-    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), f"array<struct<{schema}>>")
+    length = F.length(value)
+    text = F.concat(F.lit("["), F.col(value), F.lit(f', {{"{_END}": '), length.cast("string"), F.lit("}]"))
+    listed = F.from_json(text, f"array<struct<{schema}, {_END} bigint>>", _STRICT_JSON)
+    whole = (F.size("_listed") == 2) & (F.col("_listed")[1][_END] == F.length("_value"))
     return (messages.select(*keep, F.col(value).alias("_value"), F.explode(F.array(listed)).alias("_listed"))
-            .select(*keep, "_value", F.when(F.size("_listed") == 1, F.col("_listed")[0]).alias("_m")))
+            .select(*keep, "_value", F.when(whole, F.col("_listed")[0]).alias("_m")))
 
 
 def _json_string(value: Column) -> Column:

@@ -76,6 +76,16 @@ def zone_aggregate(df: DataFrame, keys, metrics=METRICS, count: str | None = "ex
     return df.groupBy(*keys).agg(*aggs)
 
 
+def mean_parts(metrics=METRICS) -> list[Column]:
+    """Sum and count of each metric, from which :func:`mean_columns` makes its mean over several groups."""
+    return [F.sum(m).alias(f"_s_{m}") for m in metrics] + [F.count(m).alias(f"_n_{m}") for m in metrics]
+
+
+def mean_columns(metrics=METRICS) -> list[Column]:
+    """The mean of each metric as avg_<m>, null without values, from the sums and counts of its parts."""
+    return [F.try_divide(F.sum(f"_s_{m}"), F.sum(f"_n_{m}")).alias(f"avg_{m}") for m in metrics]
+
+
 def zone_aggregate_streaming_exact(df: DataFrame, keys, metrics=METRICS,
                                    vehicle_cols=("vehicle_id",)) -> DataFrame:
     """Exact distinct counts on a stream as two chained stateful aggregations.
@@ -84,15 +94,12 @@ def zone_aggregate_streaming_exact(df: DataFrame, keys, metrics=METRICS,
     vehicles with no null part.  State holds one row per vehicle and open window, never a
     collected id set.
     """
-    first = df.groupBy(*keys, *vehicle_cols).agg(
-        *[F.sum(m).alias(f"_s_{m}") for m in metrics],
-        *[F.count(m).alias(f"_n_{m}") for m in metrics])
+    first = df.groupBy(*keys, *vehicle_cols).agg(*mean_parts(metrics))
     known = None
     for c in vehicle_cols:
         known = F.col(c).isNotNull() if known is None else known & F.col(c).isNotNull()
     return first.groupBy(*keys).agg(
-        F.count(F.when(known, F.lit(1))).cast("long").alias("vehicle_count"),
-        *[F.try_divide(F.sum(f"_s_{m}"), F.sum(f"_n_{m}")).alias(f"avg_{m}") for m in metrics])
+        F.count(F.when(known, F.lit(1))).cast("long").alias("vehicle_count"), *mean_columns(metrics))
 
 
 def parse_metrics(attributes: str | None) -> tuple[str, ...]:

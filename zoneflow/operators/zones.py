@@ -20,6 +20,7 @@ from zoneflow.schemas import DEFAULT_RADIUS_M, EARTH_RADIUS_M
 
 # Largest expanded landmark-cell table that is broadcast to every task.
 BROADCAST_MAX_CELLS = 2_000_000
+_NOWHERE = -(1 << 60)  # a cell beyond every latitude
 
 
 def _check_radius(radius_m: float) -> float:
@@ -87,7 +88,7 @@ def landmark_cells(landmarks: DataFrame, radius_m: float) -> DataFrame:
 
 
 def _point_cells(df: DataFrame, radius_m: float, lat_col: str, lon_col: str) -> DataFrame:
-    """Add each position's grid cell; null where a coordinate is null or not a number.
+    """Rows with a position and its grid cell; a coordinate that is not a number gives no landmark's cell.
 
     A latitude beyond a pole names a point on the far side, with the same distances, and gets
     that point's cell.
@@ -98,8 +99,12 @@ def _point_cells(df: DataFrame, radius_m: float, lat_col: str, lon_col: str) ->
     north = F.when(valid, lat).otherwise(F.degrees(F.asin(F.sin(F.radians(lat)))))
     east = F.when(valid | (F.cos(F.radians(lat)) >= 0), lon).otherwise(lon + 180)
     known = ~F.isnan(north) & ~F.isnan(east)
-    return (df.withColumn("cy", F.when(known, F.floor(north / cell)).cast("long"))
-            .withColumn("cx", F.when(known, F.pmod(F.floor(east / cell), F.lit(ncols).cast("long"))).cast("long")))
+    # Cells are never null: a join filters nullable keys, and that filter would work out the whole
+    # expression, with the coordinates in it, once more below the join.
+    nowhere = F.lit(_NOWHERE).cast("long")
+    return (df.where(lat.isNotNull() & lon.isNotNull())
+            .withColumn("cy", F.coalesce(F.when(known, F.floor(north / cell)).cast("long"), nowhere))
+            .withColumn("cx", F.coalesce(F.when(known, F.pmod(F.floor(east / cell), F.lit(ncols).cast("long"))).cast("long"), nowhere)))
 
 
 def broadcast_if_small(side: DataFrame, rows: int, max_rows: int) -> DataFrame:

@@ -41,48 +41,55 @@ def _step_schema(attributes: tuple[str, ...], entry_tag: str) -> T.StructType:
     ])
 
 
-def _records(spark: SparkSession, path: str, close: str, stream: bool, partitions: str) -> DataFrame:
-    """Text records of trace files ending at ``close``; a stream names its partition columns."""
-    if not stream:
-        return spark.read.option("lineSep", close).text(path)
-    schema = "value string" + (f", {partitions}" if partitions else "")
-    return spark.readStream.schema(schema).option("lineSep", close).text(path)
+def _step_texts(spark: SparkSession, path: str, row_tag: str, entry_tag: str, stream: bool, partitions: str) -> DataFrame:
+    """Partition columns and ``step``, the text of each step without the spaces around it.
+
+    Files are cut at every opening tag, so each record but a file's first is one step, and a large
+    file is read by many tasks.  The last step of a file ends at the end tag of the root.
+    """
+    if stream:
+        schema = "value string" + (f", {partitions}" if partitions else "")
+        records = spark.readStream.schema(schema).option("lineSep", f"<{row_tag}").text(path)
+    else:
+        records = spark.read.option("lineSep", f"<{row_tag}").text(path)
+    partition_cols = [c for c in records.columns if c != "value"]
+    root_end = rf"\s*(?:</(?!(?:{row_tag}|{entry_tag})\s*>)[^<>]+>\s*)?$"
+    step = F.concat(F.lit(f"<{row_tag}"), F.regexp_replace("value", root_end, ""))
+    # What follows the tag's name: an attribute, or the end of the tag.
+    return records.where(F.col("value").rlike(r"^(?:\s+[^<\s]|[/>])")).select(*partition_cols, step.alias("step"))
+
+
+def _step_time(step: str = "step"):
+    return F.regexp_extract(step, r"^[^<>]*?<[^<>]*?\btime\s*=\s*[\"']([^\"']*)[\"']", 1).try_cast("double")
 
 
 def read_trace_steps_xml(spark: SparkSession, path: str,
                          attributes: tuple[str, ...] = POSITION_ATTRIBUTES,
                          row_tag: str = "timestep", entry_tag: str = "vehicle",
                          stream: bool = False, partitions: str = "") -> DataFrame:
-    """Read trace XML files of any size, one row per ``timestep`` element that is not self-closing.
-
-    The files are read as text records ending at ``</timestep>``, so a large file splits
-    into many tasks at record boundaries (the XML source reads a whole file in one task).
-    Each record holds at most one step with content, its last; that text is parsed with a
-    declared schema, attributes as text with their spaces kept.  Partition folders in
-    ``path`` (such as ``run_id=7``) become columns; a stream (``stream=True``) reads new
-    files as they land and names those columns in ``partitions``, such as ``"run_id int"``.
-
-    Columns: partition columns, time, ``vehicles`` (a list of attribute structs) and
-    ``malformed``, the text of a step that is broken, cut off or without a numeric time.  Such a
-    step has null vehicles.  A file cut off exactly between two entries cannot be told from a
-    whole one.
+    """Read trace XML files of any size, one row per ``timestep`` element, empty ones included.
+
+    Each step is parsed by itself with a declared schema, attributes as text with their spaces kept.
+    Partition folders in ``path`` (such as ``run_id=7``) become columns; a stream (``stream=True``)
+    reads new files as they land and names those columns in ``partitions``, such as ``"run_id int"``.
+
+    Columns: partition columns, time, ``vehicles`` (a list of attribute structs, null for an empty
+    step) and ``malformed``, the text of a step that is not one well-formed element with a numeric
+    time: a broken entry, or a missing end because the file was cut off.  Such a step has null
+    vehicles, and its neighbours are unharmed.
     """
-    close = f"</{row_tag}>"
-    records = _records(spark, path, close, stream, partitions)
-    partition_cols = [c for c in records.columns if c != "value"]
-    start = F.expr(f"length(value) - locate(reverse('<{row_tag}'), reverse(value)) - {len(row_tag)} + 1")
-    last_step = F.when(F.col("value").contains(f"<{row_tag}"), F.substring(F.col("value"), start, F.lit(1 << 30)))
-    steps = records.select(*partition_cols, last_step.alias("step"))
-    # What follows the last close tag of a file may end in a self-closing step.
-    steps = steps.where(F.col("step").isNotNull() & ~F.col("step").rlike(r"^<[^>]*/>"))
+    steps = _step_texts(spark, path, row_tag, entry_tag, stream, partitions)
+    partition_cols = [c for c in steps.columns if c != "step"]
     options = {"rowTag": row_tag, "ignoreSurroundingSpaces": "false", "attributePrefix": "_",
                "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
-    text = F.concat("step", F.lit(close))
-    parsed = steps.select(*partition_cols, "step", F.from_xml(text, _step_schema(attributes, entry_tag), options).alias("s"))
-    broken = F.col(f"s.{MALFORMED}").isNotNull() | F.col("s._time").isNull()
+    parsed = steps.select(*partition_cols, "step", F.from_xml("step", _step_schema(attributes, entry_tag), options).alias("s"))
+    # The parser does not mind a missing end, or more text after it.
+    close = f"</{row_tag}>"
+    whole = F.col("step").rlike(r"^<[^<>]*/>$") | (F.locate(close, F.col("step")) == F.length("step") - len(close) + 1)
+    broken = ~whole | F.col(f"s.{MALFORMED}").isNotNull() | F.col("s._time").isNull()
     entries = F.transform(F.col(f"s.{entry_tag}"), lambda v: F.struct(*[v[f"_{a}"].alias(a) for a in attributes]))
     return parsed.select(
-        *partition_cols, F.col("s._time").alias("time"), F.when(~broken, entries).alias("vehicles"),
+        *partition_cols, F.coalesce("s._time", _step_time()).alias("time"), F.when(~broken, entries).alias("vehicles"),
         F.when(broken, F.col("step")).alias(MALFORMED))
 
 
@@ -101,22 +108,10 @@ def read_trace_xml(spark: SparkSession, path: str,
         *partition_cols, "time", F.col("pos").cast("int").alias("pos"), *[F.col(f"v.{a}").alias(a) for a in attributes])
 
 
-def read_trace_step_times(spark: SparkSession, path: str, row_tag: str = "timestep",
+def read_trace_step_times(spark: SparkSession, path: str, row_tag: str = "timestep", entry_tag: str = "vehicle",
                           stream: bool = False, partitions: str = "") -> DataFrame:
     """One row per ``timestep`` element of trace XML files: partition columns, ``time`` and
-    ``self_closing`` (an empty ``<timestep .../>``).  Empty steps are included, so the step
-    lists of two traces can be compared with ``operators.ingest.timestep_mismatches``.
-
-    Splits large files like :func:`read_trace_xml`.  A text record ends at a close tag, so
-    it holds any number of self-closing steps and at most one open step, its last.
-    """
-    close = f"</{row_tag}>"
-    records = _records(spark, path, close, stream, partitions)
-    partition_cols = [c for c in records.columns if c != "value"]
-    tags = F.regexp_extract_all(F.col("value"), F.lit(rf"(<{row_tag}(?=[\s/>])[^>]*>)"), 1)
-    steps = records.select(*partition_cols, F.posexplode(tags).alias("i", "tag"), F.size(tags).alias("n"))
-    time_text = F.regexp_extract(F.col("tag"), r"\btime\s*=\s*[\"']([^\"']*)[\"']", 1)
-    return steps.select(
-        *partition_cols,
-        time_text.try_cast("double").alias("time"),
-        F.col("tag").endswith("/>").alias("self_closing"))
+    ``self_closing`` (an empty ``<timestep .../>``), without parsing the entries."""
+    steps = _step_texts(spark, path, row_tag, entry_tag, stream, partitions)
+    return steps.select(*[c for c in steps.columns if c != "step"], _step_time().alias("time"),
+                        F.col("step").rlike(r"^<[^<>]*/>").alias("self_closing"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -31,6 +33,11 @@ def run_every(writer: DataStreamWriter, checkpoint: str, seconds: float, output_
             .trigger(processingTime=f"{round(seconds * 1000)} milliseconds").start())
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id a started query keeps in its checkpoint, the same after every restart from there."""
+    return spark.read.text(f"{checkpoint}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
+
+
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     """Input rows the query's stateful operators dropped as too late, over its run."""
     return sum(op.get("numRowsDroppedByWatermark", 0)
