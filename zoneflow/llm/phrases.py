@@ -14,6 +14,7 @@ where one may be found by mistake.  It is then counted without need, which chang
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -41,7 +42,9 @@ MAX_BITS = 28  # the largest table has 2^28 bits, or 32 MB
 # A to Z become lower case, tabs become spaces, and characters that end a piece become breaks.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_SECOND = 2654435  # gives a key its second place in a table of bits
 _RANKED_PARTS = 64
+_KEPT_PHRASES = 500_000  # a task adds up this many phrases before it sends their counts
 
 
 def _language_hash(lang: str) -> np.ndarray:
@@ -65,8 +68,11 @@ def _held(tables: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
     """Which phrases at least one of the bit tables holds."""
     found = np.zeros(len(keys), dtype=bool)
     for table in tables:
-        place = keys >> np.uint64(KEY_BITS + 1 - (len(table) * 64).bit_length())
-        found |= (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+        held = np.uint64(1)
+        for key in (keys, keys * np.uint64(_SECOND) & np.uint64((1 << KEY_BITS) - 1)):
+            place = key >> np.uint64(KEY_BITS + 1 - (len(table) * 64).bit_length())
+            held = held & table[place >> np.uint64(6)] >> (place & np.uint64(63))
+        found |= held.astype(bool)
     return found
 
 
@@ -143,10 +149,11 @@ def _frequent_keys(documents: DataFrame, min_count: int, max_words: int, tables:
 
 
 def _bit_table(phrases: DataFrame) -> np.ndarray:
-    """The phrases as a table of bits, gathered by 64-bit words, so that its size is all that moves."""
+    """The phrases as a table with two bits each, gathered by 64-bit words, so that its size is all that moves."""
     bits = min(MAX_BITS, max(10, (phrases.count() * BITS_PER_PHRASE).bit_length()))
-    place = F.shiftright("key", KEY_BITS - bits)
-    filled = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+    second = (F.col("key") * _SECOND).bitwiseAND((1 << KEY_BITS) - 1)
+    places = F.array(*[F.shiftright(key, KEY_BITS - bits) for key in (F.col("key"), second)])
+    filled = phrases.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place & 63 AS int)))").alias("bits")).toArrow()
     table = np.zeros(1 << bits - 6, dtype=np.int64)
     table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
@@ -167,19 +174,28 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
     found = _frequent_keys(documents, min_count, max_words, [_bit_table(proposed)], deep=True)
     shared = documents.sparkSession.sparkContext.broadcast([_bit_table(found)])
 
+    def rows(totals: Counter) -> pa.RecordBatch:
+        langs, sizes, phrases = zip(*totals)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(langs), pa.array(phrases, pa.binary()), pa.array(sizes, pa.int32()), pa.array(totals.values(), pa.int64())],
+            names=["lang", "phrase", "words", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = Counter()
         for portion in grouped_texts(batches):
             for (lang,), texts in portion.items():
                 phrases = _Phrases(lang, texts)
                 words = pa.array(phrases.words, pa.binary())
-                rows = [(0, pa.array([b""]), [np.count_nonzero(phrases.ids != BREAK)])]
+                totals[lang, 0, b""] += np.count_nonzero(phrases.ids != BREAK)
                 for size, place, counts, _, asked, _ in phrases.found(shared.value, -1, False, max_words):
                     parts = [words.take(pa.array(phrases.ids[place[asked] + i])) for i in range(size)]
-                    rows.append((size, pc.binary_join_element_wise(*parts, b" "), counts[asked]))
-                for size, phrase, counts in rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(phrase)), phrase, pa.repeat(pa.scalar(size, pa.int32()), len(phrase)),
-                         pa.array(counts, pa.int64())], names=["lang", "phrase", "words", "n"])
+                    for phrase, n in zip(pc.binary_join_element_wise(*parts, b" ").to_pylist(), counts[asked].tolist()):
+                        totals[lang, size, phrase] += n
+            if len(totals) >= _KEPT_PHRASES:
+                yield rows(totals)
+                totals = Counter()
+        if totals:
+            yield rows(totals)
 
     parts = documents.mapInArrow(count, "lang string, phrase binary, words int, n long")
     counted = parts.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("n").alias("n"))
