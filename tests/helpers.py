@@ -58,3 +58,18 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, keys, rtol: float
 
 def to_pandas(df) -> pd.DataFrame:
     return df.toPandas()
+
+
+# Four places in Midtown Manhattan (name, latitude, longitude).
+LANDMARKS = (
+    ("Times Square", 40.7580, -73.9855),
+    ("Empire State Building", 40.7484, -73.9857),
+    ("Grand Central Terminal", 40.7527, -73.9772),
+    ("Bryant Park", 40.7536, -73.9832),
+)
+
+
+def default_landmarks(spark):
+    """A landmark table of these places, ids numbered from 1."""
+    return spark.createDataFrame([(i, *place) for i, place in enumerate(LANDMARKS, 1)],
+                                 "landmark_id long, location string, latitude double, longitude double")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.operators import decode, ingest, results, windows
 from zoneflow.plans.analytics import zone_statistics
-from zoneflow.schemas import default_landmarks
+from tests.helpers import default_landmarks
 
 UTC = dt.timezone.utc
 TS = (40.7580, -73.9855)

@@ -38,8 +38,6 @@ def test_per_message_watermark_replay(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(feeds.late_data_drops(spark, folder).toPandas(), duck(folder, feeds.WATERMARK_DROPS_SQL),
                 ["msg_id", "location"])
-    assert_same(feeds.finalized_windows_per_message(spark, folder).toPandas(),
-                duck(folder, feeds.PER_MESSAGE_FINAL_WINDOWS_SQL), ["window_start", "window_end", "location"])
 
 
 def test_replay_with_small_buckets(spark, sf001):

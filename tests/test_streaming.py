@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same, duck
 from zoneflow.plans.ingest import TRACE_OBSERVATIONS_SQL
 from zoneflow.plans.serving import LATEST_WINDOW_RESULTS_SQL
-from zoneflow.schemas import default_landmarks
+from tests.helpers import default_landmarks
 from zoneflow.session import run_dir
 from zoneflow.streaming import feeds as sfeeds
 from zoneflow.streaming import landmark_stream as ls

@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.errors import PySparkException
 
-from zoneflow.schemas import default_landmarks
+from tests.helpers import default_landmarks
 from zoneflow.session import run_dir
 from zoneflow.sources.messages import stream_messages
 from zoneflow.streaming import feeds, latest

@@ -6,7 +6,7 @@ place with array functions (no shuffle); the two traces then join on (run_id, ti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.numbers import decimal_or_null
@@ -86,6 +86,22 @@ def timestep_mismatches(position_steps: DataFrame, emission_steps: DataFrame) ->
         F.when(F.col("p") == 1, F.lit("emission")).otherwise(F.lit("position")).alias("missing_from"))
 
 
+def leading_steps(position_steps: DataFrame, emission_steps: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """The steps of both traces that hold the first ``n`` paired entries in order of ``step_id``.
+
+    Only the ids of all steps are compared, to count each step's pairs; everything else is read for
+    the steps that are needed.
+    """
+    position = position_steps.select("step_id", "run_id", "time", _distinct_ids().alias("_p"))
+    emission = emission_steps.select("run_id", "time", _distinct_ids().alias("_e"))
+    pairs = position.join(emission, ["run_id", "time"]).groupBy("step_id").agg(
+        F.sum(F.size(F.array_intersect("_p", "_e"))).alias("_n")).where("_n > 0")
+    counted = exclusive_prefix(pairs, "step_id", "_n", "_before", how="sum")
+    needed = counted.where(F.coalesce("_before", F.lit(0)) < n).select("step_id")
+    position = position_steps.join(needed, "step_id", "left_semi")
+    return position, emission_steps.join(position.select("run_id", "time"), ["run_id", "time"], "left_semi")
+
+
 def first_observations(candidates: DataFrame, n: int, order=("step_id", "pos")) -> DataFrame:
     """The first ``n`` rows in file order (position step, then first index in the step), sorted.
 
@@ -106,8 +122,12 @@ def first_observations(candidates: DataFrame, n: int, order=("step_id", "pos"))
     return ranked.where(F.col("_r") <= F.col("_allowed")).select(*candidates.columns).orderBy(*order)
 
 
+def _distinct_ids() -> Column:
+    return F.array_distinct(F.array_compact(F.col("vehicles.id")))
+
+
 def _step_ids(steps: DataFrame, prefix: str) -> DataFrame:
-    ids = F.array_distinct(F.filter(F.transform("vehicles", lambda v: v["id"]), lambda i: i.isNotNull()))
+    ids = _distinct_ids()
     return steps.select(
         "run_id", "time",
         F.coalesce(F.size("vehicles"), F.lit(0)).cast("long").alias(f"{prefix}_entries"),

@@ -63,20 +63,12 @@ def with_summary(latest: DataFrame) -> DataFrame:
         "summary", summary_line(F.col("processor"), F.col("location"), F.col("vehicle_count")))
 
 
-# Most landmark rows broadcast to the report join.
-REPORT_BROADCAST_MAX = 1_000_000
-
-
-def landmark_report(latest: DataFrame, landmarks: DataFrame,
-                    broadcast_max: int = REPORT_BROADCAST_MAX) -> DataFrame:
+def landmark_report(latest: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Latest results of known landmarks with their coordinates and summary lines.
 
-    Locations must equal a landmark name exactly; others are left out.  The landmark table
-    is broadcast when its counted size is under ``broadcast_max`` rows, else joined by a
-    shuffle on the name.
+    Locations must equal a landmark name exactly; others are left out.
     """
     places = landmarks.select("location", "latitude", "longitude")
-    places = F.broadcast(places) if places.count() <= broadcast_max else places.hint("merge")
     return with_summary(latest).join(places, "location", "inner").select(
         "processor", "location", "latitude", "longitude", "window_start", "window_end",
         "vehicle_count", "summary")

@@ -10,28 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.operators.prefix import BUCKET_WIDTH, exclusive_prefix_with_total
+from zoneflow.operators.prefix import BUCKET_WIDTH, exclusive_prefix
 from zoneflow.schemas import DEFAULT_LATENESS_S
 
 
-def watermark_before_with_final(df: DataFrame, order_col: str = "msg_id", time_col: str = "event_time",
-                                lateness_s: int = DEFAULT_LATENESS_S,
-                                bucket_width: int = BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
-    """(rows with ``watermark``, one-row frame ``final_watermark``).
-
-    ``watermark`` (TIMESTAMP) is the max event time of rows strictly before, minus the
-    lateness: null for the first row and while no earlier row has an event time.
-    ``final_watermark`` is the greatest event time of all rows minus the lateness.
-    """
-    delay = F.lit(lateness_s * 1_000_000)
-    staged = df.withColumn("_t", F.unix_micros(F.col(time_col)))
-    scanned, total = exclusive_prefix_with_total(staged, order_col, "_t", "_prior", bucket_width, "max")
-    rows = scanned.withColumn("watermark", F.timestamp_micros(F.col("_prior") - delay)).drop("_t", "_prior")
-    return rows, total.select(F.timestamp_micros(F.col("total") - delay).alias("final_watermark"))
-
-
 def watermark_before(df: DataFrame, order_col: str = "msg_id", time_col: str = "event_time",
                      lateness_s: int = DEFAULT_LATENESS_S,
                      bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Adds ``watermark``; see :func:`watermark_before_with_final`."""
-    return watermark_before_with_final(df, order_col, time_col, lateness_s, bucket_width)[0]
+    """Adds ``watermark`` (TIMESTAMP): the greatest event time of rows strictly before, minus the lateness.
+
+    It is null for the first row and while no earlier row has an event time.
+    """
+    staged = df.withColumn("_t", F.unix_micros(F.col(time_col)))
+    scanned = exclusive_prefix(staged, order_col, "_t", "_prior", "max", bucket_width)
+    return scanned.withColumn("watermark", F.timestamp_micros(F.col("_prior") - lateness_s * 1_000_000)).drop("_t", "_prior")

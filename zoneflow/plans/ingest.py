@@ -11,7 +11,7 @@ from zoneflow.schemas import EMISSION_ATTRIBUTES, OBSERVATION_FIELDS, POSITION_A
 from zoneflow.session import run_dir
 from zoneflow.sources.messages import publish_messages
 from zoneflow.sources.tables import read_table
-from zoneflow.sources.traces import MALFORMED, read_trace_step_times, read_trace_steps_xml, unnest_steps
+from zoneflow.sources.traces import MALFORMED, read_trace_steps_xml, unnest_steps
 
 OBSERVATION_COLUMNS = ("run_id",) + OBSERVATION_FIELDS
 
@@ -60,20 +60,23 @@ def first_observations(spark: SparkSession, folder: str, n: int = 1000) -> DataF
     """The first n paired observations in position-file order (the ingest record limit)."""
     if isinstance(n, bool) or not isinstance(n, int) or n < 0:
         raise ValueError(f"record limit must be a whole number >= 0, not {n!r}")
-    candidates = trace_observations(spark, folder, keep=("run_id", "step_id", "pos"))
+    joined = ingest.join_trace_entries(*ingest.leading_steps(*_traces(spark, folder), n))
+    candidates = ingest.to_observations(joined, keep=("run_id", "step_id", "pos"))
     return ingest.first_observations(candidates, n).select(*OBSERVATION_COLUMNS)
 
 
-def ingest_traces(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def ingest_traces(spark: SparkSession, folder: str, target: str | None = None, limit: int | None = None) -> DataFrame:
     """Land the paired traces as an observation table and publish one JSON message each.
 
+    With ``limit``, only the first observations in file order.
+
     Writes ``<target>/observations`` (Parquet), ``<target>/messages`` (one JSON value per
     line) and ``<target>/timestep_mismatches``; returns the landed observation table.
     """
     target = target or run_dir(spark, "ingest")
     position, emission = _traces(spark, folder)
     ingest.timestep_mismatches(position, emission).write.parquet(f"{target}/timestep_mismatches")
-    obs = ingest.to_observations(ingest.join_trace_entries(position, emission))
+    obs = trace_observations(spark, folder) if limit is None else first_observations(spark, folder, limit)
     obs.write.parquet(f"{target}/observations")
     landed = spark.read.parquet(f"{target}/observations")
     publish_messages(decode.encode_json(landed, OBSERVATION_FIELDS), f"{target}/messages")
@@ -91,8 +94,6 @@ def land_trace_files(spark: SparkSession, positions: str, emissions: str, target
     malformed = []
     for trace, path, attributes in (("position", positions, POSITION_ATTRIBUTES), ("emission", emissions, EMISSION_ATTRIBUTES)):
         steps = read_trace_steps_xml(spark, path, attributes)
-        times = read_trace_step_times(spark, path).where("self_closing AND time IS NOT NULL")
-        steps = steps.unionByName(times.drop("self_closing"), allowMissingColumns=True)
         run = F.col("run_id").cast("long") if "run_id" in steps.columns else F.lit(0).cast("long")
         step_id = F.shiftleft(run, 40) + F.round(F.col("time") * 1000).cast("long")
         read = f"{target}/{trace}_steps_read"
@@ -104,6 +105,16 @@ def land_trace_files(spark: SparkSession, positions: str, emissions: str, target
     malformed[0].union(malformed[1]).write.parquet(f"{target}/malformed_steps.parquet")
 
 
+def ingest_trace_files(spark: SparkSession, positions: str, emissions: str, target: str, limit: int | None = None) -> DataFrame:
+    """Trace XML files to typed observations, published as messages, with unreadable steps reported.
+
+    Writes the step tables and ``malformed_steps.parquet`` under ``<target>/traces`` (see
+    :func:`land_trace_files`) and then what :func:`ingest_traces` writes under ``target``.
+    """
+    land_trace_files(spark, positions, emissions, f"{target}/traces")
+    return ingest_traces(spark, f"{target}/traces", target, limit)
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 def _unnest_sql(table: str, attributes) -> str:
     cols = ", ".join(f"v.{a} AS {a}" for a in attributes)

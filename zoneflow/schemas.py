@@ -54,23 +54,12 @@ TEXT_STYLE_PROCESSOR = "spark"
 EPOCH_STYLE_PROCESSOR = "flink"
 BOUND_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Default landmarks (name, latitude, longitude) of the original Midtown deployment.
-DEFAULT_LANDMARKS = (
-    ("Times Square", 40.7580, -73.9855),
-    ("Empire State Building", 40.7484, -73.9857),
-    ("Grand Central Terminal", 40.7527, -73.9772),
-    ("Bryant Park", 40.7536, -73.9832),
-)
 
-LANDMARK_SCHEMA = T.StructType([
-    T.StructField("landmark_id", T.LongType(), False),
-    T.StructField("location", T.StringType(), False),
-    T.StructField("latitude", T.DoubleType(), False),
-    T.StructField("longitude", T.DoubleType(), False),
-])
+def _steps_schema(attributes) -> T.StructType:
+    entry = T.StructType([T.StructField(a, T.StringType()) for a in attributes])
+    return T.StructType([T.StructField("step_id", T.LongType()), T.StructField("run_id", T.LongType()),
+                         T.StructField("time", T.DoubleType()), T.StructField("vehicles", T.ArrayType(entry))])
 
 
-def default_landmarks(spark):
-    """The default landmark table, ids numbered from 1."""
-    rows = [(i + 1, name, lat, lon) for i, (name, lat, lon) in enumerate(DEFAULT_LANDMARKS)]
-    return spark.createDataFrame(rows, LANDMARK_SCHEMA)
+# Tables that are read with a declared schema, whatever their files say.
+TABLE_SCHEMAS = {"position_steps": _steps_schema(POSITION_ATTRIBUTES), "emission_steps": _steps_schema(EMISSION_ATTRIBUTES)}

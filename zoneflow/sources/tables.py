@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneflow.schemas import TABLE_SCHEMAS
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -11,7 +13,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one table; filters and projections push down into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def _exact_glob(path: str) -> str:
@@ -24,7 +27,7 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a table's files with its declared (batch-read) schema, never inferred."""
     path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
+    schema = TABLE_SCHEMAS.get(name) or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -15,6 +15,7 @@ from zoneflow.sources.tables import read_table
 from zoneflow.streaming.runner import run_available
 
 FEED = "vehicle_messages"
+COUNT_PERIOD_S = 600
 LANDED_COLUMNS = ("msg_id",) + OBSERVATION_FIELDS + ("event_time",)
 
 
@@ -39,25 +40,28 @@ def land_vehicle_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/table")
 
 
-def split_feed(messages: DataFrame, usable: str, quarantine: str, counts: str, checkpoint: str):
+def split_feed(messages: DataFrame, usable: str, quarantine: str, counts: str, checkpoint: str,
+               period_s: int = COUNT_PERIOD_S):
     """Per micro-batch: usable decoded messages to one table, the quarantine (with reason)
-    to another, and the batch's per-reason counts to a third.
+    to another, and the messages' outcomes, counted by time of arrival, to a third.
 
-    Each batch is decoded once, kept for its three writes, and split by filters.  Each
+    ``counts`` is read with :func:`read_outcome_counts`, which adds up batches that share a period of
+    ``period_s`` seconds, so the counts don't depend on how the stream cut its batches.  Each batch is decoded once, kept for its three writes, and split by filters.  Each
     batch overwrites its own ``batch_id`` folder, so a retried batch replaces itself.
     """
     meta = ("msg_id", "topic_partition", "msg_offset")
+    period = F.window("broker_time", f"{period_s} seconds")["start"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode.decode_with_reason(batch, keep=meta).persist()
+        decoded = decode.decode_with_reason(batch.withColumn("batch_start", period), keep=(*meta, "batch_start")).persist()
         try:
             (decoded.where(F.col("reason").isNotNull()).select(*meta, "reason", "value")
              .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
             (decoded.where(F.col("reason").isNull())
              .withColumn("event_time", event_time(F.col("timestamp"))).select(*LANDED_COLUMNS)
              .write.mode("overwrite").parquet(f"{usable}/batch_id={batch_id}"))
-            (decoded.groupBy(F.coalesce("reason", F.lit("usable")).alias("reason")).count()
-             .withColumn("batch_id", F.lit(batch_id))
+            (decoded.groupBy("batch_start", F.coalesce("reason", F.lit("usable")).alias("outcome"))
+             .agg(F.count(F.lit(1)).alias("messages"))
              .write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}"))
         finally:
             decoded.unpersist()
@@ -65,6 +69,11 @@ def split_feed(messages: DataFrame, usable: str, quarantine: str, counts: str, c
     return run_available(messages.writeStream.foreachBatch(write_batch), checkpoint)
 
 
+def read_outcome_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """(batch_start, outcome, messages): messages of each period by outcome, 'usable' or why not."""
+    return spark.read.parquet(counts).groupBy("batch_start", "outcome").agg(F.sum("messages").alias("messages"))
+
+
 def stream_match_landmarks(spark: SparkSession, folder: str, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """Each decoded message tagged with every landmark within the radius, appended to a
     checkpointed table; redelivered copies give their own rows."""
@@ -101,6 +110,14 @@ FROM ({LANDED_FEED_SQL}) o JOIN landmarks l
 """
 
 
+def split_feed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per ten minutes of arrival by outcome, from the feed split as it streams."""
+    use_utc(spark)
+    base = run_dir(spark, "feed-counts")
+    split_feed(stream_messages(spark, folder, FEED), f"{base}/usable", f"{base}/quarantine", f"{base}/counts", f"{base}/checkpoint")
+    return read_outcome_counts(spark, f"{base}/counts")
+
+
 def quarantine_vehicle_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Split the feed as it streams: usable rows, quarantine and per-batch counts each go
     to their own table.  Returns the quarantine table (msg_id, partition, offset, reason,
@@ -111,3 +128,14 @@ def quarantine_vehicle_messages(spark: SparkSession, folder: str) -> DataFrame:
                f"{base}/counts", f"{base}/checkpoint")
     quarantined = spark.read.parquet(f"{base}/quarantine")
     return quarantined.select("msg_id", "topic_partition", "msg_offset", "reason", "value")
+
+
+def _outcome_counts_sql() -> str:
+    from zoneflow.plans.feeds import QUARANTINE_SQL
+    return f"""
+SELECT time_bucket(INTERVAL 10 MINUTES, m.broker_time) AS batch_start, coalesce(q.reason, 'usable') AS outcome, count(*) AS messages
+FROM vehicle_messages m LEFT JOIN ({QUARANTINE_SQL}) q ON m.msg_id = q.msg_id GROUP BY ALL
+"""
+
+
+OUTCOME_COUNTS_SQL = _outcome_counts_sql()

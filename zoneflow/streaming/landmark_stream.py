@@ -126,6 +126,7 @@ def closed_windows_sql(style: str | None, metrics=None, slide_s: int | None = No
 
 
 CLOSED_EPOCH_WINDOWS_SQL = closed_windows_sql("epoch")
+CLOSED_TABLE_WINDOWS_SQL = closed_windows_sql(None)
 CLOSED_TEXT_WINDOWS_SQL = closed_windows_sql("text")
 CLOSED_THREE_METRIC_WINDOWS_SQL = closed_windows_sql("epoch", ("speed", "co2", "noise"))
 CLOSED_SLIDING_WINDOWS_SQL = closed_windows_sql(None, slide_s=30)

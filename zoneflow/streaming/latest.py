@@ -10,13 +10,13 @@ from zoneflow.operators import decode, results
 from zoneflow.session import run_dir, use_utc
 from zoneflow.sources.messages import stream_messages
 from zoneflow.sources.tables import read_table
-from zoneflow.streaming.runner import run_available
+from zoneflow.streaming.runner import run_available, run_every
 
 _FIELDS = results.RESULT_FIELDS
 
 
 def maintain_latest(messages: DataFrame, table: str, checkpoint: str, by: str = "arrival",
-                    arrival_col: str = "msg_id"):
+                    arrival_col: str = "msg_id", every_s: float | None = None):
     """Keep the latest result per (processor, location) in ``table`` as messages arrive.
 
     The stream's state holds one row per key, and every micro-batch writes the whole table to
@@ -24,7 +24,9 @@ def maintain_latest(messages: DataFrame, table: str, checkpoint: str, by: str =
     :func:`read_latest`).  The folder before stays for readers that have just opened it; older
     ones of the same run are removed.  A retried batch overwrites itself.
 
-    ``arrival_col`` orders messages by arrival; text topics have only ``broker_time``.
+    ``arrival_col`` orders messages by arrival; text topics have only ``broker_time``.  The job ends
+    with the available messages, or with ``every_s`` looks for new ones at that interval until the
+    returned query is stopped.
     """
     keep = tuple(dict.fromkeys(("msg_id", arrival_col)))
     spark, written = messages.sparkSession, []
@@ -42,7 +44,9 @@ def maintain_latest(messages: DataFrame, table: str, checkpoint: str, by: str =
         if len(written) > 2:
             _remove_folder(spark, written.pop(0))
 
-    return run_available(rows.writeStream.foreachBatch(upsert), checkpoint, output_mode="complete")
+    writer = rows.writeStream.foreachBatch(upsert)
+    return (run_available(writer, checkpoint, "complete") if every_s is None
+            else run_every(writer, checkpoint, every_s, "complete"))
 
 
 def _remove_folder(spark: SparkSession, folder: str) -> None:
