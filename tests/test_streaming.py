@@ -130,7 +130,9 @@ def test_feed_split_tables(spark, odd):
                       f"{base}/usable", f"{base}/quarantine", f"{base}/counts", f"{base}/checkpoint")
     quarantined = spark.read.parquet(f"{base}/quarantine").drop("batch_id")
     assert_same(quarantined.toPandas(), duck(odd, QUARANTINE_SQL), ["msg_id"])
-    counts = {r.reason: r["count"] for r in spark.read.parquet(f"{base}/counts").collect()}
+    counts = {}
+    for r in sfeeds.read_outcome_counts(spark, f"{base}/counts").collect():
+        counts[r.outcome] = counts.get(r.outcome, 0) + r.messages
     total = duck(odd, "SELECT count(*) AS n FROM vehicle_messages").n[0]
     usable = spark.read.parquet(f"{base}/usable").count()
     assert sum(counts.values()) == total and counts["usable"] == usable

@@ -27,8 +27,9 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a table's files with its declared (batch-read) schema, never inferred."""
     path = table_path(folder, name)
-    schema = TABLE_SCHEMAS.get(name) or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # Files in subfolders are streamed too; what the folders' names say is no column of the stream.
+    schema = TABLE_SCHEMAS.get(name) or spark.read.option("recursiveFileLookup", "true").parquet(path).schema
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_exact_glob(path))
