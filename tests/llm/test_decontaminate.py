@@ -68,3 +68,11 @@ def test_short_questions_and_scripts_without_spaces(spark):
     texts = ["Easy: what is 17 + 25? It is 42.", "What is 18 + 25?", "今天的题目是：小明有五个苹果，他吃了两个，还剩几个？请回答。",
              "今天天气很好，我们去公园散步。", "質問です。日本の首都はどこですか？東京です。"]
     assert leaks(spark, texts, questions) == [(0, 0), (2, 1), (4, 2)]
+
+
+def test_other_case_units_and_numbers(spark):
+    """Copies in small letters and capitals, with an unlisted unit, and with numbers of several parts."""
+    question = "A tank holds 40 litres and a pump moves 5 litres each minute, so how long does it take to fill 3 such tanks?"
+    texts = [question.lower(), question.upper(), question.replace("litres", "gallons").replace("40", "90"),
+             question.replace("40", "1,200").replace("5", "3.5"), question.replace("tank", "boat").replace("pump", "horse").replace("fill", "row")]
+    assert leaks(spark, [f"Today. {t} Then more." for t in texts], [question]) == [(0, 0), (1, 0), (2, 0), (3, 0)]

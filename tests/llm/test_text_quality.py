@@ -79,3 +79,11 @@ def test_odd_rows(spark):
     assert {r.doc_id: r.keep for r in found.collect()} == {1: True, 2: True, 3: False, 4: False, None: True}
     nothing = rate_documents(frame.limit(0), frame.limit(0), run_dir(spark, "test-quality"))
     assert nothing.collect() == []
+
+
+def test_languages_with_the_same_letters_have_their_own_keys():
+    import numpy as np
+
+    from zoneflow.llm.text_quality import gram_keys
+    codes = np.array([[97, 98]])
+    assert not set(gram_keys(codes, "en")[:, 0]) & set(gram_keys(codes, "ne")[:, 0])

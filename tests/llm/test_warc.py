@@ -56,3 +56,11 @@ def test_no_pages(spark):
     folder = run_dir(spark, "test-archive")
     index = warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert warc.read_archive(index, folder).collect() == []
+
+
+def test_large_ids_stay_exact(spark):
+    big = 2**60 + 1
+    pages = spark.createDataFrame([(big, "u", "a"), (big + 2, "u", "a"), (None, "u", "b")], "page_id long, url string, html string")
+    folder = run_dir(spark, "test-archive")
+    found = warc.read_archive(warc.write_archive(pages.coalesce(1), folder), folder).collect()
+    assert {(r.page_id, r.refers_to) for r in found} == {(big, None), (big + 2, big), (None, None)}

@@ -5,9 +5,11 @@ words, become typed placeholders.  Windows of five template words are hashed, an
 are joined with the benchmark on them.  A document that holds most windows of a question is then
 checked for consistency: where the question repeats a value, the document must repeat its own
 value in the same places.  That keeps re-parameterised questions apart from texts that merely
-follow the same pattern.  A question with hardly a word besides its values, such as one in title
-case, has a template that fits many texts; it is searched for word by word instead, as is one
-shorter than a window.  In scripts without spaces every character is a word.
+follow the same pattern.
+
+All questions are also searched for word by word, in any case of letters.  That is the only search for
+a question with hardly a word besides its values, whose template fits many texts, and for one shorter
+than a window.  In scripts without spaces every character is a word.
 
 Everything is a DataFrame expression.
 """
@@ -25,8 +27,8 @@ MIN_OVERLAP = 0.8
 # Different ordinary words that a question needs to be known by its template.
 TEMPLATE_WORDS = 3
 
-UNITS = ("mm", "cm", "m", "km", "inches", "feet", "miles", "g", "kg", "pounds", "ml", "l", "litres", "liters", "seconds",
-         "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "cents", "mph")
+# What parts words.  A point or comma between digits belongs to the number.
+_GAP = r"(?:[^\p{L}\p{M}\p{N}.,]|(?<![0-9])[.,]|[.,](?![0-9]))[^\p{L}\p{M}\p{N}]*"
 
 # Letters of scripts that do not part words by spaces: Thai, Lao, Burmese, Khmer, Japanese and
 # Chinese.  Ranges cost far less per character than names of scripts.
@@ -59,24 +61,23 @@ def _template(words: Column) -> Column:
         after_number = (place > 0) & _starts_within(F.get(words, place - 1), "0", "9")
         return (F.when(_starts_within(word, "0", "9"), F.lit(NUMBER).cast("long"))
                 .when(name, F.lit(NAME).cast("long"))
-                .when(word.isin(*UNITS) & after_number, F.lit(UNIT).cast("long"))
+                .when(_starts_within(word, "a", "z") & after_number, F.lit(UNIT).cast("long"))
                 .otherwise(F.xxhash64(word)))
 
     return F.transform(words, code)
 
 
-def _windows(codes: Column, exact: bool) -> Column:
+def _windows(codes: Column, short: bool) -> Column:
     """(at, words, window): place, length and hash of every window of an array of word codes.
 
-    Questions searched for word by word can be shorter than a window, so there are windows of
-    every smaller length for them.
+    With ``short`` there are windows of every smaller length too, for questions shorter than one.
     """
     def of(words: int) -> Column:
         starts = F.slice(F.sequence(F.lit(0), F.size(codes)), 1, F.greatest(F.size(codes) - words + 1, F.lit(0)))
         return F.transform(starts, lambda i: F.struct(
             i.alias("at"), F.lit(words).alias("words"), F.xxhash64(*(F.get(codes, i + n) for n in range(words))).alias("window")))
 
-    return F.concat(*map(of, range(1, WINDOW_WORDS + 1))) if exact else of(WINDOW_WORDS)
+    return F.concat(*map(of, range(1, WINDOW_WORDS + 1))) if short else of(WINDOW_WORDS)
 
 
 def _coded(table: DataFrame, exact: bool) -> DataFrame:
@@ -86,13 +87,13 @@ def _coded(table: DataFrame, exact: bool) -> DataFrame:
     """
     text = F.lower("text") if exact else F.col("text")
     text = F.regexp_replace(text, _UNSPACED, " $0 ")
-    words = table.withColumn("words", F.array_remove(F.split(text, r"[^\p{L}\p{M}\p{N}][^\p{L}\p{N}]*"), "")).drop("text")
+    words = table.withColumn("words", F.array_remove(F.split(text, _GAP), "")).drop("text")
     return words.withColumn("codes", F.transform("words", lambda w: F.xxhash64(w)) if exact else _template(F.col("words")))
 
 
-def _places(table: DataFrame, key: str, exact: bool) -> DataFrame:
+def _places(table: DataFrame, key: str, exact: bool, short: bool) -> DataFrame:
     """(key, length, at, words, window, slots) of all windows: the words that stood at placeholders."""
-    rows = _coded(table, exact).select(key, "words", "codes", F.explode(_windows(F.col("codes"), exact)).alias("w"))
+    rows = _coded(table, exact).select(key, "words", "codes", F.explode(_windows(F.col("codes"), short)).alias("w"))
     inside = F.arrays_zip(F.slice("words", F.col("w.at") + 1, WINDOW_WORDS).alias("word"),
                           F.slice("codes", F.col("w.at") + 1, WINDOW_WORDS).alias("code"))
     held = F.filter(inside, lambda w: _is_placeholder(w["code"]))
@@ -136,13 +137,13 @@ def _best_copies(matches: DataFrame, min_overlap: float) -> DataFrame:
     return best.select("doc", "item", "best.overlap", "best.consistency")
 
 
-def _search(source: DataFrame, items: DataFrame, exact: bool, min_overlap: float) -> DataFrame:
+def _search(source: DataFrame, items: DataFrame, min_overlap: float, exact: bool, short: bool = False) -> DataFrame:
     """(doc, item, overlap, consistency) of the questions found by template, or word by word."""
-    asked = (_places(items, "item", exact).filter(F.col("words") == F.least("length", F.lit(WINDOW_WORDS)))
+    asked = (_places(items, "item", exact, short).filter(F.col("words") == F.least("length", F.lit(WINDOW_WORDS)))
              .withColumn("has_words", _has_words(F.col("slots"))).checkpoint())
     sizes = asked.groupBy("item").agg(F.count(F.lit(1)).alias("size"), F.count_if("has_words").alias("worded"))
     wanted = asked.groupBy("item", "window", "has_words").agg(F.count(F.lit(1)).alias("times"))
-    held = _coded(source, exact).select("doc", F.explode(_windows(F.col("codes"), exact)["window"]).alias("window"))
+    held = _coded(source, exact).select("doc", F.explode(_windows(F.col("codes"), short)["window"]).alias("window"))
     shared = (held.join(broadcast_if_small(wanted), "window").distinct().groupBy("doc", "item")
               .agg(F.sum("times").alias("all"), F.sum(F.when(F.col("has_words"), F.col("times"))).alias("of_words"))
               .join(sizes, "item")
@@ -151,7 +152,7 @@ def _search(source: DataFrame, items: DataFrame, exact: bool, min_overlap: float
 
     # Only documents with enough shared windows are looked at again.
     suspects = source.join(shared.select("doc").distinct(), "doc", "left_semi")
-    theirs = _places(suspects, "doc", exact).select(
+    theirs = _places(suspects, "doc", exact, short).select(
         "doc", "window", F.col("at").alias("found_at"), F.col("slots").alias("found"))
     return _best_copies(shared.join(asked, "item").join(theirs, ["doc", "window"]), min_overlap)
 
@@ -163,20 +164,22 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     ``overlap`` is the share of the question's windows found in one copy of it, or of those with
     ordinary words if that is less, and ``consistency`` the share of its values whose counterpart
     in that copy is always the same; both are at least ``min_overlap``.  Questions of fewer than
-    five words, or fewer than three different ordinary ones, are found with their own values only,
-    in any case of letters.  Null texts hold nothing; rows without an id are left out; rows that
+    five words, or fewer than three different ordinary ones, are found with their own values only.
+    With its own values, every question is found in any case of letters.  Null texts hold nothing; rows without an id are left out; rows that
     share an id count as one document.
     """
     source = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna()
     ordinary = F.size(F.array_distinct(F.filter("codes", lambda c: ~_is_placeholder(c))))
     kinds = (_coded(items.withColumn("whole", F.col("text")), exact=False)
-             .select("item", F.col("whole").alias("text"), ((ordinary < TEMPLATE_WORDS) | (F.size("words") < WINDOW_WORDS)).alias("exact"))
+             .select("item", F.col("whole").alias("text"), (ordinary >= TEMPLATE_WORDS).alias("known"), (F.size("words") < WINDOW_WORDS).alias("short"))
              .checkpoint())
-    leaks = _search(source, kinds.filter(~F.col("exact")).drop("exact"), False, min_overlap)
-    word_by_word = kinds.filter("exact").drop("exact")
-    if not word_by_word.isEmpty():
-        leaks = leaks.unionByName(_search(source, word_by_word, True, min_overlap))
+    leaks = _search(source, kinds.filter("known AND NOT short").select("item", "text"), min_overlap, exact=False)
+    leaks = leaks.union(_search(source, kinds.filter("NOT short").select("item", "text"), min_overlap, exact=True))
+    short = kinds.filter("short").select("item", "text")
+    if not short.isEmpty():
+        leaks = leaks.union(_search(source, short, min_overlap, exact=True, short=True))
+    leaks = leaks.groupBy("doc", "item").agg(F.max(F.struct("overlap", "consistency")).alias("best")).select("doc", "item", "best.*")
     return leaks.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "overlap", "consistency")
 
 

@@ -49,7 +49,8 @@ def _spread(values: np.ndarray) -> np.ndarray:
 
 def gram_keys(codes: np.ndarray, lang: str) -> np.ndarray:
     """Keys of the last 0, 1, ... characters of each row of code points, as a (width + 1, rows) array."""
-    start = _spread(np.frombuffer(lang.encode("utf-32-le"), dtype=np.uint32)).sum(dtype=np.uint64)
+    letters = np.frombuffer(lang.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    start = _spread(letters + (np.arange(len(letters), dtype=np.uint64) << np.uint64(32))).sum(dtype=np.uint64)
     keys, factor = [np.full(len(codes), start)], 1
     for column in codes.T[::-1]:
         keys.append(keys[-1] + _spread(column) * np.uint64(factor))

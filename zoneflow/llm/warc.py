@@ -158,11 +158,13 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                 page, refers_to = (None if pd.isna(key) else int(key) for key in (page, refers_to))
                 rows += writer.add(page, record_bytes(page, url, text.encode(), refers_to, again))
             if rows:
-                yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64"})
+                yield pd.DataFrame(rows, columns=names, dtype=object).astype({"page_id": "Int64"})
         if rows := writer.close():
-            yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64"})
+            yield pd.DataFrame(rows, columns=names, dtype=object).astype({"page_id": "Int64"})
 
-    index = marked.select("page_id", "url", "html", "first", revisit.alias("revisit")).mapInPandas(write, INDEX_SCHEMA)
+    # Ids travel as text: pandas would turn a column of numbers and nulls into inexact ones.
+    ids = [F.col(c).cast("string").alias(c) for c in ("page_id", "first")]
+    index = marked.select(ids[0], "url", "html", ids[1], revisit.alias("revisit")).mapInPandas(write, INDEX_SCHEMA)
     index.write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")
 
@@ -181,7 +183,7 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
                     data = zstandard.ZstdDecompressor().decompress(file.read_at(size, offset))
                 places = sorted((place["record_offset"], place["record_bytes"]) for place in wanted)
                 records = [record for start, length in places for record in parse_records(data[start:start + length])]
-                yield pd.DataFrame(records, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(records, columns=names, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     return frames.mapInPandas(read, RECORD_SCHEMA)
 
