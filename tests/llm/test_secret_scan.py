@@ -44,10 +44,13 @@ def test_random_strings_are_told_from_ordinary_ones():
 def test_short_random_strings():
     rng = random.Random(9)
     base32, base64 = string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"
-    for alphabet, length in ((base32, 32), (base32, 52), (base64, 22)):
+    base36 = string.ascii_lowercase + string.digits
+    for alphabet, length in ((base32, 32), (base32, 52), (base64, 22), (base36, 24), (base36, 32), (base36.upper(), 24)):
         secrets = ["".join(rng.choices(alphabet, k=length)) for _ in range(300)]
         assert sum(bool(find_secrets(f"see {s} there")) for s in secrets) > 280
-    ordinary = ["INTERNATIONALCUSTOMERSERVICE", "ANNUALREPORTOFTHEDEPARTMENT2345", "getUserAccountByName", "ORDER234567234567234567"]
+    ordinary = ["INTERNATIONALCUSTOMERSERVICE", "ANNUALREPORTOFTHEDEPARTMENT2345", "getUserAccountByName", "ORDER234567234567234567",
+                "getUserAccountByNameAndId2", "watch/Video2019HDFullMovieEnglish", "TestGroupbyColumnIndexNameLost",
+                "checkpartitionboundaries2", "FileAlreadyExistsException"]
     assert not any(find_secrets(f"see {s} there") for s in ordinary)
 
 

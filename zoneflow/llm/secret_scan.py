@@ -2,13 +2,14 @@
 
 Known forms are assignments to names such as ``password``, access key ids and long hexadecimal
 strings.  Beyond them, every long unbroken string is put through tests of the hypothesis that it
-is random in its encoding (hexadecimal, base 32 or base 64): chi-squared uniformity of the
+is random in its encoding (hexadecimal, base 32, base 36 or base 64): chi-squared uniformity of the
 alphabet, the number of runs above and below the middle of the alphabet, and the correlation of
 neighbours.  Ordinary strings are dismissed where the tests reject randomness, with the rate of
 wrongly dismissed secrets in a document controlled by the Benjamini-Hochberg rule.  As short
 strings can pass by chance, one is reported only if it is so long that plain letters or digits
-of its length would have been rejected, or if its letters and its changes between
-capitals, small letters and digits are far likelier in a random string than in writing.
+of its length would have been rejected, or if its letters, its changes between vowels and
+consonants, and those between capitals, small letters and digits are far likelier in a random
+string than in writing.
 """
 
 from __future__ import annotations
@@ -36,11 +37,12 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG_STRING = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 
 # Encodings from the smallest alphabet up, with the largest part of it that ordinary writing
-# uses: digits in hexadecimal, letters of one case in the others.
+# uses: digits in hexadecimal, letters in the others.
 _LETTERS, _DIGITS = string.ascii_uppercase, string.digits
 ENCODINGS = (
     (_DIGITS + "abcdef", 10), (_DIGITS + "ABCDEF", 10), (_LETTERS + "234567", 26),
-    (_LETTERS + string.ascii_lowercase + _DIGITS + "+/", 26), (_LETTERS + string.ascii_lowercase + _DIGITS + "-_", 26))
+    (_DIGITS + string.ascii_lowercase, 26), (_DIGITS + _LETTERS, 26),
+    (_LETTERS + string.ascii_lowercase + _DIGITS + "+/", 52), (_LETTERS + string.ascii_lowercase + _DIGITS + "-_", 52))
 
 # Share of random strings in a document that may be dismissed as ordinary.
 FALSE_DISMISSALS = 0.01
@@ -48,12 +50,15 @@ FALSE_DISMISSALS = 0.01
 SEPARATION = 3.0
 # How many times likelier a shorter string must be as a random one than as writing.
 LIKELIER = 100
-# Percentages of the letters a to z in English text, and how often a character in names and other
-# writing is of the same class (capital, small letter, digit, sign) as the one before.
+# Percentages of the letters a to z in English text.
 _LETTER_SHARES = dict(zip(string.ascii_lowercase, (
     8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4,
     0.15, 2.0, 0.074)))
-_SAME_CLASS = 0.8
+# Percentages of what follows a capital, small letter, digit and sign in names and paths, in that order.
+_NEXT_CLASS = ((35, 58, 3, 4), (12, 78, 3, 7), (15, 8, 67, 10), (25, 60, 10, 5))
+# Percentages of vowels and consonants among letters, and after a vowel and a consonant, in writing.
+_SOUNDS = (38, 62)
+_NEXT_SOUND = ((18, 82), (56, 44))
 
 
 def _normal_tail(z: float) -> float:
@@ -69,10 +74,12 @@ def _likelier_random(text: str, alphabet: str) -> bool:
     sizes = Counter(map(_class, alphabet))
     classes = [_class(c) for c in text]
     letters = sum(math.log(100 / 26 / _LETTER_SHARES[c]) for c in text.lower() if c in _LETTER_SHARES)
-    changed = (1 - _SAME_CLASS) / (len(sizes) - 1)
-    changes = sum(math.log(sizes[b] / len(alphabet) / (_SAME_CLASS if a == b else changed))
-                  for a, b in zip(classes, classes[1:]))
-    return letters + changes >= math.log(LIKELIER)
+    possible = [sum(_NEXT_CLASS[a][b] for b in sizes) for a in range(len(_NEXT_CLASS))]
+    changes = sum(math.log(sizes[b] / len(alphabet) * possible[a] / _NEXT_CLASS[a][b]) for a, b in zip(classes, classes[1:]))
+    # The letters' shares are counted already; here, only how they depend on the letter before.
+    sounds = [0 if c in "aeiou" else 1 if c in _LETTER_SHARES else None for c in text.lower()]
+    order = sum(math.log(_SOUNDS[b] / _NEXT_SOUND[a][b]) for a, b in zip(sounds, sounds[1:]) if None not in (a, b))
+    return letters + changes + order >= math.log(LIKELIER)
 
 
 def randomness(text: str) -> tuple[float, bool]:
