@@ -85,3 +85,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == frame.columns
     assert sorted(kept.collect(), key=str) == sorted([frame.collect()[i] for i in (1, 3, 4)], key=str)
     assert keep_one_per_group(frame.limit(0)).collect() == []
+
+
+def test_rows_that_share_an_id_but_no_text_are_judged_apart(spark):
+    rows = [(1, "a b c d"), (5, "A b c d"), (5, "something else here entirely"), (5, "something else here entirely"), (9, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "text as text_hash")
+    kept = keep_one_per_group(frame).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b c d"), (5, "something else here entirely"), (9, None)]

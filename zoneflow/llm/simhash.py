@@ -146,6 +146,22 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     return one.join(other, "key").filter((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
+def _groups(documents: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(id, fingerprint) of every document, and (fingerprint, first) of every fingerprint.
+
+    ``first`` is the smallest (id, hash of the text) in the fingerprint's group.
+    """
+    marked = documents.select(
+        F.col(id_col), F.xxhash64(text_col).alias("text_hash"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")).checkpoint()
+    named = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), "text_hash"))
+    firsts = marked.groupBy("fingerprint").agg(F.min(named).alias("first")).checkpoint()
+    linked = connected_components(fingerprint_links(firsts.select("fingerprint"), max_bits))
+    groups = (firsts.join(linked, F.col("fingerprint") == F.col("node"), "left")
+              .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    smallest = groups.groupBy("component").agg(F.min("first").alias("first"))
+    return marked.select(id_col, "fingerprint"), groups.drop("first").join(smallest, "component").select("fingerprint", "first")
+
+
 def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """(id, fingerprint, component_id) for every document.
@@ -155,14 +171,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     if no document of the group has an id.  Equal fingerprints are searched once, so copies
     cost nothing.  ``fingerprint`` is a signed 64-bit integer.
     """
-    marked = documents.select(F.col(id_col), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")).checkpoint()
-    firsts = marked.groupBy("fingerprint").agg(F.min(id_col).alias("first")).checkpoint()
-    linked = connected_components(fingerprint_links(firsts.select("fingerprint"), max_bits))
-    groups = (firsts.join(linked, F.col("fingerprint") == F.col("node"), "left")
-              .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
-    smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+    marked, groups = _groups(documents, id_col, text_col, shingle_words, max_bits)
+    return marked.join(groups, "fingerprint").select(id_col, "fingerprint", F.col("first.id").alias("component_id"))
 
 
 def hex_fingerprint_groups(documents: DataFrame) -> DataFrame:
@@ -175,13 +185,17 @@ def keep_one_per_group(documents: DataFrame, id_col: str = "doc_id", text_col: s
                        shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with only the smallest id of each near-duplicate group left.
 
-    Rows that repeat an id count as one document; rows without an id cannot be told apart and
-    all stay.  Columns are kept.
+    Rows that repeat both id and text count as one document; those that repeat an id with
+    another text are documents of their own.  Rows without an id cannot be told apart and all
+    stay.  Columns are kept.
     """
-    groups = near_duplicate_groups(documents, id_col, text_col, shingle_words, max_bits)
-    keep = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col)
-    named = documents.join(keep, id_col, "left_semi").dropDuplicates([id_col])
-    return named.unionByName(documents.filter(F.col(id_col).isNull())).select(documents.columns)
+    _, groups = _groups(documents, id_col, text_col, shingle_words, max_bits)
+    hashed = "text_hash"
+    while hashed in documents.columns:
+        hashed += "_"
+    keep = groups.filter("first is not null").select(F.col("first.id").alias(id_col), F.col("first.text_hash").alias(hashed)).distinct()
+    named = documents.withColumn(hashed, F.xxhash64(text_col)).join(keep, [id_col, hashed], "left_semi").dropDuplicates([id_col, hashed])
+    return named.select(documents.columns).unionByName(documents.filter(F.col(id_col).isNull()))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
