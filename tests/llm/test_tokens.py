@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from zoneflow.llm.encoding import encode_documents, normalise, piece_ends
+from zoneflow.llm.encoding import document_encodings, encode_documents, normalise, piece_ends
 from zoneflow.llm.pieces import load_model, read_model
 from zoneflow.llm.token_counts import PrefixCounter, chars_within_budget, prefix_token_counts, tokens_in_prefix
 from zoneflow.sources.tables import read_table
@@ -80,6 +80,13 @@ def test_documents(spark, odd, library):
         assert row.decoded == hashlib.sha256(library.decode(ids).encode()).hexdigest()
 
 
+def test_digest_of_piece_ends(spark, odd, library):
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, odd, "documents").collect()}
+    for row in document_encodings(spark, odd).collect():
+        ends = ",".join(str(p.end) for p in library.encode(texts[row.doc_id], return_type="proto").pieces)
+        assert row.ends_sha256 == hashlib.sha256(ends.encode()).hexdigest()
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id string, text string, id int")
     assert prefix_token_counts(empty).collect() == [] and encode_documents(empty).collect() == []

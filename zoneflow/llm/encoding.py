@@ -139,8 +139,12 @@ def encode_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of pieces, and digests of ids and decoded text, of every document."""
+    """Number of pieces of every document, and digests of their ids, the decoded text and the pieces' source bytes.
+
+    ``ends_sha256`` is over the decimal byte positions where the pieces end in the source, joined by commas.
+    """
     encoded = encode_documents(read_table(spark, folder, "documents"))
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(F.array_join("ends", ","), 256).alias("ends_sha256"))
