@@ -63,6 +63,25 @@ def start_landmark_stream(messages: DataFrame, landmarks: DataFrame, sink: str,
     return run_available(writer, checkpoint) if every_s is None else run_every(writer, checkpoint, every_s)
 
 
+def start_adjustable_stream(messages: DataFrame, landmarks: DataFrame, sink: str, checkpoint: str, style: str = "text",
+                            attributes: str | None = None, every_s: float | None = None):
+    """Publish closed windows as JSON with the metrics in ``attributes``, which a restart may change.
+
+    The open windows in the checkpoint hold all metrics, whichever are published, so after a change
+    the next windows have the new ones over all their rows.  Each batch writes its own folder of
+    ``sink``; a batch that is run again writes the same folder.
+    """
+    metrics = windows.parse_metrics(attributes)
+    stats = landmark_results_stream(messages, landmarks)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        formatted = results.format_results(batch, style, metrics=metrics)
+        decode.encode_json(formatted, formatted.columns).write.mode("overwrite").text(f"{sink}/batch_id={batch_id}")
+
+    writer = stats.writeStream.foreachBatch(publish)
+    return run_available(writer, checkpoint) if every_s is None else run_every(writer, checkpoint, every_s)
+
+
 def read_published_results(spark: SparkSession, sink: str, style: str, attributes: str | None = None) -> DataFrame:
     """The result messages a run published, decoded into their typed columns."""
     metrics = windows.parse_metrics(attributes)
