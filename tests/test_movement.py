@@ -45,6 +45,24 @@ def test_visit_gaps(spark):
         visits.landmark_visits(table, gap_s=0)
 
 
+def test_moves_read_visits_once(spark):
+    """Moves need one pass over the visits, so a task never holds them twice; joint starts are moves each."""
+    read = spark.sparkContext.accumulator(0)
+    rows = [("a", "x", 0, 10), ("a", "y", 10, 15), ("a", "y", 20, 30), ("a", "z", 20, 20), ("a", "x", 40, 50), ("b", "x", 0, 5), ("b", "x", 7, 9)]
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    table = spark.createDataFrame(rows, "vehicle_id string, location string, start long, end long")
+    stays = table.mapInPandas(counted, table.schema).select(
+        "vehicle_id", "location", F.timestamp_seconds("start").alias("visit_start"), F.timestamp_seconds("end").alias("visit_end"))
+    found = sorted(map(tuple, visits.landmark_moves(stays).collect()))
+    assert found == [("x", "y", 1, 1, 10.0), ("x", "z", 1, 1, 10.0), ("y", "x", 1, 1, 10.0), ("y", "z", 1, 1, 5.0), ("z", "x", 1, 1, 20.0)]
+    assert read.value == len(rows)
+
+
 def metres(a, b):
     (p, q), (r, s) = (map(math.radians, x) for x in (a, b))
     return 2 * 6371000 * math.asin(math.sqrt(math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2))

@@ -50,15 +50,20 @@ def landmark_moves(visits: DataFrame) -> DataFrame:
     ``visits`` is the result of :func:`landmark_visits`.  Each visit is followed by the vehicle's
     earliest one that starts after its end.  Where several start at that moment, each is a move.
     """
-    start, end = F.unix_micros("visit_start"), F.unix_micros("visit_end")
-    events = visits.select("vehicle_id", "location", end.alias("_at"), F.lit(None).cast("long").alias("_start")).union(
-        visits.select("vehicle_id", "location", start, start))
+    moments = F.array(F.struct(F.unix_micros("visit_end").alias("_at"), F.lit(False).alias("_starts")),
+                      F.struct(F.unix_micros("visit_start").alias("_at"), F.lit(True).alias("_starts")))
+    events = visits.where("vehicle_id IS NOT NULL").select("vehicle_id", "location", F.explode(moments).alias("_m")).select(
+        "vehicle_id", "location", "_m.*")
     # From last to first, with ends before starts of the same moment: the rows before an end are the
-    # starts after it.
-    later = Window.partitionBy("vehicle_id").orderBy(F.desc("_at"), F.asc_nulls_first("_start")).rowsBetween(Window.unboundedPreceding, -1)
-    leaving = events.withColumn("_next", F.last("_start", ignorenulls=True).over(later)).where("_start IS NULL AND _next IS NOT NULL")
-    arriving = visits.select("vehicle_id", F.col("location").alias("to_location"), start.alias("_next"))
-    moves = leaving.join(arriving, ["vehicle_id", "_next"]).where("location <> to_location")
+    # starts after it.  Both windows share one sort, and the visits are worked out only once.
+    in_order = Window.partitionBy("vehicle_id").orderBy(F.desc("_at"), "_starts")
+    together = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    later = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    arrivals = F.when(F.col("_starts"), F.struct(F.col("_at").alias("at"), F.col("_places").alias("places")))
+    leaving = (events.withColumn("_places", F.collect_list(F.struct("location")).over(together))
+               .withColumn("_next", F.last(arrivals, ignorenulls=True).over(later)).where("NOT _starts AND _next IS NOT NULL"))
+    moves = leaving.select("vehicle_id", "location", "_at", F.col("_next.at").alias("_next"), F.explode("_next.places").alias("_to")).select(
+        "vehicle_id", "location", "_at", "_next", F.col("_to.location").alias("to_location")).where("location <> to_location")
     return moves.groupBy(F.col("location").alias("from_location"), "to_location").agg(
         F.count(F.lit(1)).alias("moves"), F.count_distinct("vehicle_id").alias("vehicles"),
         (F.avg(F.col("_next") - F.col("_at")) / 1_000_000).alias("avg_travel_s"))
