@@ -28,6 +28,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert kept == [[1, 2, 5, 6], [1, 5, 6], [1, 6], [1, 6], [1, 6]]
 
 
+def test_languages_are_predicted_once(spark):
+    """The filter on the language found takes the same prediction as the column."""
+    docs = spark.createDataFrame([(1, "The quick brown fox", "en", "a", 0), (2, "o cão", None, "b", 0), (3, "123", None, "c", 0)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.lang) for r in found.collect()) == [(1, "en"), (2, "en")]
+
+
 def test_table_without_languages(spark):
     rows = [(1, "The quick brown fox", None, "a", 0), (2, "12345", None, "b", 0), (3, None, None, "c", 0), (4, "são", None, "d", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")

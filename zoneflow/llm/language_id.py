@@ -132,7 +132,8 @@ def predict_language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
             return pd.DataFrame({"lang": [], "score": []})
         return pd.DataFrame({"lang": names[np.concatenate(best)], "score": np.concatenate(scores).astype(float)})
 
-    return predict(text)
+    # Spark repeats a deterministic function for a filter on its result.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(id_col: str) -> Column:
