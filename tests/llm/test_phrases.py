@@ -77,3 +77,18 @@ def test_documents(spark, odd):
     found = phrases.document_phrases(spark, odd).collect()
     expected = plain_collocations([(r.lang, r.text) for r in table.collect()], 100, 5, 2000)
     assert sorted(map(tuple, found)) == expected and expected
+
+
+def test_phrases_are_sent_once_per_core(spark, monkeypatch):
+    """Many small files do not multiply the counts that tasks send."""
+    plans, store = {}, phrases.store
+
+    def kept(frame, name):
+        plans[name] = frame._jdf.queryExecution().executedPlan().toString()
+        return store(frame, name)
+
+    monkeypatch.setattr(phrases, "store", kept)
+    rows = [("en", b"one two three")] * 100
+    found = phrases.frequent_phrases(spark.createDataFrame(rows, "lang string, text binary").repartition(40), min_count=50)
+    assert {r.phrase: r.n for r in found.collect()}["one two three"] == 100
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in plans["phrase-counts"]

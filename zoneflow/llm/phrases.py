@@ -197,7 +197,9 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
         if totals:
             yield rows(totals)
 
-    parts = documents.mapInArrow(count, "lang string, phrase binary, words int, n long")
+    # Each task sends every phrase that it holds, so there is one task per core, however many files there are.
+    whole = documents.coalesce(documents.sparkSession.sparkContext.defaultParallelism)
+    parts = whole.mapInArrow(count, "lang string, phrase binary, words int, n long")
     counted = parts.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("n").alias("n"))
     return store(counted.filter((F.col("n") >= min_count) | (F.col("words") == 0)), "phrase-counts")
 
