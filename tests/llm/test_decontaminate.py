@@ -2,7 +2,7 @@
 
 import random
 
-from zoneflow.llm.decontaminate import benchmark_leaks
+from zoneflow.llm.decontaminate import _coded, benchmark_leaks
 
 QUESTION = ("On Monday Anna bought 12 apples and 7 pears at the market, then Anna gave 7 pears to her friend Tom, "
             "who walked 3 km home. How many pears did Anna keep after she met Tom on the way?")
@@ -76,3 +76,10 @@ def test_other_case_units_and_numbers(spark):
     texts = [question.lower(), question.upper(), question.replace("litres", "gallons").replace("40", "90"),
              question.replace("40", "1,200").replace("5", "3.5"), question.replace("tank", "boat").replace("pump", "horse").replace("fill", "row")]
     assert leaks(spark, [f"Today. {t} Then more." for t in texts], [question]) == [(0, 0), (1, 0), (2, 0), (3, 0)]
+
+
+def test_gaps_between_words(spark):
+    """A point or comma parts words unless it stands between digits; other signs always do."""
+    text = "a.b 1.5 2,000 3. 4 5., 6 .7 8.x y,9 10-11 ,12 13.,14 中文 é́t"
+    words = _coded(spark.createDataFrame([(1, text)], "doc long, text string"), exact=True).first().words
+    assert words == ["a", "b", "1.5", "2,000", "3", "4", "5", "6", "7", "8", "x", "y", "9", "10", "11", "12", "13", "14", "中", "文", "é́t"]

@@ -27,13 +27,15 @@ MIN_OVERLAP = 0.8
 # Different ordinary words that a question needs to be known by its template.
 TEMPLATE_WORDS = 3
 
-# What parts words.  A point or comma between digits belongs to the number.
-_GAP = r"(?:[^\p{L}\p{M}\p{N}.,]|(?<![0-9])[.,]|[.,](?![0-9]))[^\p{L}\p{M}\p{N}]*"
+# What parts words.  A point or comma between digits belongs to the number.  Letters fail at the first
+# class, so that the looks around are made at gaps only.
+_GAP = r"[^\p{L}\p{M}\p{N}](?:(?<![0-9][.,])|(?![0-9]))[^\p{L}\p{M}\p{N}]*"
 
 # Letters of scripts that do not part words by spaces: Thai, Lao, Burmese, Khmer, Japanese and
-# Chinese.  Ranges cost far less per character than names of scripts.
-_UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
-             r"\uFF66-\uFF9F\x{20000}-\x{3FFFF}&&[\p{L}\p{N}]]\p{M}*")
+# Chinese.  Ranges cost far less per character than names of scripts, and the first one leaves out
+# all other letters at once.
+_UNSPACED = (r"[\u0E00-\x{3FFFF}&&[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+             r"\uFF66-\uFF9F\x{20000}-\x{3FFFF}]&&[\p{L}\p{N}]]\p{M}*")
 
 # Placeholders, which stand among the hashes of ordinary words.
 NAME, NUMBER, UNIT = 1, 2, 3
